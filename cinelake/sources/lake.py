@@ -1,7 +1,7 @@
 """Versioned outputs and the run log that makes lake jobs restartable.
 
 A job never rewrites a folder in place.  Each output is written to a fresh
-folder ``<root>/<zone>/<table>/<yyyy>/<MM>/<dd>/run-<n>``; once the write has
+folder ``<root>/<zone>/<table>/<yyyy>/<MM>/<dd>/run-<n>-<random>``; once the write has
 committed, one row is appended to the run log ``<root>/_run_log``.  The newest
 logged folder of a table is its current version, so a reader sees either the
 old or the new version, never a half-written one; a run that stopped midway
@@ -13,11 +13,14 @@ a read of the lake's data folders.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cinelake.operators.lineage import checkpoint_dir
@@ -25,7 +28,7 @@ from cinelake.sources.sinks import write_dataset
 
 RUN_LOG_SCHEMA = (
     "table_name string, as_of date, attempt int, path string, fmt string, "
-    "partition_columns string, row_count bigint"
+    "partition_columns string, row_count bigint, schema_json string"
 )
 
 LAKE_ROOT_CONF = "cinelake.lake.root"
@@ -41,6 +44,12 @@ class Version:
     fmt: str
     partition_columns: tuple[str, ...]
     row_count: int
+    schema_json: str | None = None
+
+    @property
+    def schema(self) -> T.StructType | None:
+        """The schema the version was written with, partition columns at their written types."""
+        return T.StructType.fromJson(json.loads(self.schema_json)) if self.schema_json else None
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -81,18 +90,16 @@ def current_version(
     if row is None:
         return None
     parts = tuple(p for p in (row["partition_columns"] or "").split(",") if p)
-    return Version(row["table_name"], row["as_of"], row["path"], row["fmt"], parts, row["row_count"])
-
-
-def read_version(spark: SparkSession, version: Version, schema=None) -> DataFrame:
-    """The rows of a committed version."""
-    reader = spark.read
-    if version.fmt == "csv":
-        reader = reader.option("header", True)
-        if version.partition_columns:
-            reader = reader.option("basePath", version.path)
-    if schema is not None:
-        reader = reader.schema(schema)
+    return Version(
+        row["table_name"], row["as_of"], row["path"], row["fmt"], parts, row["row_count"], row["schema_json"]
+    )
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """The rows of a committed Parquet version, read with the schema it was written with."""
+    reader = spark.read.option("basePath", version.path)
+    if version.schema is not None:
+        reader = reader.schema(version.schema)
     return reader.format(version.fmt).load(version.path)
 
 
@@ -119,11 +126,13 @@ def publish(
     prior = read_run_log(spark, root).where(F.col("table_name") == table_name)
     attempt = (prior.agg(F.max("attempt")).first()[0] or 0) + 1
     base = folder or f"{root}/{zone}/{table_name}"
-    path = f"{base}/{as_of:%Y/%m/%d}/run-{attempt}"
+    # The random suffix keeps a retry clear of folders left by a write that failed.
+    path = f"{base}/{as_of:%Y/%m/%d}/run-{attempt}-{uuid.uuid4().hex[:8]}"
     observation = Observation(f"rows_{table_name}_{attempt}")
     write_dataset(df.observe(observation, F.count(F.lit(1)).alias("rows")), path, fmt, partition_by, options)
     rows = int(observation.get["rows"])
+    schema_json = df.schema.json()
     spark.createDataFrame(
-        [(table_name, as_of, attempt, path, fmt, ",".join(partition_by), rows)], RUN_LOG_SCHEMA
+        [(table_name, as_of, attempt, path, fmt, ",".join(partition_by), rows, schema_json)], RUN_LOG_SCHEMA
     ).coalesce(1).write.mode("append").parquet(run_log_path(root))
-    return Version(table_name, as_of, path, fmt, tuple(partition_by), rows)
+    return Version(table_name, as_of, path, fmt, tuple(partition_by), rows, schema_json)
