@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import date_literal, month_name
 from cinelake.operators.ranking import top_k
+from cinelake.plans import stars as stars_module
 from cinelake.plans.stars import Star, movie_star_of
 
 
@@ -183,3 +184,101 @@ def genre_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def release_months(spark: SparkSession, source_dir: str) -> DataFrame:
     return months_of_best_genre(movie_star_of(spark, source_dir))
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+_STAR_CTE = f"""
+fato AS ({stars_module.FILM_FACT_SQL}),
+dim_generos AS ({stars_module.FILM_GENRE_DIMENSION_SQL}),
+dim_filmes AS ({stars_module.FILM_DIMENSION_SQL})
+"""
+
+CO_GENRE_COUNTS_SQL = f"""
+WITH {_STAR_CTE},
+r AS (
+  SELECT DISTINCT f.id_filme, f.id_genero, g.genero, f.data_lancamento, f.lucro
+  FROM fato f JOIN dim_generos g ON f.id_genero = g.id_genero
+  WHERE f.data_lancamento >= DATE '2001-01-01'
+), t AS (
+  SELECT id_filme FROM r WHERE genero = 'Fantasy' ORDER BY lucro DESC NULLS LAST, id_filme LIMIT 100
+)
+SELECT genero, count(*) AS quantidade FROM r WHERE id_filme IN (SELECT id_filme FROM t) GROUP BY genero
+"""
+
+_FILMS_ONCE = """
+films AS (
+  SELECT m.id_filme, t.titulo_principal, m.orcamento, m.receita, m.receita - m.orcamento AS lucro
+  FROM (SELECT id_filme, max(orcamento) AS orcamento, max(receita) AS receita FROM fato GROUP BY id_filme) m
+  LEFT JOIN (SELECT id_filme, min(titulo_principal) AS titulo_principal FROM dim_filmes GROUP BY id_filme) t
+    ON m.id_filme = t.id_filme
+)
+"""
+
+PROFIT_RANKING_SQL = f"""
+WITH {_STAR_CTE}, {_FILMS_ONCE}
+SELECT CAST(row_number() OVER (ORDER BY lucro DESC NULLS LAST, id_filme) AS INTEGER) AS position,
+       id_filme, titulo_principal, orcamento, receita, lucro
+FROM films ORDER BY lucro DESC NULLS LAST, id_filme LIMIT 10
+"""
+
+RETURN_RANKING_SQL = f"""
+WITH {_STAR_CTE}, {_FILMS_ONCE},
+r AS (SELECT *, 100.0 * lucro / orcamento AS retorno_pct FROM films WHERE orcamento <> 0)
+SELECT CAST(row_number() OVER (ORDER BY retorno_pct DESC, id_filme) AS INTEGER) AS position,
+       id_filme, titulo_principal, orcamento, lucro, retorno_pct
+FROM r ORDER BY retorno_pct DESC, id_filme LIMIT 10
+"""
+
+COMPOSITION_SQL = f"""
+WITH {_STAR_CTE}, {_FILMS_ONCE},
+r AS (SELECT *, 100.0 * lucro / orcamento AS retorno_pct FROM films WHERE orcamento <> 0),
+best AS (
+  SELECT 'best' AS branch, CAST(row_number() OVER (ORDER BY retorno_pct DESC, id_filme) AS INTEGER) AS position,
+         id_filme, retorno_pct,
+         CASE WHEN receita <> 0 THEN 100.0 * lucro / receita END AS first_share,
+         CASE WHEN receita <> 0 THEN 100.0 * orcamento / receita END AS second_share
+  FROM r ORDER BY retorno_pct DESC, id_filme LIMIT 10
+), worst AS (
+  SELECT 'worst' AS branch, CAST(row_number() OVER (ORDER BY retorno_pct ASC, id_filme) AS INTEGER) AS position,
+         id_filme, retorno_pct,
+         100.0 * receita / orcamento AS first_share,
+         100.0 * (orcamento - receita) / orcamento AS second_share
+  FROM r ORDER BY retorno_pct ASC, id_filme LIMIT 10
+)
+SELECT * FROM best UNION ALL SELECT * FROM worst
+"""
+
+_PAIRS = """
+pairs AS (
+  SELECT DISTINCT f.id_filme, g.genero, f.lucro, f.orcamento, f.data_lancamento
+  FROM fato f JOIN dim_generos g ON f.id_genero = g.id_genero
+)
+"""
+
+PROFITABLE_GENRES_SQL = f"""
+WITH {_STAR_CTE}, {_PAIRS}
+SELECT genero, count(DISTINCT id_filme) AS quantidade FROM pairs WHERE lucro > 0 GROUP BY genero
+"""
+
+_GENRE_RETURNS = """
+genre_returns AS (
+  SELECT genero, CAST(sum(lucro) AS BIGINT) AS total_lucro, CAST(sum(orcamento) AS BIGINT) AS total_orcamento,
+         CASE WHEN sum(orcamento) <> 0 THEN 100.0 * sum(lucro) / sum(orcamento) END AS retorno_pct
+  FROM (SELECT DISTINCT id_filme, genero, lucro, orcamento FROM pairs) GROUP BY genero
+)
+"""
+
+GENRE_RETURNS_SQL = f"WITH {_STAR_CTE}, {_PAIRS}, {_GENRE_RETURNS} SELECT * FROM genre_returns"
+
+RELEASE_MONTHS_SQL = f"""
+WITH {_STAR_CTE}, {_PAIRS}, {_GENRE_RETURNS},
+best AS (
+  SELECT genero FROM genre_returns WHERE retorno_pct IS NOT NULL ORDER BY retorno_pct DESC, genero LIMIT 1
+)
+SELECT p.genero, month(p.data_lancamento) AS mes, monthname(p.data_lancamento) AS nome_mes,
+       count(DISTINCT p.id_filme) AS quantidade
+FROM pairs p JOIN best b ON p.genero = b.genero
+WHERE p.lucro > 0 AND p.data_lancamento IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import whole_years_between
 from cinelake.operators.dedup import best_per_key
 from cinelake.operators.ranking import top_k
+from cinelake.plans import stars as stars_module
 from cinelake.plans.stars import Star, series_star_of
 
 
@@ -205,3 +206,130 @@ def series_facets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def series_modal_format(spark: SparkSession, source_dir: str) -> DataFrame:
     return modal_format(series_star_of(spark, source_dir))
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+_SERIES_STAR_CTE = f"""
+fato AS ({stars_module.SERIES_FACT_SQL}),
+g AS ({stars_module.SERIES_GENRE_DIMENSION_SQL}),
+s AS ({stars_module.SERIES_DIMENSION_SQL}),
+d AS ({stars_module.SERIES_DURATION_DIMENSION_SQL}),
+l AS ({stars_module.SERIES_LANGUAGE_DIMENSION_SQL})
+"""
+
+_QUALIFIES = "g.genero = 'Sci-Fi & Fantasy' AND f.nota_media >= 7 AND f.numero_votos >= 10 AND f.ano_lancamento >= 1984"
+
+_YEARS_ON_AIR = """(year(f.data_ultima_exibicao) - year(f.data_primeira_exibicao)
+   - CASE WHEN month(f.data_ultima_exibicao) < month(f.data_primeira_exibicao)
+            OR (month(f.data_ultima_exibicao) = month(f.data_primeira_exibicao)
+                AND day(f.data_ultima_exibicao) < day(f.data_primeira_exibicao)) THEN 1 ELSE 0 END)"""
+
+_PER_SEASON = """CASE WHEN d.numero_temporadas <> 0
+     THEN CAST(trunc(CAST(d.numero_episodios AS DOUBLE) / d.numero_temporadas) AS INTEGER) END"""
+
+POPULAR_SERIES_SQL = f"""
+WITH {_SERIES_STAR_CTE},
+q AS (
+  SELECT DISTINCT f.id_serie, s.titulo_principal, g.genero, f.popularidade, f.nota_media, f.numero_votos,
+         s.pais_original, s.idioma_original, f.data_primeira_exibicao, f.data_ultima_exibicao, s.status
+  FROM fato f JOIN g ON f.id_genero = g.id_genero JOIN s ON f.id_serie = s.id_serie
+  WHERE {_QUALIFIES}
+)
+SELECT CAST(row_number() OVER w AS INTEGER) AS position, *
+FROM q
+WINDOW w AS (ORDER BY popularidade DESC NULLS LAST, id_serie ASC NULLS FIRST, pais_original ASC NULLS FIRST,
+             idioma_original ASC NULLS FIRST, titulo_principal ASC NULLS FIRST, genero ASC NULLS FIRST,
+             nota_media ASC NULLS FIRST, numero_votos ASC NULLS FIRST, data_primeira_exibicao ASC NULLS FIRST,
+             data_ultima_exibicao ASC NULLS FIRST, status ASC NULLS FIRST)
+QUALIFY position <= 100
+"""
+
+LONG_RUNNING_SERIES_SQL = f"""
+WITH {_SERIES_STAR_CTE},
+q AS (
+  SELECT DISTINCT f.id_serie, s.titulo_principal, {_YEARS_ON_AIR} AS duracao_anos, d.numero_temporadas,
+         {_PER_SEASON} AS media, g.genero, f.popularidade, f.nota_media, f.data_primeira_exibicao,
+         f.data_ultima_exibicao, s.status
+  FROM fato f JOIN g ON f.id_genero = g.id_genero JOIN d ON f.id_duracao = d.id_duracao
+  JOIN s ON f.id_serie = s.id_serie
+  WHERE {_QUALIFIES}
+), top AS (
+  SELECT * FROM q
+  ORDER BY popularidade DESC NULLS LAST, id_serie, titulo_principal NULLS FIRST, duracao_anos NULLS FIRST,
+           numero_temporadas NULLS FIRST, media NULLS FIRST, genero NULLS FIRST, nota_media NULLS FIRST,
+           data_primeira_exibicao NULLS FIRST, data_ultima_exibicao NULLS FIRST, status NULLS FIRST
+  LIMIT 100
+), listed AS (
+  SELECT DISTINCT titulo_principal, CAST(duracao_anos AS BIGINT) AS duracao_anos, numero_temporadas,
+         media AS media_episodios_por_temporada, data_primeira_exibicao, data_ultima_exibicao, popularidade, nota_media
+  FROM top
+)
+SELECT CAST(row_number() OVER (ORDER BY duracao_anos DESC NULLS LAST, popularidade DESC NULLS LAST,
+       titulo_principal ASC NULLS FIRST, numero_temporadas ASC NULLS FIRST,
+       media_episodios_por_temporada ASC NULLS FIRST, data_primeira_exibicao ASC NULLS FIRST,
+       data_ultima_exibicao ASC NULLS FIRST, nota_media ASC NULLS FIRST) AS INTEGER) AS position, *
+FROM listed
+"""
+
+POPULAR_LANGUAGES_SQL = f"""
+WITH {_SERIES_STAR_CTE},
+q AS (
+  SELECT DISTINCT f.id_serie, s.titulo_principal, {_YEARS_ON_AIR} AS duracao_anos, d.numero_temporadas,
+         {_PER_SEASON} AS media, s.pais_original, s.idioma_original, l.idioma, g.genero, f.popularidade,
+         f.nota_media, f.data_primeira_exibicao, f.data_ultima_exibicao, s.status
+  FROM fato f JOIN g ON f.id_genero = g.id_genero JOIN d ON f.id_duracao = d.id_duracao
+  JOIN l ON f.id_idioma = l.id_idioma JOIN s ON f.id_serie = s.id_serie
+  WHERE {_QUALIFIES}
+), top AS (
+  SELECT * FROM q
+  ORDER BY popularidade DESC NULLS LAST, id_serie NULLS FIRST, pais_original NULLS FIRST,
+           idioma_original NULLS FIRST, idioma NULLS FIRST, titulo_principal NULLS FIRST, duracao_anos NULLS FIRST,
+           numero_temporadas NULLS FIRST, media NULLS FIRST, genero NULLS FIRST, nota_media NULLS FIRST,
+           data_primeira_exibicao NULLS FIRST, data_ultima_exibicao NULLS FIRST, status NULLS FIRST
+  LIMIT 500
+)
+SELECT idioma, count(*) AS quantidade FROM top WHERE idioma IS NOT NULL GROUP BY idioma
+"""
+
+_ATTRIBUTES = f"""
+attrs AS (
+  SELECT DISTINCT * FROM (
+    SELECT id_serie, 'idioma_original' AS attribute, idioma_original AS value FROM s
+    UNION ALL SELECT id_serie, 'pais_original', pais_original FROM s
+    UNION ALL SELECT x.id_serie, 'numero_temporadas', CAST(d.numero_temporadas AS VARCHAR)
+      FROM (SELECT DISTINCT id_serie, id_duracao FROM fato) x JOIN d ON x.id_duracao = d.id_duracao
+    UNION ALL SELECT x.id_serie, 'tempo_minutos', CAST(d.tempo_minutos AS VARCHAR)
+      FROM (SELECT DISTINCT id_serie, id_duracao FROM fato) x JOIN d ON x.id_duracao = d.id_duracao
+    UNION ALL SELECT x.id_serie, 'media_episodios_por_temporada', CAST({_PER_SEASON} AS VARCHAR)
+      FROM (SELECT DISTINCT id_serie, id_duracao FROM fato) x JOIN d ON x.id_duracao = d.id_duracao
+    UNION ALL SELECT x.id_serie, 'genero', g.genero
+      FROM (SELECT DISTINCT id_serie, id_genero FROM fato) x JOIN g ON x.id_genero = g.id_genero
+  )
+)
+"""
+
+SERIES_FACETS_SQL = f"""
+WITH {_SERIES_STAR_CTE}, {_ATTRIBUTES}
+SELECT attribute, value, count(DISTINCT id_serie) AS series FROM attrs GROUP BY attribute, value
+"""
+
+SERIES_MODAL_FORMAT_SQL = f"""
+WITH {_SERIES_STAR_CTE}, {_ATTRIBUTES},
+top AS (
+  SELECT id_serie FROM (SELECT id_serie, max(popularidade) AS p FROM fato GROUP BY id_serie)
+  ORDER BY p DESC NULLS LAST, id_serie LIMIT 100
+),
+counts AS (
+  SELECT attribute, value, count(*) AS series FROM attrs
+  WHERE id_serie IN (SELECT id_serie FROM top) AND value IS NOT NULL GROUP BY attribute, value
+),
+best AS (
+  SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY attribute ORDER BY series DESC, value) = 1
+),
+names AS (
+  SELECT unnest(['idioma_original', 'pais_original', 'numero_temporadas', 'tempo_minutos',
+                 'media_episodios_por_temporada', 'genero']) AS attribute
+)
+SELECT n.attribute, b.value, coalesce(b.series, 0) AS series FROM names n LEFT JOIN best b ON n.attribute = b.attribute
+"""

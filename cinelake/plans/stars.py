@@ -214,3 +214,66 @@ def series_dim_durations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def series_dim_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     return series_star_of(spark, source_dir)["dim_generos_series"]
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+FILM_FACT_SQL = f"""
+SELECT DISTINCT id_movie AS id_filme, id_genero, data_lancamento, orcamento, receita,
+       receita - orcamento AS lucro
+FROM ({wide_plans.MOVIES_WIDE_SQL})
+"""
+
+FILM_DIMENSION_SQL = f"""
+SELECT DISTINCT id_movie AS id_filme, id_imdb, titulo_principal, titulo_original
+FROM ({wide_plans.MOVIES_WIDE_SQL})
+"""
+
+FILM_DATE_DIMENSION_SQL = f"""
+SELECT DISTINCT data_lancamento, ano_lancamento AS ano, month(data_lancamento) AS mes,
+       monthname(data_lancamento) AS nome_mes, day(data_lancamento) AS dia
+FROM ({wide_plans.MOVIES_WIDE_SQL})
+"""
+
+FILM_GENRE_DIMENSION_SQL = f"SELECT DISTINCT id_genero, genero FROM ({wide_plans.MOVIES_WIDE_SQL})"
+
+SERIES_LANGUAGE_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY idioma ASC NULLS FIRST) AS INTEGER) AS id_idioma, idioma
+FROM (SELECT DISTINCT idioma FROM ({wide_plans.SERIES_WIDE_SQL}))
+"""
+
+SERIES_DURATION_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY numero_temporadas ASC NULLS FIRST, numero_episodios ASC NULLS FIRST,
+                                     tempo_minutos ASC NULLS FIRST) AS INTEGER) AS id_duracao,
+       tempo_minutos, numero_episodios, numero_temporadas
+FROM (SELECT DISTINCT numero_temporadas, numero_episodios, tempo_minutos FROM ({wide_plans.SERIES_WIDE_SQL}))
+"""
+
+SERIES_FACT_SQL = f"""
+SELECT DISTINCT w.id_serie, w.data_primeira_exibicao, w.ano_lancamento, w.data_ultima_exibicao, w.ano_termino,
+       w.id_genero, l.id_idioma, d.id_duracao, w.popularidade, w.nota_media, w.numero_votos
+FROM ({wide_plans.SERIES_WIDE_SQL}) w
+LEFT JOIN ({SERIES_LANGUAGE_DIMENSION_SQL}) l ON w.idioma IS NOT DISTINCT FROM l.idioma
+LEFT JOIN ({SERIES_DURATION_DIMENSION_SQL}) d
+  ON w.numero_temporadas IS NOT DISTINCT FROM d.numero_temporadas
+ AND w.numero_episodios IS NOT DISTINCT FROM d.numero_episodios
+ AND w.tempo_minutos IS NOT DISTINCT FROM d.tempo_minutos
+"""
+
+SERIES_DIMENSION_SQL = f"""
+SELECT DISTINCT id_serie, id_imdb, titulo_principal, titulo_original, pais_original, idioma_original, status
+FROM ({wide_plans.SERIES_WIDE_SQL})
+"""
+
+
+def _air_date_dimension_sql(column: str) -> str:
+    return f"""
+SELECT DISTINCT {column}, year({column}) AS ano, month({column}) AS mes, monthname({column}) AS nome_mes,
+       day({column}) AS dia
+FROM ({wide_plans.SERIES_WIDE_SQL})
+"""
+
+
+SERIES_FIRST_AIR_DIMENSION_SQL = _air_date_dimension_sql("data_primeira_exibicao")
+SERIES_LAST_AIR_DIMENSION_SQL = _air_date_dimension_sql("data_ultima_exibicao")
+SERIES_GENRE_DIMENSION_SQL = f"SELECT DISTINCT id_genero, genero FROM ({wide_plans.SERIES_WIDE_SQL})"

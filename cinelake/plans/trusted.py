@@ -19,7 +19,7 @@ from cinelake.functions import (
     join_names,
     year_of_text,
 )
-from cinelake.operators.dedup import latest_per_key
+from cinelake.operators.dedup import best_per_key, latest_per_key
 from cinelake.sources.tables import read_table
 
 # Genre scope of the local CSV jobs: the text must contain one of these.
@@ -148,8 +148,8 @@ def genre_lookup(genre_documents: DataFrame) -> DataFrame:
     When one kind and id carried different names over time, the name from the
     latest landing wins; equal landings of one document collapse.
     """
-    items = genre_documents.select("kind", "landed_at", F.inline("genres"))
-    latest = latest_per_key(items.where(F.col("id").isNotNull()), ["kind", "id"])
+    items = genre_documents.select("kind", "landed_at", F.inline("genres")).where(F.col("id").isNotNull())
+    latest = best_per_key(items, ["kind", "id"], [F.col("landed_at").desc(), F.col("name").asc_nulls_last()])
     return latest.select("kind", "id", "name")
 
 
@@ -186,3 +186,71 @@ def trusted_api_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def trusted_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Film and series genre lookups from the landed genre documents."""
     return genre_lookup(read_table(spark, source_dir, "genre_lists"))
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+_MISSING_OR_GENRE = """(coalesce(contains(genero, 'Fantasy'), false)
+        OR coalesce(contains(genero, 'Sci-Fi'), false)
+        OR coalesce(contains(genero, '\\N'), false))"""
+
+
+def _floor_test(column: str, floor: str) -> str:
+    return f"(coalesce({column} = '\\N', false) OR coalesce(TRY_CAST(trim({column}) AS DOUBLE) > {floor}, false))"
+
+
+LOCAL_MOVIES_IN_SCOPE_SQL = f"""
+SELECT DISTINCT id, tituloPincipal AS tituloPrincipal, tituloOriginal, anoLancamento, genero
+FROM local_movies
+WHERE {_MISSING_OR_GENRE} AND {_floor_test('anoLancamento', '2000')}
+"""
+
+LOCAL_SERIES_IN_SCOPE_SQL = f"""
+SELECT DISTINCT id, tituloPincipal AS tituloPrincipal, tituloOriginal, anoLancamento, anoTermino,
+       tempoMinutos, genero, notaMedia, numeroVotos
+FROM local_series
+WHERE {_MISSING_OR_GENRE} AND {_floor_test('anoLancamento', '1983')}
+  AND {_floor_test('notaMedia', '6.9')} AND {_floor_test('numeroVotos', '9')}
+"""
+
+LATEST_MOVIE_RECORDS_SQL = """
+SELECT * FROM movie_details QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1
+"""
+
+MERGED_MOVIES_SQL = f"""
+SELECT id AS movie_id, imdb_id, title AS tituloPrincipal, original_title AS tituloOriginal,
+       release_date AS dataLancamento,
+       CAST(year(try_strptime(release_date, '%Y-%m-%d')) AS INTEGER) AS anoLancamento,
+       array_to_string(list_transform(genres, lambda g: g.name), ',') AS genero,
+       budget AS orcamento, revenue AS receita
+FROM ({LATEST_MOVIE_RECORDS_SQL})
+"""
+
+MERGED_SERIES_SQL = """
+WITH d AS (
+  SELECT * FROM series_details QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1
+), e AS (
+  SELECT id, imdb_id FROM series_external_ids
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1
+)
+SELECT d.id AS serie_id, e.imdb_id, d.name AS tituloPrincipal, d.original_name AS tituloOriginal,
+       array_to_string(d.origin_country, ',') AS paisOriginal,
+       array_to_string(d.languages, ',') AS idiomas,
+       d.original_language AS idiomaOriginal,
+       array_to_string(list_transform(d.genres, lambda g: g.name), ',') AS genero,
+       d.first_air_date AS dataPrimeiraExibicao,
+       CAST(year(try_strptime(d.first_air_date, '%Y-%m-%d')) AS INTEGER) AS anoPrimeiraExibicao,
+       d.last_air_date AS dataUltimaExibicao,
+       CAST(year(try_strptime(d.last_air_date, '%Y-%m-%d')) AS INTEGER) AS anoUltimaExibicao,
+       d.episode_run_time[1] AS minutosPorEpisodio,
+       d.number_of_episodes AS numeroEpisodios, d.number_of_seasons AS numeroTemporadas,
+       d.popularity AS popularidade, d.vote_average AS notaMedia, d.vote_count AS numeroVotos, d.status
+FROM d JOIN e ON d.id = e.id
+"""
+
+GENRE_LOOKUP_SQL = """
+SELECT kind, g.id AS id, g.name AS name
+FROM (SELECT kind, landed_at, unnest(genres) AS g FROM genre_lists)
+WHERE g.id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY kind, g.id ORDER BY landed_at DESC, g.name) = 1
+"""

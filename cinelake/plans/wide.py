@@ -187,3 +187,88 @@ def audit_series_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values per column of the reconciled series before exploding."""
     api, local, _ = _series_inputs(spark, source_dir)
     return audit_reconciled_series(reconcile_series(api, local))
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+RECONCILED_MOVIES_SQL = f"""
+SELECT coalesce(a.imdb_id, l.id) AS id_imdb, a.movie_id AS id_movie,
+       coalesce(a.tituloPrincipal, l.tituloPrincipal) AS titulo_principal,
+       coalesce(a.tituloOriginal, l.tituloOriginal) AS titulo_original,
+       CAST(try_strptime(a.dataLancamento, '%Y-%m-%d') AS DATE) AS data_lancamento,
+       CAST(coalesce(a.anoLancamento, TRY_CAST(l.anoLancamento AS INTEGER)) AS SMALLINT) AS ano_lancamento,
+       coalesce(a.genero, l.genero) AS generos, a.orcamento, a.receita
+FROM ({trusted.MERGED_MOVIES_SQL}) a
+FULL OUTER JOIN ({trusted.LOCAL_MOVIES_IN_SCOPE_SQL}) l ON a.imdb_id = l.id
+WHERE a.receita > 0
+"""
+
+MOVIES_WIDE_SQL = f"""
+WITH items AS (
+  SELECT * EXCLUDE (generos), trim(unnest(string_split(generos, ','))) AS genero
+  FROM ({RECONCILED_MOVIES_SQL})
+), g AS (SELECT id, name FROM ({trusted.GENRE_LOOKUP_SQL}) WHERE kind = 'movie')
+SELECT DISTINCT id_imdb, id_movie, titulo_principal, titulo_original, data_lancamento, ano_lancamento,
+       g.id AS id_genero, genero, orcamento, receita
+FROM items LEFT JOIN g ON g.name = items.genero
+"""
+
+RECONCILED_SERIES_SQL = f"""
+SELECT coalesce(a.imdb_id, l.id) AS id_imdb, a.serie_id AS id_serie,
+       coalesce(a.tituloPrincipal, l.tituloPrincipal) AS titulo_principal,
+       coalesce(a.tituloOriginal, l.tituloOriginal) AS titulo_original,
+       a.paisOriginal AS pais_original,
+       CASE WHEN coalesce(trim(a.idiomas), '') = '' THEN a.idiomaOriginal ELSE a.idiomas END AS idiomas,
+       a.idiomaOriginal AS idioma_original,
+       CAST(try_strptime(a.dataPrimeiraExibicao, '%Y-%m-%d') AS DATE) AS data_primeira_exibicao,
+       CAST(try_strptime(a.dataUltimaExibicao, '%Y-%m-%d') AS DATE) AS data_ultima_exibicao,
+       CAST(coalesce(a.anoPrimeiraExibicao, TRY_CAST(l.anoLancamento AS INTEGER)) AS SMALLINT) AS ano_lancamento,
+       CAST(coalesce(a.anoUltimaExibicao, TRY_CAST(l.anoTermino AS INTEGER)) AS SMALLINT) AS ano_termino,
+       coalesce(a.genero, l.genero) AS generos,
+       CAST(coalesce(a.minutosPorEpisodio, TRY_CAST(l.tempoMinutos AS BIGINT)) AS SMALLINT) AS tempo_minutos,
+       CAST(a.numeroEpisodios AS SMALLINT) AS numero_episodios,
+       CAST(a.numeroTemporadas AS SMALLINT) AS numero_temporadas,
+       CAST(trunc(a.popularidade) AS INTEGER) AS popularidade,
+       coalesce(a.notaMedia, TRY_CAST(l.notaMedia AS DOUBLE)) AS nota_media,
+       CAST(coalesce(a.numeroVotos, TRY_CAST(l.numeroVotos AS BIGINT)) AS INTEGER) AS numero_votos,
+       a.status
+FROM ({trusted.MERGED_SERIES_SQL}) a
+FULL OUTER JOIN ({trusted.LOCAL_SERIES_IN_SCOPE_SQL}) l ON a.imdb_id = l.id
+WHERE coalesce(a.genero, l.genero) IS NOT NULL AND a.popularidade IS NOT NULL
+"""
+
+SERIES_WIDE_SQL = f"""
+WITH r AS ({RECONCILED_SERIES_SQL}),
+c AS (SELECT * EXCLUDE (pais_original), trim(unnest(string_split(pais_original, ','))) AS pais_original FROM r),
+i AS (SELECT *, trim(unnest(string_split(idiomas, ','))) AS idioma FROM c),
+o AS (SELECT * EXCLUDE (idioma_original), trim(unnest(string_split(idioma_original, ','))) AS idioma_original FROM i),
+items AS (SELECT *, trim(unnest(string_split(generos, ','))) AS genero FROM o),
+g AS (SELECT id, name FROM ({trusted.GENRE_LOOKUP_SQL}) WHERE kind = 'tv')
+SELECT DISTINCT id_imdb, id_serie, titulo_principal, titulo_original, data_primeira_exibicao,
+       data_ultima_exibicao, ano_lancamento, ano_termino, numero_episodios, numero_temporadas,
+       popularidade, nota_media, numero_votos, status, pais_original, idioma, idioma_original,
+       genero, g.id AS id_genero, tempo_minutos
+FROM items LEFT JOIN g ON g.name = items.genero
+"""
+
+
+def _missing_count(column: str, out: str, text: bool) -> str:
+    test = f"{column} IS NULL OR {column} = '' OR {column} = '\\N'" if text else f"{column} IS NULL"
+    return f"count(*) FILTER (WHERE {test}) AS {out}"
+
+
+_MOVIE_TEXT = {"id_imdb", "titulo_principal", "titulo_original", "generos"}
+_SERIES_TEXT = {"id_imdb", "titulo_principal", "titulo_original", "pais_original", "idiomas", "idioma_original",
+                "generos", "status"}
+
+MOVIE_MISSING_PROFILE_SQL = (
+    "SELECT count(*) AS total_records, "
+    + ", ".join(_missing_count(c, o, c in _MOVIE_TEXT) for c, o in MOVIE_AUDIT_COLUMNS)
+    + f" FROM ({RECONCILED_MOVIES_SQL})"
+)
+
+SERIES_MISSING_PROFILE_SQL = (
+    "SELECT count(*) AS total_records, "
+    + ", ".join(_missing_count(c, o, c in _SERIES_TEXT) for c, o in SERIES_AUDIT_COLUMNS)
+    + f" FROM ({RECONCILED_SERIES_SQL}) WHERE generos IS NOT NULL AND generos <> '' AND generos <> '\\N'"
+)
