@@ -29,7 +29,7 @@ def strip_chars(c: Column, chars: str) -> Column:
 
 def digits_only(c: Column) -> Column:
     """True when the text is non-empty and made of ASCII digits only."""
-    return F.coalesce(c.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def dollars(c: Column) -> Column:

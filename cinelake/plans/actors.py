@@ -99,3 +99,41 @@ def actor_top_film_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def actor_gross_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return gross_ranking(_actors(spark, source_dir))
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+TYPED_ACTORS_SQL = """
+SELECT actor, TRY_CAST(trim(total_gross) AS DECIMAL(10,2)) AS total_gross,
+       TRY_CAST(trim(number_of_movies) AS INTEGER) AS number_of_movies,
+       TRY_CAST(trim(average_per_movie) AS DECIMAL(10,2)) AS average_per_movie, top_movie,
+       TRY_CAST(trim(gross) AS DECIMAL(10,2)) AS gross
+FROM actor_grosses
+"""
+
+MOST_FILMS_SQL = f"""
+SELECT actor, number_of_movies FROM ({TYPED_ACTORS_SQL}) WHERE number_of_movies IS NOT NULL
+ORDER BY number_of_movies DESC, actor LIMIT 1
+"""
+
+BEST_AVERAGE_SQL = f"""
+SELECT actor, average_per_movie FROM ({TYPED_ACTORS_SQL}) WHERE average_per_movie IS NOT NULL
+ORDER BY average_per_movie DESC, actor LIMIT 1
+"""
+
+MEAN_TOP_GROSS_SQL = f"""
+SELECT count(top_movie) AS films, CAST(avg(gross) AS DOUBLE) AS mean_gross
+FROM (SELECT top_movie, arg_min(gross, actor) AS gross FROM ({TYPED_ACTORS_SQL}) GROUP BY top_movie)
+"""
+
+TOP_FILM_COUNTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, top_movie) AS INTEGER) AS position, top_movie,
+       count(*) AS count
+FROM ({TYPED_ACTORS_SQL}) WHERE top_movie IS NOT NULL GROUP BY top_movie
+"""
+
+GROSS_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_gross DESC NULLS LAST, actor) AS INTEGER) AS position, actor,
+       total_gross, actor || ' - ' || CAST(total_gross AS VARCHAR) AS line
+FROM ({TYPED_ACTORS_SQL})
+"""

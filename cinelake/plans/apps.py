@@ -208,3 +208,101 @@ def apps_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apps_above_mean_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return above_mean_price(_clean(spark, source_dir))
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+_TYPED_LISTINGS_SQL = """
+SELECT app, category, CAST(rating AS DOUBLE) AS rating, TRY_CAST(reviews AS BIGINT) AS reviews, size,
+       TRY_CAST(regexp_replace(installs, '[+,]', '', 'g') AS BIGINT) AS installs, type,
+       TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) AS price, content_rating, genres,
+       CAST(try_strptime(last_updated, '%B %d, %Y') AS DATE) AS last_updated, current_ver, android_ver,
+       price AS price_text
+FROM app_listings
+WHERE coalesce(regexp_full_match(regexp_replace(installs, '[+,]', '', 'g'), '[0-9]+'), false)
+  AND coalesce(regexp_full_match(reviews, '[0-9]+'), false)
+"""
+
+_KEEP_ORDER = """installs DESC NULLS LAST, last_updated DESC NULLS LAST, reviews DESC NULLS LAST,
+  current_ver DESC NULLS LAST, android_ver DESC NULLS LAST, category DESC NULLS LAST, rating DESC NULLS LAST,
+  size DESC NULLS LAST, type DESC NULLS LAST, price DESC NULLS LAST, content_rating DESC NULLS LAST,
+  genres DESC NULLS LAST"""
+
+CLEAN_LISTINGS_SQL = f"""
+SELECT app, category, rating, reviews, size, installs, type, price, content_rating, genres, last_updated,
+       current_ver, android_ver
+FROM ({_TYPED_LISTINGS_SQL})
+QUALIFY row_number() OVER (PARTITION BY app ORDER BY {_KEEP_ORDER}) = 1
+"""
+
+CATEGORY_SHARE_SQL = f"""
+WITH c AS ({CLEAN_LISTINGS_SQL}),
+counts AS (SELECT category, count(*) AS apps FROM c GROUP BY category),
+relabelled AS (
+  SELECT CASE WHEN 100.0 * apps / (SELECT count(*) FROM c) < 2 THEN 'OTHER' ELSE category END AS category, apps
+  FROM counts
+)
+SELECT category, CAST(sum(apps) AS BIGINT) AS apps, 100.0 * sum(apps) / (SELECT count(*) FROM c) AS share
+FROM relabelled GROUP BY category
+"""
+
+
+def _leaders_sql(column: str, k: int) -> str:
+    return f"""
+WITH c AS ({CLEAN_LISTINGS_SQL})
+SELECT app, {column} FROM c
+WHERE {column} >= (SELECT min({column}) FROM (SELECT {column} FROM c WHERE {column} IS NOT NULL
+                                               ORDER BY {column} DESC LIMIT {k}))
+"""
+
+
+INSTALL_LEADERS_SQL = _leaders_sql("installs", 5)
+REVIEW_LEADERS_SQL = _leaders_sql("reviews", 10)
+
+MOST_REVIEWED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY reviews DESC NULLS LAST, app) AS INTEGER) AS position, app, reviews
+FROM ({CLEAN_LISTINGS_SQL}) ORDER BY reviews DESC NULLS LAST, app LIMIT 10
+"""
+
+BEST_RATED_SQL = f"""
+SELECT CAST(row_number() OVER w AS INTEGER) AS position, app, rating, reviews, installs
+FROM ({CLEAN_LISTINGS_SQL})
+WINDOW w AS (ORDER BY rating DESC NULLS LAST, reviews DESC NULLS LAST, installs DESC NULLS LAST, app)
+QUALIFY position <= 20
+"""
+
+MOST_EXPENSIVE_SQL = """
+WITH p AS (
+  SELECT DISTINCT app, TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) AS price
+  FROM app_listings WHERE type = 'Paid'
+)
+SELECT app, price FROM p WHERE price = (SELECT max(price) FROM p)
+"""
+
+CONTENT_RATING_COUNT_SQL = f"""
+SELECT 'Mature 17+' AS content_rating, count(*) FILTER (WHERE content_rating = 'Mature 17+') AS apps
+FROM ({CLEAN_LISTINGS_SQL})
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+WITH paid AS (
+  SELECT * FROM ({_TYPED_LISTINGS_SQL}) WHERE type = 'Paid'
+  QUALIFY row_number() OVER (PARTITION BY app ORDER BY {_KEEP_ORDER}) = 1
+), priced AS (
+  SELECT *, TRY_CAST(regexp_replace(price_text, '[$,]', '', 'g') AS DECIMAL(18,2)) AS p FROM paid
+), per AS (
+  SELECT category, sum(CAST(installs AS DECIMAL(20,0)) * p) AS total, count(*) AS apps
+  FROM priced WHERE p BETWEEN 5 AND 10 GROUP BY category
+)
+SELECT CAST(row_number() OVER (ORDER BY CAST(total AS DOUBLE) / apps DESC, total DESC, category) AS INTEGER) AS position,
+       category, total AS total_revenue, apps, round(total / apps, 2) AS revenue_per_app,
+       '$' || format('{{:,.2f}}', CAST(total AS DOUBLE)) AS total_text,
+       '$' || format('{{:,.2f}}', CAST(round(total / apps, 2) AS DOUBLE)) AS per_app_text
+FROM per
+"""
+
+ABOVE_MEAN_PRICE_SQL = f"""
+WITH paid AS (SELECT app, price FROM ({CLEAN_LISTINGS_SQL}) WHERE type = 'Paid' AND price IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY price, app) AS INTEGER) AS position, app, price
+FROM paid WHERE price > (SELECT avg(price) FROM paid)
+"""

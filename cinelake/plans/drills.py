@@ -82,3 +82,35 @@ def top3_score_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top5_even_sum(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_even_values(read_table(spark, source_dir, "lineitem"), "l_partkey")
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+BALANCES_SQL = """
+WITH l AS (
+  SELECT user_id AS account, CAST(round(CAST(value AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount,
+         CASE WHEN event_type = 'purchase' THEN 'C' ELSE 'D' END AS kind
+  FROM events
+), s AS (
+  SELECT account, coalesce(sum(amount) FILTER (WHERE kind = 'C'), 0) AS credits,
+         coalesce(sum(amount) FILTER (WHERE kind <> 'C'), 0) AS debits
+  FROM l GROUP BY account
+)
+SELECT account, credits, debits, credits - debits AS balance FROM s
+"""
+
+BEST_THREE_MEAN_SQL = """
+WITH s AS (
+  SELECT l_orderkey AS entity, CAST(CAST(l_quantity AS DECIMAL(12,2)) / 5 AS DECIMAL(10,2)) AS score
+  FROM lineitem WHERE l_quantity IS NOT NULL
+), r AS (
+  SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY entity ORDER BY score DESC) <= 3
+)
+SELECT entity, list(score ORDER BY score DESC) AS best, CAST(round(sum(score) / 3, 2) AS DECIMAL(10,2)) AS mean
+FROM r GROUP BY entity
+"""
+
+TOP_EVEN_VALUES_SQL = """
+WITH t AS (SELECT l_partkey AS v FROM lineitem WHERE l_partkey % 2 = 0 ORDER BY v DESC LIMIT 5)
+SELECT coalesce(list(v ORDER BY v DESC), []) AS top_values, CAST(sum(v) AS BIGINT) AS total FROM t
+"""

@@ -40,3 +40,15 @@ def flow_summary(
 
 def fuel_flow_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow_summary(read_table(spark, source_dir, "fuel_flows"))
+
+
+# Reference statement (DuckDB) over the input table, used by the tests --------
+
+FLOW_SUMMARY_SQL = """
+SELECT upper(strftime(DATE '2024-07-05', '%d %B, %Y')) AS data_processamento,
+       sum(vendas_biodiesel) AS total, avg(vendas_biodiesel) AS media, count(*) AS qtd_vendas,
+       count(*) FILTER (WHERE regiao_origem = 'NORDESTE' AND regiao_destino = 'SUDESTE') AS qtd_nordeste_sudeste
+FROM fuel_flows
+WHERE regiao_origem = 'SUL' OR regiao_destino = 'NORDESTE'
+   OR (regiao_origem = 'NORDESTE' AND regiao_destino = 'SUDESTE')
+"""

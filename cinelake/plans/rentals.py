@@ -226,3 +226,98 @@ def masked_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rental_rate_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_stats(_rentals(spark, source_dir))
+
+
+# Reference statements (DuckDB) over the input table, used by the tests -------
+
+
+def _latest_sql(columns: str, key: str, extra: str = "") -> str:
+    return f"""
+SELECT {columns} FROM car_rentals WHERE {key} IS NOT NULL {extra}
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY idLocacao DESC) = 1
+"""
+
+
+CUSTOMERS_SQL = _latest_sql("idCliente, nomeCliente, cidadeCliente, estadoCliente, paisCliente", "idCliente")
+SELLERS_SQL = _latest_sql(
+    "idVendedor, nomeVendedor, CAST(sexoVendedor AS VARCHAR) AS sexoVendedor, estadoVendedor", "idVendedor"
+)
+FUELS_SQL = _latest_sql("idcombustivel, tipoCombustivel", "idcombustivel")
+CARS_SQL = _latest_sql("idCarro, classiCarro, marcaCarro, modeloCarro, anoCarro, idcombustivel", "idCarro")
+ODOMETER_SQL = """
+SELECT idCarro, dataEntrega, kmCarro FROM car_rentals WHERE idCarro IS NOT NULL AND dataEntrega IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY idCarro, dataEntrega ORDER BY idLocacao DESC) = 1
+"""
+BOOKINGS_SQL = """
+SELECT idLocacao, idCliente, idCarro, idVendedor, dataLocacao, horaLocacao, qtdDiaria, vlrDiaria, dataEntrega,
+       horaEntrega
+FROM car_rentals
+"""
+
+CAR_DIMENSION_SQL = f"""
+SELECT DISTINCT c.idCarro, o.dataEntrega, c.classiCarro, c.marcaCarro, c.modeloCarro, c.anoCarro, c.idcombustivel,
+       f.tipoCombustivel, o.kmCarro
+FROM ({CARS_SQL}) c JOIN ({ODOMETER_SQL}) o ON c.idCarro = o.idCarro
+LEFT JOIN ({FUELS_SQL}) f ON c.idcombustivel = f.idcombustivel
+"""
+
+TIME_DIMENSION_SQL = """
+SELECT idLocacao, 'pickup' AS event, dataLocacao AS data, horaLocacao AS hora, day(dataLocacao) AS dia,
+       month(dataLocacao) AS mes, year(dataLocacao) AS ano
+FROM car_rentals
+UNION ALL
+SELECT idLocacao, 'return', dataEntrega, horaEntrega, day(dataEntrega), month(dataEntrega), year(dataEntrega)
+FROM car_rentals
+"""
+
+RENTAL_FACT_SQL = """
+SELECT idLocacao, idCliente, idCarro, idVendedor, qtdDiaria, vlrDiaria,
+       CAST(qtdDiaria AS DECIMAL(10,0)) * vlrDiaria AS valor_total
+FROM car_rentals
+"""
+
+MASKED_SQL = """
+SELECT idLocacao, sha1(CAST(idCliente AS VARCHAR)) AS idCliente, sha1(nomeCliente) AS nomeCliente,
+       sha1(cidadeCliente) AS cidadeCliente, sha1(CAST(idCarro AS VARCHAR)) AS idCarro,
+       sha1(CAST(idVendedor AS VARCHAR)) AS idVendedor, sha1(nomeVendedor) AS nomeVendedor,
+       vlrDiaria, qtdDiaria, dataLocacao
+FROM car_rentals
+"""
+
+RATE_STATS_SQL = """
+SELECT classiCarro, count(*) AS rentals, min(vlrDiaria) AS min_rate, max(vlrDiaria) AS max_rate,
+       CAST(avg(vlrDiaria) AS DOUBLE) AS mean_rate, median(CAST(vlrDiaria AS DOUBLE)) AS median_rate
+FROM car_rentals GROUP BY classiCarro
+"""
+
+
+def _key_checks_sql(table: str, keys: str, body: str) -> str:
+    any_null = " OR ".join(f"{k.strip()} IS NULL" for k in keys.split(","))
+    return f"""
+SELECT '{table}' AS table_name, 'null_key' AS check_name, count(*) FILTER (WHERE {any_null}) AS violations
+FROM ({body})
+UNION ALL
+SELECT '{table}', 'duplicate_key', coalesce(sum(n) FILTER (WHERE n > 1), 0)
+FROM (SELECT count(*) AS n FROM ({body}) GROUP BY {keys})
+"""
+
+
+def _orphans_sql(child: str, child_sql: str, ref: str, parent_sql: str, key: str) -> str:
+    return f"""
+SELECT '{child}', 'orphan_{ref}', count(*) FROM ({child_sql}) c
+WHERE c.{ref} IS NOT NULL AND c.{ref} NOT IN (SELECT {key} FROM ({parent_sql}) WHERE {key} IS NOT NULL)
+"""
+
+
+KEY_REPORT_SQL = " UNION ALL ".join([
+    _key_checks_sql("rental_customers", "idCliente", CUSTOMERS_SQL),
+    _key_checks_sql("rental_sellers", "idVendedor", SELLERS_SQL),
+    _key_checks_sql("rental_fuels", "idcombustivel", FUELS_SQL),
+    _key_checks_sql("rental_cars", "idCarro", CARS_SQL),
+    _key_checks_sql("rental_bookings", "idLocacao", BOOKINGS_SQL),
+    _key_checks_sql("rental_odometer", "idCarro, dataEntrega", ODOMETER_SQL),
+    _orphans_sql("rental_bookings", BOOKINGS_SQL, "idCliente", CUSTOMERS_SQL, "idCliente"),
+    _orphans_sql("rental_bookings", BOOKINGS_SQL, "idCarro", CARS_SQL, "idCarro"),
+    _orphans_sql("rental_bookings", BOOKINGS_SQL, "idVendedor", SELLERS_SQL, "idVendedor"),
+    _orphans_sql("rental_cars", CARS_SQL, "idcombustivel", FUELS_SQL, "idcombustivel"),
+])

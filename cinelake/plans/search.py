@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import date_literal, file_name, join_names, parse_date, text_number
 from cinelake.operators.dedup import best_per_key, latest_per_key
 from cinelake.operators.ranking import top_k, top_n_per_group
-from cinelake.plans.trusted import clean_local_series, genre_lookup_of
+from cinelake.plans.trusted import LOCAL_SERIES_IN_SCOPE_SQL, clean_local_series, genre_lookup_of
 from cinelake.sources.tables import read_table
 
 
@@ -54,9 +54,15 @@ def _floors(preset: SearchPreset) -> Column:
     return test
 
 
+def latest_listing(listing: DataFrame) -> DataFrame:
+    """The latest listing record per film; within one landing, the later page and position wins."""
+    order = [F.col("landed_at").desc(), F.col("source_file").desc(), F.col("page").desc(), F.col("position").desc()]
+    return best_per_key(listing, ["id"], order)
+
+
 def search_films(listing: DataFrame, preset: SearchPreset = FILM_PRESET) -> DataFrame:
     """Films of the latest listing record per id that match ``preset``, adult titles excluded."""
-    latest = latest_per_key(listing, ["id"])
+    latest = latest_listing(listing)
     wanted = list(preset.genre_ids)
     has_genre = F.exists("genre_ids", lambda g: g.isin(wanted))
     kept = latest.where(
@@ -108,7 +114,7 @@ def listing_with_genres(listing: DataFrame, details: DataFrame, movie_genres: Da
     Unknown genre ids vanish, as do films with no known genre id and films
     without a detail record.
     """
-    latest = latest_per_key(listing, ["id"])
+    latest = latest_listing(listing)
     items = latest.select("id", F.posexplode("genre_ids").alias("pos", "genre_id"))
     named = items.join(
         movie_genres.select(F.col("id").alias("genre_id"), F.col("name")), "genre_id", "inner"
@@ -126,7 +132,7 @@ def listing_with_genres(listing: DataFrame, details: DataFrame, movie_genres: Da
 
 def films_by_decade(listing: DataFrame, movie_genres: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most popular films per genre and release decade."""
-    latest = latest_per_key(listing, ["id"])
+    latest = latest_listing(listing)
     dated = latest.withColumn("__year", F.year(parse_date(F.col("release_date")))).where(
         F.col("__year").isNotNull()
     )
@@ -230,3 +236,111 @@ def route_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
         files = part if files is None else files.unionByName(part)
     return route_files(files)
 
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+LATEST_LISTING_SQL = """
+SELECT * FROM movie_listing
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC, page DESC, position DESC) = 1
+"""
+
+FILM_SEARCH_SQL = f"""
+SELECT id, title, release_date, vote_average, vote_count FROM ({LATEST_LISTING_SQL})
+WHERE coalesce(CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) BETWEEN DATE '2001-01-01' AND DATE '2024-08-31', false)
+  AND coalesce(list_has_any(genre_ids, [14, 878]), false) AND adult = false
+"""
+
+SERIES_SEARCH_SQL = """
+SELECT id, name, first_air_date, vote_average, vote_count
+FROM (SELECT * FROM series_details QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1)
+WHERE coalesce(CAST(try_strptime(first_air_date, '%Y-%m-%d') AS DATE)
+               BETWEEN DATE '1984-09-01' AND DATE '2024-08-31', false)
+  AND coalesce(list_has_any(list_transform(genres, lambda g: g.id), [10765]), false)
+  AND coalesce(vote_average >= 7, false) AND coalesce(vote_count >= 10, false)
+"""
+
+ENRICHED_FILMS_SQL = f"""
+SELECT d.id, d.imdb_id, d.title, d.release_date,
+       array_to_string(list_transform(d.genres, lambda g: g.name), ',') AS genre_names, d.budget, d.revenue
+FROM ({FILM_SEARCH_SQL}) s
+JOIN (SELECT * FROM movie_details QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1) d
+  ON s.id = d.id
+WHERE d.revenue > 0
+"""
+
+IDS_IN_BOTH_SQL = """
+SELECT DISTINCT id AS id_imdb FROM local_movies
+WHERE id <> '' AND id IN (SELECT imdb_id FROM movie_details WHERE imdb_id IS NOT NULL AND imdb_id <> '')
+"""
+
+_MOVIE_GENRES_SQL = """
+SELECT g.id AS id, g.name AS name
+FROM (SELECT kind, landed_at, unnest(genres) AS g FROM genre_lists)
+WHERE kind = 'movie' AND g.id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY g.id ORDER BY landed_at DESC, g.name) = 1
+"""
+
+LISTING_WITH_GENRES_SQL = f"""
+WITH l AS ({LATEST_LISTING_SQL}),
+items AS (SELECT id, unnest(genre_ids) AS genre_id, generate_subscripts(genre_ids, 1) AS pos FROM l),
+named AS (
+  SELECT i.id, string_agg(g.name, ',' ORDER BY i.pos) AS genero
+  FROM items i JOIN ({_MOVIE_GENRES_SQL}) g ON i.genre_id = g.id GROUP BY i.id
+),
+d AS (SELECT id, imdb_id FROM movie_details QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1)
+SELECT l.id AS movie_id, d.imdb_id, l.title, l.original_title, l.release_date, l.vote_average, l.vote_count,
+       l.popularity, n.genero
+FROM l JOIN named n ON l.id = n.id JOIN d ON l.id = d.id
+"""
+
+FILMS_BY_DECADE_SQL = f"""
+WITH l AS (
+  SELECT *, CAST(floor(year(try_strptime(release_date, '%Y-%m-%d')) / 10) * 10 AS INTEGER) AS decada
+  FROM ({LATEST_LISTING_SQL})
+), items AS (
+  SELECT id, title, popularity, decada, unnest(list_distinct(genre_ids)) AS genre_id FROM l WHERE decada IS NOT NULL
+), named AS (
+  SELECT i.*, g.name AS genero FROM items i JOIN ({_MOVIE_GENRES_SQL}) g ON i.genre_id = g.id
+)
+SELECT genero, decada,
+       CAST(row_number() OVER (PARTITION BY genero, decada ORDER BY popularity DESC NULLS LAST, id) AS INTEGER)
+       AS position, id, title, popularity
+FROM named QUALIFY position <= 10
+"""
+
+LONGEST_RUNNING_SQL = f"""
+WITH s AS (
+  SELECT id, tituloPrincipal, TRY_CAST(trim(anoLancamento) AS INTEGER) AS anoLancamento,
+         TRY_CAST(trim(anoTermino) AS INTEGER) AS anoTermino, TRY_CAST(trim(notaMedia) AS DOUBLE) AS notaMedia
+  FROM ({LOCAL_SERIES_IN_SCOPE_SQL})
+), y AS (
+  SELECT *, anoTermino - anoLancamento AS anos FROM s
+  WHERE anoLancamento IS NOT NULL AND anoTermino IS NOT NULL AND notaMedia IS NOT NULL
+), per_id AS (
+  SELECT * FROM y
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY anos DESC, notaMedia DESC, tituloPrincipal NULLS FIRST,
+                                                      anoLancamento) = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY anos DESC, notaMedia DESC, id) AS INTEGER) AS position,
+       id, tituloPrincipal, anoLancamento, anoTermino, anos, notaMedia
+FROM per_id ORDER BY anos DESC, notaMedia DESC, id LIMIT 10
+"""
+
+ROUTED_FILES_SQL = """
+WITH f AS (
+  SELECT DISTINCT source_file FROM (
+    SELECT source_file FROM movie_details UNION ALL SELECT source_file FROM movie_listing
+    UNION ALL SELECT source_file FROM series_details UNION ALL SELECT source_file FROM series_external_ids
+    UNION ALL SELECT source_file FROM genre_lists)
+)
+SELECT source_file,
+       CASE WHEN contains(n, 'external_ids') THEN 'series_external_ids'
+            WHEN contains(n, 'serie_genres') THEN 'series_genres'
+            WHEN contains(n, 'movie_genres') THEN 'movie_genres'
+            WHEN starts_with(n, 'series_') THEN 'series'
+            WHEN starts_with(n, 'movie_list') THEN 'movie_listing'
+            WHEN starts_with(n, 'movies_') THEN 'movies'
+            ELSE 'unrouted' END AS dataset
+FROM (SELECT source_file, regexp_extract(source_file, '[^/]*$') AS n FROM f)
+"""

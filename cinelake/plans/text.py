@@ -49,3 +49,30 @@ def word_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_names_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
     return common_first_names(read_table(spark, source_dir, "local_movies"))
+
+
+# Reference statements (DuckDB) over the input tables, used by the tests ------
+
+# RE2 has no Unicode \s; Unicode white space is the separators plus tab to
+# carriage return and the next-line character.
+WORD_FREQUENCIES_SQL = r"""
+WITH t AS (
+  SELECT unnest(string_split_regex(
+           regexp_replace(text, '[^\p{L}\p{N}_\p{Z}\x{09}-\x{0D}\x{85}]', '', 'g'),
+           '[\p{Z}\x{09}-\x{0D}\x{85}]+')) AS w
+  FROM documents
+)
+SELECT lower(w) AS word, count(*) AS count FROM t WHERE w <> '' GROUP BY 1
+"""
+
+COMMON_FIRST_NAMES_SQL = """
+WITH m AS (
+  SELECT DISTINCT nomeArtista AS name, TRY_CAST(trim(anoNascimento) AS INTEGER) AS year FROM local_movies
+), k AS (
+  SELECT split_part(trim(name), ' ', 1) AS first_name, CAST(floor(year / 10) * 10 AS INTEGER) AS decada
+  FROM m WHERE year IS NOT NULL AND year >= 1950 AND name IS NOT NULL
+), c AS (SELECT decada, first_name, count(*) AS artistas FROM k GROUP BY 1, 2)
+SELECT decada, CAST(row_number() OVER (PARTITION BY decada ORDER BY artistas DESC, first_name) AS INTEGER)
+       AS position, first_name, artistas
+FROM c QUALIFY position <= 3
+"""
