@@ -1,24 +1,17 @@
-"""Join helpers: size-checked broadcast lookups and reconciling full outer joins."""
+"""Join helpers.
+
+Lookup joins carry no broadcast hint: Spark broadcasts a side only while its
+estimated size (from file statistics) or, under adaptive execution, its
+measured shuffle size is below ``spark.sql.autoBroadcastJoinThreshold``, and
+shuffles both sides otherwise.  That keeps the choice tied to a checked size
+as the tables grow.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined with a shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, and Spark falls back to a shuffled join (or to adaptive
-    execution's own runtime choice).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def full_outer(primary: DataFrame, secondary: DataFrame, primary_key: str, secondary_key: str) -> DataFrame:
     """Full outer join of two sources of one entity; callers coalesce field by field.

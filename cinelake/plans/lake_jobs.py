@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import latest_per_key
-from cinelake.operators.quality import duplicated_key_values, null_key_rows, orphan_rows, union_all
+from cinelake.operators.quality import reference_violations, union_all
 from cinelake.operators.ranking import number_rows
 from cinelake.plans import sales as sales_plans
 from cinelake.plans import stars as star_plans
@@ -189,28 +189,17 @@ STAR_REFERENCES = [
     ("fato_formato_series", "data_ultima_exibicao", "dim_ultima_exibicao", "data_ultima_exibicao"),
 ]
 
-_KEY_MEASURES = ("null_keys", "orphans", "dim_duplicates")
-
 
 def star_keys(movie: star_plans.Star, series: star_plans.Star) -> DataFrame:
     """Per fact reference: null keys, orphan fact rows and duplicated dimension key values."""
     tables = {**{n: movie[n] for n in movie.names}, **{n: series[n] for n in series.names}}
-    parts = []
-    for fact_name, key, dim_name, dim_key in STAR_REFERENCES:
-        fact, dim = tables[fact_name], tables[dim_name]
-        measured = {
-            "null_keys": null_key_rows(fact, [key]),
-            "orphans": orphan_rows(fact, key, dim, dim_key),
-            "dim_duplicates": duplicated_key_values(dim, [dim_key]),
-        }
-        for measure, check in measured.items():
-            parts.append(check.select(
-                F.lit(fact_name).alias("fact"), F.lit(key).alias("key_column"),
-                *[(F.col("violations") if m == measure else F.lit(0)).cast("bigint").alias(m) for m in _KEY_MEASURES],
-            ))
-    return union_all(parts).groupBy("fact", "key_column").agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in _KEY_MEASURES]
-    )
+    return union_all([
+        reference_violations(tables[fact_name], key, tables[dim_name], dim_key).select(
+            F.lit(fact_name).alias("fact"), F.lit(key).alias("key_column"),
+            *[F.col(m).cast("bigint").alias(m) for m in ("null_keys", "orphans", "dim_duplicates")],
+        )
+        for fact_name, key, dim_name, dim_key in STAR_REFERENCES
+    ])
 
 
 # Daily refresh -----------------------------------------------------------------
@@ -309,14 +298,17 @@ def sales_backup_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def register_lake_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     root = source_lake_root(spark, source_dir)
     versions = {}
-    versions.update(publish_star(star_plans.movie_star_of(spark, source_dir), root, DEFAULT_RUN_DATE))
+    movie_star = star_plans.movie_star_of(spark, source_dir, materialized=True)
+    versions.update(publish_star(movie_star, root, DEFAULT_RUN_DATE))
     versions.update(publish_star(star_plans.series_star_of(spark, source_dir), root, DEFAULT_RUN_DATE))
     register_versions(spark, versions)
     return registered_counts(spark, versions)
 
 
 def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_keys(star_plans.movie_star_of(spark, source_dir), star_plans.series_star_of(spark, source_dir))
+    return star_keys(
+        star_plans.movie_star_of(spark, source_dir, materialized=True), star_plans.series_star_of(spark, source_dir)
+    )
 
 
 def lake_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

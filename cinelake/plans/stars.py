@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import calendar_parts
+from cinelake.operators.lineage import materialize
 from cinelake.operators.ranking import dense_ids
 from cinelake.plans import wide as wide_plans
 
@@ -159,12 +160,24 @@ def build_series_star(wide: DataFrame) -> Star:
     return Star("fato_formato_series", builders, SERIES_STAR_LAYOUT)
 
 
-def movie_star_of(spark: SparkSession, source_dir: str) -> Star:
-    return build_movie_star(wide_plans.movies_wide(spark, source_dir))
+def movie_star_of(spark: SparkSession, source_dir: str, materialized: bool = False) -> Star:
+    """The film star over the input tables in ``source_dir``.
+
+    With ``materialized`` the wide rows are computed once and checkpointed, for
+    callers that go on to read several of the star's tables.
+    """
+    wide = wide_plans.movies_wide(spark, source_dir)
+    return build_movie_star(materialize(wide) if materialized else wide)
 
 
 def series_star_of(spark: SparkSession, source_dir: str) -> Star:
-    return build_series_star(wide_plans.series_wide(spark, source_dir))
+    """The series star over the input tables in ``source_dir``.
+
+    The wide rows are checkpointed first: the fact alone reads them three
+    times (rows, language ids, duration ids), and the id numbering must see
+    the same rows every time.
+    """
+    return build_series_star(materialize(wide_plans.series_wide(spark, source_dir)))
 
 
 # Queries over a source folder -------------------------------------------------

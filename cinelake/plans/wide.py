@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import parse_date, split_trimmed
 from cinelake.operators.aggregate import profile_missing
-from cinelake.operators.joins import bounded_broadcast, full_outer
+from cinelake.operators.joins import full_outer
 from cinelake.plans import trusted
 from cinelake.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def reconcile_movies(api: DataFrame, local: DataFrame) -> DataFrame:
 def explode_genres(reconciled: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per genre item with the id of the genre of exactly that name, null if none."""
     items = reconciled.withColumn("genero", F.explode(split_trimmed(F.col("generos")))).drop("generos")
-    lookup = bounded_broadcast(genres.select(F.col("id").alias("id_genero"), F.col("name").alias("genero")))
+    lookup = genres.select(F.col("id").alias("id_genero"), F.col("name").alias("genero"))
     return items.join(lookup, "genero", "left")
 
 
@@ -104,7 +104,7 @@ def build_series_wide(api: DataFrame, local: DataFrame, tv_genres: DataFrame) ->
         .withColumn("idioma_original", F.explode(split_trimmed(F.col("idioma_original"))))
         .withColumn("genero", F.explode(split_trimmed(F.col("generos"))))
     )
-    lookup = bounded_broadcast(tv_genres.select(F.col("id").alias("id_genero"), F.col("name").alias("genero")))
+    lookup = tv_genres.select(F.col("id").alias("id_genero"), F.col("name").alias("genero"))
     wide = items.join(lookup, "genero", "left")
     return wide.select(
         "id_imdb", "id_serie", "titulo_principal", "titulo_original", "data_primeira_exibicao",

@@ -1,9 +1,9 @@
 """Versioned outputs and the run log that makes lake jobs restartable.
 
 A job never rewrites a folder in place.  Each output is written to a fresh
-folder ``<root>/<zone>/<table>/<yyyy>/<MM>/<dd>/run-<n>-<random>``; once the write has
-committed, one row is appended to the run log ``<root>/_run_log``.  The newest
-logged folder of a table is its current version, so a reader sees either the
+folder ``<root>/<zone>/<table>/<yyyy>/<MM>/<dd>/run-<random>``; once the write has
+committed, one row stamped with the commit time is appended to the run log
+``<root>/_run_log``.  The newest logged folder of a table is its current version, so a reader sees either the
 old or the new version, never a half-written one; a run that stopped midway
 left no log row and its step simply runs again.  Folders whose names start with
 an underscore are skipped by Spark's file listing, so the log never shows up in
@@ -27,7 +27,7 @@ from cinelake.operators.lineage import checkpoint_dir
 from cinelake.sources.sinks import write_dataset
 
 RUN_LOG_SCHEMA = (
-    "table_name string, as_of date, attempt int, path string, fmt string, "
+    "table_name string, as_of date, committed_at timestamp, path string, fmt string, "
     "partition_columns string, row_count bigint, schema_json string"
 )
 
@@ -86,7 +86,7 @@ def current_version(
     log = read_run_log(spark, root).where(F.col("table_name") == table_name)
     if as_of is not None:
         log = log.where(F.col("as_of") == F.lit(as_of))
-    row = log.orderBy(F.col("as_of").desc(), F.col("attempt").desc()).first()
+    row = log.orderBy(F.col("as_of").desc(), F.col("committed_at").desc()).first()
     if row is None:
         return None
     parts = tuple(p for p in (row["partition_columns"] or "").split(",") if p)
@@ -123,16 +123,21 @@ def publish(
     spark = df.sparkSession
     if skip_empty and df.isEmpty():
         return None
-    prior = read_run_log(spark, root).where(F.col("table_name") == table_name)
-    attempt = (prior.agg(F.max("attempt")).first()[0] or 0) + 1
+    run = uuid.uuid4().hex[:12]
     base = folder or f"{root}/{zone}/{table_name}"
-    # The random suffix keeps a retry clear of folders left by a write that failed.
-    path = f"{base}/{as_of:%Y/%m/%d}/run-{attempt}-{uuid.uuid4().hex[:8]}"
-    observation = Observation(f"rows_{table_name}_{attempt}")
+    # A fresh folder per run keeps a retry clear of folders left by a write that failed.
+    path = f"{base}/{as_of:%Y/%m/%d}/run-{run}"
+    observation = Observation(f"rows_{table_name}_{run}")
     write_dataset(df.observe(observation, F.count(F.lit(1)).alias("rows")), path, fmt, partition_by, options)
     rows = int(observation.get["rows"])
     schema_json = df.schema.json()
-    spark.createDataFrame(
-        [(table_name, as_of, attempt, path, fmt, ",".join(partition_by), rows, schema_json)], RUN_LOG_SCHEMA
+    entry = spark.createDataFrame(
+        [(table_name, as_of, path, fmt, ",".join(partition_by), rows, schema_json)],
+        "table_name string, as_of date, path string, fmt string, partition_columns string, row_count bigint, "
+        "schema_json string",
+    )
+    entry.select(
+        "table_name", "as_of", F.current_timestamp().alias("committed_at"), "path", "fmt", "partition_columns",
+        "row_count", "schema_json",
     ).coalesce(1).write.mode("append").parquet(run_log_path(root))
     return Version(table_name, as_of, path, fmt, tuple(partition_by), rows, schema_json)
