@@ -14,7 +14,9 @@ from support import data_dir, spark_rows
 from cinelake.operators.dedup import latest_per_key
 from cinelake.operators.quality import duplicated_key_values, null_key_rows, orphan_rows
 from cinelake.plans import lake_jobs, stars, trusted, wide
+from cinelake.sources.files import read_lines
 from cinelake.sources.lake import read_run_log
+from cinelake.sources.sinks import write_lines
 from cinelake.sources.tables import read_table
 
 DAY = dt.date(2024, 6, 3)
@@ -146,3 +148,17 @@ def test_sales_backup_snapshot_keeps_every_line(spark):
     assert got.rows == lines.count()
     assert got.files == lines.select(F.count_distinct("batch_file")).first()[0]
     assert os.path.isdir(lake_jobs.source_lake_root(spark, source))
+
+
+def test_text_lines_round_trip_in_order_and_cast(spark, scratch):
+    rows = [(i, str(v)) for i, v in enumerate([5, -2, 40, 7, 12, 0])] + [(6, " 9 "), (7, "x")]
+    df = spark.createDataFrame(rows, "pos int, line string")
+    write_lines(df, f"{scratch}/lines", "line", [F.col("pos")])
+    in_file_order = []
+    for name in sorted(glob.glob(f"{scratch}/lines/part-*")):
+        with open(name, encoding="utf-8") as handle:
+            in_file_order += handle.read().splitlines()
+    assert in_file_order == [r[1] for r in rows]
+    assert sorted(r.value for r in read_lines(spark, f"{scratch}/lines").collect()) == sorted(r[1] for r in rows)
+    cast = [r.value for r in read_lines(spark, f"{scratch}/lines", "int").collect()]
+    assert sorted(cast, key=lambda v: (v is None, v)) == [-2, 0, 5, 7, 9, 12, 40, None]
