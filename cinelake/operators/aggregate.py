@@ -39,6 +39,23 @@ def shares(df: DataFrame, key: str, count_name: str, share_name: str = "share")
     return counts.withColumn(share_name, F.lit(100.0) * F.col(count_name) / total)
 
 
+def attach_group_count(df: DataFrame, keys: Sequence[str], name: str = "group_rows") -> DataFrame:
+    """Adds to every row the number of rows sharing its key (null keys form one group).
+
+    The counts come from a partial aggregation joined back on the key, not from
+    a window: a window would move all rows of a key into one task, while the
+    join lets Spark broadcast the counts when they are small or split a skewed
+    key under adaptive execution.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    renamed = counts.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], name)
+    condition = None
+    for i, k in enumerate(keys):
+        test = df[k].eqNullSafe(F.col(f"__k{i}"))
+        condition = test if condition is None else condition & test
+    return df.join(renamed, condition, "inner").select(*df.columns, name)
+
+
 def collapse_rare(
     df: DataFrame, key: str, count_name: str, threshold_pct: float, label: str
 ) -> DataFrame:

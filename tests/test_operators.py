@@ -7,7 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from cinelake.operators.aggregate import collapse_rare, exact_median, profile_missing
+from cinelake.operators.aggregate import attach_group_count, collapse_rare, exact_median, profile_missing
 from cinelake.operators.dedup import best_per_key, latest_per_key
 from cinelake.operators.quality import (
     duplicated_key_values,
@@ -122,3 +122,13 @@ def test_reference_violations_on_clean_and_empty_tables(spark):
     assert tuple(reference_violations(fact, "k", dim, "k").first()) == (0, 0, 0)
     empty = spark.createDataFrame([], "k int")
     assert tuple(reference_violations(empty, "k", empty, "k").first()) == (0, 0, 0)
+
+
+def test_attach_group_count_counts_every_key_including_null(spark):
+    rows = [("hot", 1)] * 50 + [("a", 2), ("a", 3), (None, 4), (None, 5), (None, 6)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = attach_group_count(df, ["k"], "n")
+    assert got.columns == ["k", "v", "n"]
+    assert sorted((r.k or "", r.v, r.n) for r in got.collect()) == sorted(
+        (k or "", v, sum(1 for x, _ in rows if x == k)) for k, v in rows
+    )
