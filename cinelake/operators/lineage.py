@@ -1,4 +1,4 @@
-"""Materialization points that cut a plan's lineage.
+"""Materialization points that cut a plan's lineage, and spreading of narrow scans.
 
 Some operators read the same intermediate result twice and need both reads
 to see identical partitions (for example, numbering rows by partition offsets).
@@ -34,3 +34,15 @@ def materialize(df: DataFrame) -> DataFrame:
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    A scan of a few large files without inner splits yields few tasks, and
+    heavy per-row work after it (tokenizing whole texts, for one) would then
+    run on few cores.  A scan that already has at least as many partitions as
+    cores is returned as it is, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
