@@ -294,11 +294,17 @@ WITH paid AS (
   SELECT category, sum(CAST(installs AS DECIMAL(20,0)) * p) AS total, count(*) AS apps
   FROM priced WHERE p BETWEEN 5 AND 10 GROUP BY category
 )
+, exact AS (
+  -- Revenue per app half-up to cents, in integers: (2 * cents + apps) // (2 * apps).
+  SELECT *, CAST(CAST((CAST(total * 100 AS HUGEINT) * 2 + apps) // (2 * apps) AS DECIMAL(38, 0))
+                 * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(38, 2)) AS per_app
+  FROM per
+)
 SELECT CAST(row_number() OVER (ORDER BY CAST(total AS DOUBLE) / apps DESC, total DESC, category) AS INTEGER) AS position,
-       category, total AS total_revenue, apps, round(total / apps, 2) AS revenue_per_app,
+       category, total AS total_revenue, apps, per_app AS revenue_per_app,
        '$' || format('{{:,.2f}}', CAST(total AS DOUBLE)) AS total_text,
-       '$' || format('{{:,.2f}}', CAST(round(total / apps, 2) AS DOUBLE)) AS per_app_text
-FROM per
+       '$' || format('{{:,.2f}}', CAST(per_app AS DOUBLE)) AS per_app_text
+FROM exact
 """
 
 ABOVE_MEAN_PRICE_SQL = f"""

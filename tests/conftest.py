@@ -10,7 +10,12 @@ from cinelake.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     lake = tmp_path_factory.mktemp("lake")
-    conf = {"spark.sql.shuffle.partitions": "8", "cinelake.lake.root": str(lake)}
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "cinelake.lake.root": str(lake),
+        "spark.sql.warehouse.dir": str(warehouse),
+    }
     session = build_session("local[*]", app_name="cinelake-tests", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
