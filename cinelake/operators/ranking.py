@@ -60,11 +60,13 @@ def number_rows(
     Rows are range-partitioned and sorted on ``order`` and materialized once,
     so partition ``p`` holds a contiguous slice; each row's number is its index
     inside the slice plus the sizes of the slices before it.  Only the table of
-    per-partition counts (one row per partition) is broadcast.
+    per-partition counts (one row per partition) is broadcast.  Without an
+    explicit ``partitions``, adaptive execution merges neighbouring ranges to
+    its advisory partition size, so a small input (the distinct values of a
+    dimension, say) is not spread over thousands of nearly empty partitions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    staged = materialize(ranged.sortWithinPartitions(*order))
     tagged = staged.select(
         "*",
         F.spark_partition_id().alias(_PART),

@@ -29,6 +29,13 @@ def test_number_rows_matches_python_enumeration(spark):
     assert sorted(r.n for r in got) == list(range(1, len(rows) + 1))
 
 
+def test_number_rows_with_adaptive_partitions_over_many_rows(spark):
+    df = spark.range(0, 200_000, 1, 16).select((F.col("id") * 7919 % 200_000).alias("v"))
+    got = number_rows(df, [F.col("v").desc()], "n")
+    assert got.where(F.col("n") != F.lit(200_000) - F.col("v")).count() == 0
+    assert got.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, 200_000, 200_000)
+
+
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "v int")
     assert number_rows(df, [F.col("v").asc()]).count() == 0
