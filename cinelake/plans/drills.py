@@ -76,11 +76,11 @@ def account_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return balances(ledger_from_events(read_table(spark, source_dir, "events")))
 
 
-def top3_score_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+def best_three_score_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return best_three_mean(scores_from_lines(read_table(spark, source_dir, "lineitem")))
 
 
-def top5_even_sum(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_five_even_sum(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_even_values(read_table(spark, source_dir, "lineitem"), "l_partkey")
 
 

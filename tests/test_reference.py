@@ -71,8 +71,8 @@ CASES = {
     "actor_top_film_counts": (actors.actor_top_film_counts, actors.TOP_FILM_COUNTS_SQL),
     "actor_gross_ranking": (actors.actor_gross_ranking, actors.GROSS_RANKING_SQL),
     "account_balance": (drills.account_balance, drills.BALANCES_SQL),
-    "top3_score_mean": (drills.top3_score_mean, drills.BEST_THREE_MEAN_SQL),
-    "top5_even_sum": (drills.top5_even_sum, drills.TOP_EVEN_VALUES_SQL),
+    "best_three_score_mean": (drills.best_three_score_mean, drills.BEST_THREE_MEAN_SQL),
+    "top_five_even_sum": (drills.top_five_even_sum, drills.TOP_EVEN_VALUES_SQL),
     "fuel_flow_summary": (fuel.fuel_flow_summary, fuel.FLOW_SUMMARY_SQL),
     "rental_customers": (rentals.rental_customers, rentals.CUSTOMERS_SQL),
     "rental_sellers": (rentals.rental_sellers, rentals.SELLERS_SQL),
