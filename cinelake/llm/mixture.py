@@ -25,7 +25,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: Documents per group when their places in a source are summed up.
 GROUP_ROWS = 20_000
 #: Slots that one row unfolds into.
-RUN_SLOTS = 10_000
+RUN_SLOTS = 1_000
 _ROUNDS = 24
 
 
@@ -143,7 +143,9 @@ def mixed_pieces(placed: DataFrame, block_words: int = 512, shard_blocks: int =
         "row", "id", "key", "source", "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block")
     )
     sources = placed.select("source_no", "source_size", "target").distinct()
-    joined = packed.join(block_slots(sources, block_words, shard_blocks), ["source_no", "block"])
+    # Dealt by the join's keys here, the slots are sized by Spark as they are, not as the few rows they unfold from.
+    slots = block_slots(sources, block_words, shard_blocks).repartition("source_no", "block")
+    joined = packed.join(slots, ["source_no", "block"])
     head = F.col("block") * block_words
     begin, end = F.greatest("start", head), F.least(F.col("start") + F.col("size"), head + F.col("take"))
     return joined.select(
@@ -167,7 +169,8 @@ def block_slots(sources: DataFrame, block_words: int, shard_blocks: int) -> Data
     rest = F.expr("wanted % source_size")
     slots = passes * blocks + F.when(rest > 0, F.least(blocks, F.expr(f"(wanted % source_size) div {block_words}") + 2)).otherwise(0)
     plan = plan.withColumn("slots", slots).filter("slots > 0")
-    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {RUN_SLOTS}")))).repartition("source_no", "run")
+    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {RUN_SLOTS}"))))
+    runs = runs.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run")
     low = F.col("run") * RUN_SLOTS
     rows = runs.withColumn("ordinal", F.explode(F.sequence(low, F.least(low + RUN_SLOTS, F.col("slots")) - 1)))
     rows = rows.withColumn("turn", F.expr("ordinal div blocks")).withColumn("index", F.expr("ordinal % blocks"))
