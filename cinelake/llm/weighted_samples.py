@@ -67,11 +67,12 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     edited = placed.join(heads, _IDENTITY).select(
         *_IDENTITY, "text", F.concat(F.substring("text", F.lit(1), kept), "head").alias("edited")
     )
-    prints = materialize(fingerprints(edited, _IDENTITY, ["text", "edited"]))
+    digests = edited.select(*_IDENTITY, F.sha2("edited", 256).alias("edited_sha256"))
+    # In one job, so that both sides read the same shuffled texts.
+    prints = materialize(fingerprints(edited, _IDENTITY, ["text", "edited"]).join(digests, _IDENTITY))
     own, changed = F.col("text").alias("own"), F.col("edited").alias("changed")
     following = prints.select(F.col("key").alias("next_key"), F.col("n_chars").alias("next_chars"), F.col("text").alias("next"))
-    digests = edited.select(*_IDENTITY, F.sha2("edited", 256).alias("edited_sha256"))
-    joined = order.join(digests, _IDENTITY).join(prints.select(*_IDENTITY, own, changed), _IDENTITY).join(following, ["next_key", "next_chars"])
+    joined = order.join(prints.select(*_IDENTITY, "edited_sha256", own, changed), _IDENTITY).join(following, ["next_key", "next_chars"])
     return joined.select(
         "doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "edited_sha256",
         written("own").alias("fingerprint"), written("changed").alias("edited_fingerprint"),
@@ -81,7 +82,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(texts: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """The fingerprints of several text columns, each an array of 64 numbers below 65536.
+    """The fingerprints of several text columns, each an array of 64 numbers below 32768.
 
     Rows with equal ``keys`` count as one text.  An empty text has one nameless
     word.  Texts of one row share most of their words, whose random variables
@@ -101,7 +102,7 @@ def fingerprints(texts: DataFrame, keys: list[str], columns: list[str]) -> DataF
         *(F.min(_value(i, side)).alias(f"_{side}_{i}") for side in range(len(columns)) for i in range(_PART))
     )
     short = [
-        F.array(*(F.xxhash64(f"_{side}_{i}").bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(_PART))).alias(c)
+        F.array(*(F.xxhash64(f"_{side}_{i}").bitwiseAND(F.lit(0x7FFF)).cast("short") for i in range(_PART))).alias(c)
         for side, c in enumerate(columns)
     ]
     rows = least.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", *short))).alias("parts"))
