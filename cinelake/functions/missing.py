@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # The CSV's own spelling of "unknown": a backslash followed by a capital N.
 UNKNOWN = "\\N"
 
+# Digits with an optional sign, decimal point and exponent; casts alone also read NaN, Infinity and 5d.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def is_unknown(c: Column) -> Column:
     """True when the text is exactly the ``\\N`` marker (null gives false)."""
@@ -33,9 +36,9 @@ def null_if_missing(c: Column) -> Column:
 def text_number(c: Column, type_name: str = "double") -> Column:
     """Reads text as a number after trimming spaces; null when it does not parse.
 
-    Never raises, whatever the text: ``\\N``, ``''``, ``abc`` and null all give null.
+    Never raises, whatever the text: ``\\N``, ``''``, ``abc``, ``NaN`` and null all give null.
     """
-    return F.trim(c).try_cast(type_name)
+    return F.when(F.trim(c).rlike(PLAIN_NUMBER), F.trim(c).try_cast(type_name))
 
 
 def above_floor_or_unknown(c: Column, floor: float) -> Column:

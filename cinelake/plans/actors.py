@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.aggregate import exact_mean
 from cinelake.operators.ranking import number_rows
 from cinelake.sources.files import ACTOR_CSV_SCHEMA, read_delimited
 from cinelake.sources.sinks import write_lines
@@ -42,9 +43,9 @@ def arg_max(actors: DataFrame, column: str) -> DataFrame:
 
 def mean_top_gross(actors: DataFrame) -> DataFrame:
     """Mean gross of the distinct number-one films, each counted once (its row with the smallest actor)."""
-    films = actors.groupBy("top_movie").agg(F.min_by("gross", "actor").alias("gross"))
+    films = actors.where(F.col("top_movie").isNotNull()).groupBy("top_movie").agg(F.min_by("gross", "actor").alias("gross"))
     return films.agg(
-        F.count("top_movie").alias("films"), F.avg("gross").cast("double").alias("mean_gross")
+        F.count("top_movie").alias("films"), exact_mean("gross").alias("mean_gross")
     )
 
 
@@ -122,7 +123,7 @@ ORDER BY average_per_movie DESC, actor LIMIT 1
 """
 
 MEAN_TOP_GROSS_SQL = f"""
-SELECT count(top_movie) AS films, CAST(avg(gross) AS DOUBLE) AS mean_gross
+SELECT count(top_movie) AS films, CAST(sum(gross) AS DOUBLE) / count(gross) AS mean_gross
 FROM (SELECT top_movie, arg_min(gross, actor) AS gross FROM ({TYPED_ACTORS_SQL}) GROUP BY top_movie)
 """
 

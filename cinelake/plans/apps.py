@@ -110,7 +110,7 @@ def with_content_rating(clean: DataFrame, label: str = "Mature 17+") -> DataFram
 
 
 def _decimal_price(c: Column) -> Column:
-    return strip_chars(c, "$,").try_cast("decimal(18,2)")
+    return strip_chars(c, "$,").try_cast("decimal(18,6)")
 
 
 def category_revenue(raw: DataFrame, lo: float = 5, hi: float = 10) -> DataFrame:
@@ -123,21 +123,28 @@ def category_revenue(raw: DataFrame, lo: float = 5, hi: float = 10) -> DataFrame
     paid = typed.where(F.col("type") == "Paid")
     one_per_app = keep_best_row(paid)
     priced = one_per_app.withColumn("__price", _decimal_price(F.col("__price_text"))).where(
-        F.col("__price").between(F.lit(lo).cast("decimal(18,2)"), F.lit(hi).cast("decimal(18,2)"))
+        F.col("__price").between(F.lit(lo).cast("decimal(18,6)"), F.lit(hi).cast("decimal(18,6)"))
     )
     per_category = priced.groupBy("category").agg(
         F.sum(F.col("installs").cast("decimal(20,0)") * F.col("__price")).alias("__total"),
         F.count(F.lit(1)).alias("apps"),
     )
-    exact_per_app = F.col("__total") / F.col("apps")
+    # Decimal division rounds, so the quotient is taken apart: whole cents by
+    # integer division, half up, and for the order the rest over the count.
+    micros = (F.col("__total") * 1_000_000).cast("decimal(38,0)")
+    per_category = per_category.withColumn("__micros", micros)
+    cents = F.expr("(2 * __micros + 10000 * apps) div (20000 * apps)")
+    whole = F.expr("__micros div apps")
+    rest = F.expr("CAST(__micros % apps AS decimal(18,0)) / CAST(apps AS decimal(18,0))")
     ranked = per_category.select(
         "category",
         F.col("__total").cast("decimal(38,2)").alias("total_revenue"),
         "apps",
-        F.round(exact_per_app, 2).cast("decimal(38,2)").alias("revenue_per_app"),
-        exact_per_app.alias("__exact"),
+        (cents.cast("decimal(30,0)") * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(38,2)").alias("revenue_per_app"),
+        whole.alias("__whole"),
+        rest.alias("__rest"),
     )
-    order = [F.col("__exact").desc(), F.col("total_revenue").desc(), F.col("category").asc()]
+    order = [F.col("__whole").desc(), F.col("__rest").desc(), F.col("total_revenue").desc(), F.col("category").asc()]
     numbered = number_rows(ranked, order)
     return numbered.select(
         F.col("position").cast("int").alias("position"),
@@ -153,8 +160,10 @@ def category_revenue(raw: DataFrame, lo: float = 5, hi: float = 10) -> DataFrame
 def above_mean_price(clean: DataFrame) -> DataFrame:
     """Paid apps priced strictly above the mean paid price, cheapest first."""
     paid = clean.where((F.col("type") == "Paid") & F.col("price").isNotNull())
-    mean = paid.agg(F.avg("price")).scalar()
-    above = paid.where(F.col("price") > mean).select("app", "price")
+    price = F.col("price").cast("decimal(18,6)")
+    total, count = paid.agg(F.sum(price), F.count("price")).first()
+    # price > total / count, without rounding the mean.
+    above = paid.where(price * F.lit(count) > F.lit(total)).select("app", "price")
     numbered = number_rows(above, [F.col("price").asc(), F.col("app").asc()])
     return numbered.select(F.col("position").cast("int").alias("position"), "app", "price")
 
@@ -289,7 +298,7 @@ WITH paid AS (
   SELECT * FROM ({_TYPED_LISTINGS_SQL}) WHERE type = 'Paid'
   QUALIFY row_number() OVER (PARTITION BY app ORDER BY {_KEEP_ORDER}) = 1
 ), priced AS (
-  SELECT *, TRY_CAST(regexp_replace(price_text, '[$,]', '', 'g') AS DECIMAL(18,2)) AS p FROM paid
+  SELECT *, TRY_CAST(regexp_replace(price_text, '[$,]', '', 'g') AS DECIMAL(18,6)) AS p FROM paid
 ), per AS (
   SELECT category, sum(CAST(installs AS DECIMAL(20,0)) * p) AS total, count(*) AS apps
   FROM priced WHERE p BETWEEN 5 AND 10 GROUP BY category
@@ -301,7 +310,7 @@ WITH paid AS (
   FROM per
 )
 SELECT CAST(row_number() OVER (ORDER BY CAST(total AS DOUBLE) / apps DESC, total DESC, category) AS INTEGER) AS position,
-       category, total AS total_revenue, apps, per_app AS revenue_per_app,
+       category, CAST(total AS DECIMAL(38,2)) AS total_revenue, apps, per_app AS revenue_per_app,
        '$' || format('{{:,.2f}}', CAST(total AS DOUBLE)) AS total_text,
        '$' || format('{{:,.2f}}', CAST(per_app AS DOUBLE)) AS per_app_text
 FROM exact
@@ -310,5 +319,5 @@ FROM exact
 ABOVE_MEAN_PRICE_SQL = f"""
 WITH paid AS (SELECT app, price FROM ({CLEAN_LISTINGS_SQL}) WHERE type = 'Paid' AND price IS NOT NULL)
 SELECT CAST(row_number() OVER (ORDER BY price, app) AS INTEGER) AS position, app, price
-FROM paid WHERE price > (SELECT avg(price) FROM paid)
+FROM paid WHERE CAST(price AS DECIMAL(18,6)) * (SELECT count(*) FROM paid) > (SELECT sum(CAST(price AS DECIMAL(18,6))) FROM paid)
 """

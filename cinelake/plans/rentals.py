@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import sha1_hex
-from cinelake.operators.aggregate import exact_median
+from cinelake.operators.aggregate import exact_mean, exact_median
 from cinelake.operators.dedup import best_per_key
 from cinelake.operators.quality import duplicate_key_rows, labelled, null_key_rows, orphan_rows, union_all
 from cinelake.sources.tables import read_table
@@ -165,7 +165,7 @@ def rate_stats(rentals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rentals"),
         F.min("vlrDiaria").alias("min_rate"),
         F.max("vlrDiaria").alias("max_rate"),
-        F.avg("vlrDiaria").cast("double").alias("mean_rate"),
+        exact_mean("vlrDiaria").alias("mean_rate"),
     )
     median = exact_median(rentals, ["classiCarro"], "vlrDiaria", "median_rate")
     return basic.join(median, basic["classiCarro"].eqNullSafe(median["classiCarro"]), "left").select(
@@ -286,7 +286,7 @@ FROM car_rentals
 
 RATE_STATS_SQL = """
 SELECT classiCarro, count(*) AS rentals, min(vlrDiaria) AS min_rate, max(vlrDiaria) AS max_rate,
-       CAST(avg(vlrDiaria) AS DOUBLE) AS mean_rate, median(CAST(vlrDiaria AS DOUBLE)) AS median_rate
+       CAST(sum(vlrDiaria) AS DOUBLE) / count(vlrDiaria) AS mean_rate, median(CAST(vlrDiaria AS DOUBLE)) AS median_rate
 FROM car_rentals GROUP BY classiCarro
 """
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import text_number, words
-from cinelake.operators.lineage import spread
 from cinelake.operators.ranking import top_n_per_group
 from cinelake.sources.tables import read_table
 
@@ -14,11 +13,10 @@ from cinelake.sources.tables import read_table
 def word_frequencies(texts: DataFrame, column: str = "text") -> DataFrame:
     """Occurrences of each lower-cased word over all texts, Unicode-aware.
 
-    Whole texts are tokenized in the JVM, spread over every core when the scan
-    arrives in few partitions; counts are combined map-side before the
+    Whole texts are tokenized in the JVM; counts are combined map-side before the
     shuffle, so a very frequent word costs one row per task.
     """
-    tokens = spread(texts.select(column)).select(F.explode(words(F.col(column))).alias("word"))
+    tokens = texts.select(F.explode(words(F.col(column))).alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -19,6 +19,7 @@ from cinelake.functions import (
     join_names,
     year_of_text,
 )
+from cinelake.functions.missing import PLAIN_NUMBER
 from cinelake.operators.dedup import best_per_key, latest_per_key
 from cinelake.sources.tables import read_table
 
@@ -196,7 +197,7 @@ _MISSING_OR_GENRE = """(coalesce(contains(genero, 'Fantasy'), false)
 
 
 def _floor_test(column: str, floor: str) -> str:
-    return f"(coalesce({column} = '\\N', false) OR coalesce(TRY_CAST(trim({column}) AS DOUBLE) > {floor}, false))"
+    return f"(coalesce({column} = '\\N', false) OR coalesce(regexp_matches(trim({column}), '{PLAIN_NUMBER}') AND TRY_CAST(trim({column}) AS DOUBLE) > {floor}, false))"
 
 
 LOCAL_MOVIES_IN_SCOPE_SQL = f"""

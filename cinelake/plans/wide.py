@@ -34,7 +34,7 @@ def reconcile_movies(api: DataFrame, local: DataFrame) -> DataFrame:
         F.coalesce(_a("tituloPrincipal"), _l("tituloPrincipal")).alias("titulo_principal"),
         F.coalesce(_a("tituloOriginal"), _l("tituloOriginal")).alias("titulo_original"),
         parse_date(_a("dataLancamento")).alias("data_lancamento"),
-        F.coalesce(_a("anoLancamento"), _l("anoLancamento").try_cast("int")).cast("smallint").alias("ano_lancamento"),
+        F.coalesce(_a("anoLancamento"), _l("anoLancamento").try_cast("int")).try_cast("smallint").alias("ano_lancamento"),
         F.coalesce(_a("genero"), _l("genero")).alias("generos"),
         _a("orcamento").alias("orcamento"),
         _a("receita").alias("receita"),
@@ -80,17 +80,17 @@ def reconcile_series(api: DataFrame, local: DataFrame) -> DataFrame:
         parse_date(_a("dataPrimeiraExibicao")).alias("data_primeira_exibicao"),
         parse_date(_a("dataUltimaExibicao")).alias("data_ultima_exibicao"),
         F.coalesce(_a("anoPrimeiraExibicao"), _l("anoLancamento").try_cast("int"))
-        .cast("smallint").alias("ano_lancamento"),
+        .try_cast("smallint").alias("ano_lancamento"),
         F.coalesce(_a("anoUltimaExibicao"), _l("anoTermino").try_cast("int"))
-        .cast("smallint").alias("ano_termino"),
+        .try_cast("smallint").alias("ano_termino"),
         generos.alias("generos"),
         F.coalesce(_a("minutosPorEpisodio"), _l("tempoMinutos").try_cast("bigint"))
-        .cast("smallint").alias("tempo_minutos"),
-        _a("numeroEpisodios").cast("smallint").alias("numero_episodios"),
-        _a("numeroTemporadas").cast("smallint").alias("numero_temporadas"),
-        _a("popularidade").cast("int").alias("popularidade"),
+        .try_cast("smallint").alias("tempo_minutos"),
+        _a("numeroEpisodios").try_cast("smallint").alias("numero_episodios"),
+        _a("numeroTemporadas").try_cast("smallint").alias("numero_temporadas"),
+        _a("popularidade").try_cast("int").alias("popularidade"),
         F.coalesce(_a("notaMedia"), _l("notaMedia").try_cast("double")).alias("nota_media"),
-        F.coalesce(_a("numeroVotos"), _l("numeroVotos").try_cast("bigint")).cast("int").alias("numero_votos"),
+        F.coalesce(_a("numeroVotos"), _l("numeroVotos").try_cast("bigint")).try_cast("int").alias("numero_votos"),
         _a("status").alias("status"),
     )
 

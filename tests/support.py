@@ -33,7 +33,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.9g}")
+        return float(f"{value:.13g}")
     if isinstance(value, decimal.Decimal):
         return float(f"{float(value):.12g}")
     if isinstance(value, (dt.datetime, dt.date)):
