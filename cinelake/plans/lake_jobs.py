@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import latest_per_key
+from cinelake.operators.lineage import materialize
 from cinelake.operators.quality import reference_violations, union_all
 from cinelake.operators.ranking import number_rows
 from cinelake.plans import sales as sales_plans
@@ -271,19 +272,53 @@ def daily_refresh(
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+# Sales reports -----------------------------------------------------------------
+
+
+def publish_sales(lines: DataFrame, root: str, as_of: dt.date) -> dict[str, Version | None]:
+    """Writes the consolidated sales and, if there are any, the quarantined lines as tables."""
+    return {
+        "sales": publish(sales_plans.consolidate(lines), root, "trusted", "sales", as_of, skip_empty=False),
+        "sales_quarantine": publish(sales_plans.quarantine(lines), root, "quarantine", "sales_quarantine", as_of),
+    }
+
+
+def write_batch_reports(report: DataFrame, path: str) -> None:
+    """Writes one text report per sales file under ``path/batch_file=<name>/``."""
+    texts = sales_plans.report_lines(report)
+    texts.repartition("batch_file").write.mode("errorifexists").partitionBy("batch_file").text(path)
+
+
 # Queries over a source folder -------------------------------------------------
 
 
+def _job_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    """A root of its own, so that the daily refresh does not take a job's output for its own step."""
+    return f"{source_lake_root(spark, source_dir)}/jobs/{job}"
+
+
+def sales_consolidated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes consolidated and quarantined sales and reads the consolidated table back."""
+    lines = read_table(spark, source_dir, "shop_sales")
+    return read_version(spark, publish_sales(lines, _job_root(spark, source_dir, "sales"), DEFAULT_RUN_DATE)["sales"])
+
+
+def sales_batch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report of every sales file, also written as one text per file."""
+    report = materialize(sales_plans.batch_report(read_table(spark, source_dir, "shop_sales")))
+    write_batch_reports(report, f"{_job_root(spark, source_dir, 'sales')}/reports/run-{uuid.uuid4().hex[:12]}")
+    return report
+
+
 def land_local_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = source_lake_root(spark, source_dir)
+    root = _job_root(spark, source_dir, "landing")
     land_local_exports(spark, source_dir, root, DEFAULT_RUN_DATE)
     return landed_counts(spark, root, DEFAULT_RUN_DATE)
 
 
 def chunk_api_records(spark: SparkSession, source_dir: str) -> DataFrame:
     root = source_lake_root(spark, source_dir)
-    latest = latest_per_key(read_table(spark, source_dir, "movie_details"), ["id"])
-    records = trusted.merge_movie_documents(latest).withColumnRenamed("movie_id", "id")
+    records = materialize(latest_per_key(read_table(spark, source_dir, "movie_details"), ["id"]))
     path = f"{root}/raw/api/json/chunks/{DEFAULT_RUN_DATE:%Y/%m/%d}/run-{uuid.uuid4().hex[:12]}"
     chunks = write_chunked_json(records, "id", path)
     return chunks.select(F.col("id").alias("movie_id"), "file_no")
@@ -296,7 +331,7 @@ def sales_backup_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def register_lake_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = source_lake_root(spark, source_dir)
+    root = _job_root(spark, source_dir, "catalog")
     versions = {}
     movie_star = star_plans.movie_star_of(spark, source_dir, materialized=True)
     versions.update(publish_star(movie_star, root, DEFAULT_RUN_DATE))

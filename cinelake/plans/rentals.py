@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import sha1_hex
 from cinelake.operators.aggregate import exact_mean, exact_median
 from cinelake.operators.dedup import best_per_key
-from cinelake.operators.quality import duplicate_key_rows, labelled, null_key_rows, orphan_rows, union_all
+from cinelake.operators.quality import key_violations, labelled, orphan_rows, union_all
 from cinelake.sources.tables import read_table
 
 CUSTOMER = ["idCliente", "nomeCliente", "cidadeCliente", "estadoCliente", "paisCliente"]
@@ -99,8 +99,7 @@ def key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Null keys, duplicate keys and orphan references of the normalized tables."""
     checks = []
     for name, keys in TABLE_KEYS.items():
-        checks.append(labelled(null_key_rows(tables[name], keys), table_name=name, check_name="null_key"))
-        checks.append(labelled(duplicate_key_rows(tables[name], keys), table_name=name, check_name="duplicate_key"))
+        checks.append(key_violations(tables[name], keys).withColumn("table_name", F.lit(name)))
     for child, ref, parent, key in FOREIGN_KEYS:
         orphans = orphan_rows(tables[child], ref, tables[parent], key)
         checks.append(labelled(orphans, table_name=child, check_name=f"orphan_{ref}"))

@@ -188,16 +188,22 @@ def modal_format(star: Star, k: int = 100) -> DataFrame:
 # Queries over a source folder -------------------------------------------------
 
 
+def named_view(rows: DataFrame, name: str) -> DataFrame:
+    """Defines ``name`` as a session view, for use from SQL, and returns it."""
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
 def popular_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popular(series_star_of(spark, source_dir))
+    return named_view(popular(series_star_of(spark, source_dir)), "popular_series")
 
 
 def long_running_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return long_running(series_star_of(spark, source_dir))
+    return named_view(long_running(series_star_of(spark, source_dir)), "long_running_series")
 
 
 def popular_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return languages_of_popular(series_star_of(spark, source_dir))
+    return named_view(languages_of_popular(series_star_of(spark, source_dir)), "popular_languages")
 
 
 def series_facets(spark: SparkSession, source_dir: str) -> DataFrame:

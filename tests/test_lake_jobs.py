@@ -14,7 +14,7 @@ from support import data_dir, spark_rows
 from cinelake.operators.dedup import latest_per_key
 from cinelake.operators.quality import duplicated_key_values, null_key_rows, orphan_rows
 from cinelake.plans import lake_jobs, stars, trusted, wide
-from cinelake.sources.files import read_lines
+from cinelake.sources.files import MOVIE_DETAILS_SCHEMA, read_lines
 from cinelake.sources.lake import read_run_log
 from cinelake.sources.sinks import write_lines
 from cinelake.sources.tables import read_table
@@ -162,3 +162,20 @@ def test_text_lines_round_trip_in_order_and_cast(spark, scratch):
     assert sorted(r.value for r in read_lines(spark, f"{scratch}/lines").collect()) == sorted(r[1] for r in rows)
     cast = [r.value for r in read_lines(spark, f"{scratch}/lines", "int").collect()]
     assert sorted(cast, key=lambda v: (v is None, v)) == [-2, 0, 5, 7, 9, 12, 40, None]
+
+
+def test_film_chunks_hold_whole_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake_jobs, "source_lake_root", lambda *_: scratch)
+    lake_jobs.chunk_api_records(spark, data_dir("sf0.001"))
+    back = spark.read.schema(MOVIE_DETAILS_SCHEMA).option("recursiveFileLookup", True).json(f"{scratch}/raw")
+    assert back.where("popularity IS NOT NULL AND vote_count IS NOT NULL").count() > 0.9 * back.count() > 0
+
+
+def test_sales_tables_and_text_reports_are_written(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake_jobs, "source_lake_root", lambda *_: scratch)
+    report = lake_jobs.sales_batch_report(spark, data_dir("odd"))
+    texts = spark.read.text(f"{scratch}/jobs/sales/reports", wholetext=True, recursiveFileLookup=True)
+    assert texts.count() == report.count() > 0
+    lines = spark.read.parquet(f"{data_dir('odd')}/shop_sales.parquet")
+    versions = lake_jobs.publish_sales(lines, f"{scratch}/tables", lake_jobs.DEFAULT_RUN_DATE)
+    assert sum(v.row_count for v in versions.values() if v) == lines.count()
