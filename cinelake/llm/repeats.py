@@ -20,14 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators.lineage import materialize
 from cinelake.sources.tables import read_table
 
 #: Bytes that must match.
 LENGTH = 200
-GRAM = LENGTH // 2
+#: Bytes of an anchor.  Shorter ones are fewer, but more of them occur twice by chance.
+GRAM = 100
 #: Places that are searched for anchors at a time; bounds the memory for a long text.
 _CHUNK = 1 << 20
 
@@ -56,8 +59,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.cast("binary").alias("data")).repartition("key")
-    marks = repeated_places(texts.select("key", "data")).groupBy("key").agg(
+    texts = docs.select("doc_id", F.xxhash64(text).alias("hash"), text.cast("binary").alias("data"))
+    marks = repeated_places(texts).groupBy("doc_id", "hash").agg(
         F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")
     )
 
@@ -68,7 +71,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns=["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
         )
 
-    return texts.join(marks, "key", "left").select("doc_id", cut("data", "begins", "ends").alias("of")).select("doc_id", "of.*")
+    cuts = _with_texts(texts, marks, "left")
+    return cuts.select("doc_id", cut("data", "begins", "ends").alias("of")).select("doc_id", "of.*")
+
+
+def _with_texts(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Joins ``rows`` to their texts by number and hash; every use reads the same shuffled texts."""
+    named = rows.withColumnsRenamed({"doc_id": "_doc_id", "hash": "_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("hash") == F.col("_hash"))
+    return texts.join(named, same, how).drop("_doc_id", "_hash")
 
 
 def _without(data: bytes, begins: np.ndarray | None, ends: np.ndarray | None) -> tuple:
@@ -85,52 +96,56 @@ def _without(data: bytes, begins: np.ndarray | None, ends: np.ndarray | None) ->
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
-    """Runs of places that repeat, as (``key``, ``begin``, ``end``), for ``key`` and ``data``.
+    """Runs of places that repeat, as (``doc_id``, ``hash``, ``begin``, ``end``).
 
-    Rows with equal keys must hold equal data.
+    ``texts`` has ``doc_id``, the text's ``hash`` and its bytes as ``data``.
     """
-    found = texts.mapInPandas(_anchored, "key long, first int, last int, gram long, context long")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    found = texts.mapInArrow(_anchored, f"doc_id {kind}, hash long, first int, last int, gram long, context long")
     grams = found.groupBy("gram").agg(
         F.count("*").alias("copies"), (F.min("context") != F.max("context")).alias("mixed")
     ).filter("copies > 1")
-    shared = found.join(grams.select("gram", "mixed"), "gram")
-    settled = shared.filter("NOT mixed").select("key", F.col("first").alias("begin"), (F.col("last") + 1).alias("end"))
+    shared = materialize(found.join(grams.select("gram", "mixed"), "gram").drop("gram"))
 
-    # One text stands for all with the same surroundings of an anchor.
-    open_ones = shared.filter("mixed").select("key", "first", "last", "gram", "context")
-    kinds = open_ones.groupBy("gram", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "first", "last")).alias("at")
+    # Where surroundings differ, one text stands for all that have the same.
+    kinds = shared.filter("mixed").groupBy("context").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "hash", "first", "last")).alias("at")
     )
-    kinds = kinds.select("at.*", "gram", "context", "copies")
-    sources = texts.dropDuplicates(["key"]).join(kinds, "key")
-    places = sources.withColumn("place", F.explode(F.sequence("first", "last"))).select(
-        "gram", "context", "copies", (F.col("place") - F.col("first")).alias("offset"),
+    places = _with_texts(texts, kinds.select("at.*", "context", "copies"), "inner").select(
+        "context", "copies", "first", "data", F.explode(F.sequence("first", "last")).alias("place")
+    ).select(
+        "context", "copies", (F.col("place") - F.col("first")).alias("offset"),
         F.xxhash64(F.substring("data", F.col("place") + 1, F.lit(LENGTH))).alias("string"),
     )
-    strings = places.groupBy("string").agg(F.sum("copies").alias("copies")).filter("copies > 1").select("string")
-    again = places.join(strings, "string").select("gram", "context", "offset")
-    rank = F.row_number().over(Window.partitionBy("gram", "context").orderBy("offset"))
-    runs = again.withColumn("run", F.col("offset") - rank).groupBy("gram", "context", "run").agg(
+    strings = places.groupBy("string").agg(F.sum("copies").alias("total")).filter("total > 1").select("string")
+    rank = F.dense_rank().over(Window.partitionBy("context").orderBy("offset"))
+    runs = places.drop("copies").join(strings, "string").withColumn("run", F.col("offset") - rank).groupBy("context", "run").agg(
         F.min("offset").alias("low"), F.max("offset").alias("high")
     )
-    compared = open_ones.join(runs, ["gram", "context"]).select(
-        "key", (F.col("first") + F.col("low")).alias("begin"), (F.col("first") + F.col("high") + 1).alias("end")
+    marked = shared.join(runs.drop("run"), "context", "left").filter("NOT mixed OR low IS NOT NULL")
+    return marked.select(
+        "doc_id", "hash", (F.col("first") + F.coalesce("low", F.lit(0))).alias("begin"),
+        (F.when(F.col("mixed"), F.col("first") + F.col("high")).otherwise(F.col("last")) + 1).alias("end"),
     )
-    return settled.union(compared)
 
 
-def _anchored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The anchors of every text, some texts at a time."""
+def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of every text."""
     powers = [_powers(base, _CHUNK + LENGTH) for base in (_BASE, _INVERSE)]
-    for frame in frames:
-        rows: list[np.ndarray] = []
-        for key, data in zip(frame["key"], frame["data"]):
-            for start in range(0, len(data) - LENGTH + 1, _CHUNK):
-                part = np.frombuffer(data, np.uint8)[start : start + _CHUNK + LENGTH - 1]
-                first, last, gram, context = anchors(part, *powers)
-                rows.append(np.stack([np.full(len(first), key), first + start, last + start, gram.view(np.int64), context.view(np.int64)]))
-        if rows:
-            yield pd.DataFrame(np.concatenate(rows, axis=1).T, columns=["key", "first", "last", "gram", "context"])
+    for batch in batches:
+        found = []
+        for row, data in enumerate(batch["data"]):
+            octets = np.frombuffer(data.as_buffer(), np.uint8)
+            for start in range(0, len(octets) - LENGTH + 1, _CHUNK):
+                first, last, gram, context = anchors(octets[start : start + _CHUNK + LENGTH - 1], *powers)
+                found.append((np.full(len(first), row), first + start, last + start, gram, context))
+        if found:
+            rows, first, last, gram, context = map(np.concatenate, zip(*found))
+            columns = [first.astype(np.int32), last.astype(np.int32), gram.view(np.int64), context.view(np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(rows)), batch["hash"].take(pa.array(rows)), *map(pa.array, columns)],
+                ["doc_id", "hash", "first", "last", "gram", "context"],
+            )
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -65,7 +65,11 @@ def edited_token_counts(texts: DataFrame, vocabulary: str) -> DataFrame:
         rows = [_followed(text or "", edits if edits is not None else (), counter) for text, edits in zip(values, changes)]
         return pd.DataFrame(rows, columns=["tokens", "edited_tokens", "leaves", "recounted"])
 
-    return texts.select("doc_id", counted("text", "edits").alias("of")).select("doc_id", "of.*")
+    whole = lambda value: F.coalesce(value, F.lit(0)).cast("bigint")
+    edits = F.transform("edits", lambda e: F.struct(
+        whole(e["start"]).alias("start"), whole(e["removed"]).alias("removed"), F.coalesce(e["added"], F.lit("")).alias("added")
+    ))
+    return texts.select("doc_id", counted("text", edits).alias("of")).select("doc_id", "of.*")
 
 
 @lru_cache(maxsize=2)
@@ -78,7 +82,7 @@ def _counter(path: str) -> tiktoken.Encoding:
 def _followed(text: str, edits: Sequence[dict], counter: tiktoken.Encoding) -> tuple[int, int, int, int]:
     tree = SegmentTree(text, counter)
     before = tree.tokens
-    changes = [(e["start"] or 0, e["removed"] or 0, e["added"] or "") for e in edits]
+    changes = [(e["start"], e["removed"], e["added"]) for e in edits]
     recounted = sum(tree.edit(*change) for change in sorted(changes, reverse=True))
     return before, tree.tokens, len(tree), recounted
 
