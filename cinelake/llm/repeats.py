@@ -16,6 +16,7 @@ Only the remaining places are compared string by string.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.lineage import materialize
+from cinelake.operators.lineage import checkpoint_dir
 from cinelake.sources.tables import read_table
 
 #: Bytes that must match.
@@ -105,7 +106,7 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     grams = found.groupBy("gram").agg(
         F.count("*").alias("copies"), (F.min("context") != F.max("context")).alias("mixed")
     ).filter("copies > 1")
-    shared = materialize(found.join(grams.select("gram", "mixed"), "gram").drop("gram"))
+    shared = _stored(found.join(grams.select("gram", "mixed"), "gram").drop("gram"))
 
     # Where surroundings differ, one text stands for all that have the same.
     kinds = shared.filter("mixed").groupBy("context").agg(
@@ -129,6 +130,13 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written once as Parquet under the checkpoint folder; a fraction of a checkpoint's size."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/repeats-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of every text."""
     powers = [_powers(base, _CHUNK + LENGTH) for base in (_BASE, _INVERSE)]
