@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from support import data_dir
 
 from cinelake.llm import (
     archives,
@@ -30,7 +31,6 @@ from cinelake.llm import (
     url_filter,
     weighted_samples,
 )
-from tests.support import data_dir
 
 WORDS = "the of and film series year cast crew score music light sound frame story actor scene camera".split()
 DOCS = "doc_id long, text string, source string, fingerprint int, id string, key string, row int"
