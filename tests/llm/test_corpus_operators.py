@@ -177,12 +177,15 @@ def test_pseudonyms_are_a_permutation(spark):
     assert pseudonyms.pseudonymise(rows, "k").select("text").distinct().count() == 180
 
 
-def cut_by_hand(texts: list[str | None]) -> list[tuple]:
+def cut_by_hand(texts: list[str | None], keep_first: bool = False) -> list[tuple]:
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
+    places = [(n, i) for n, d in enumerate(data) for i in range(len(d) - 199)]
+    seen = Counter(data[n][i : i + 200] for n, i in places)
+    first = {data[n][i : i + 200]: (n, i) for n, i in reversed(places)}
     rows = []
-    for d in data:
-        gone = {j for i in range(len(d) - 199) if seen[d[i : i + 200]] > 1 for j in range(i, i + 200)}
+    for n, d in enumerate(data):
+        repeated = lambda i, s: first[s] != (n, i) if keep_first else seen[s] > 1
+        gone = {j for i in range(len(d) - 199) if repeated(i, d[i : i + 200]) for j in range(i, i + 200)}
         kept = bytes(b for i, b in enumerate(d) if i not in gone)
         rows.append((len(d), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest()))
     return rows
@@ -195,6 +198,33 @@ def test_repeated_passages_equal_brute_force(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+@pytest.mark.parametrize("most_sorted", [repeats.MAX_SORTED, 1, 3])
+def test_passages_in_other_surroundings(spark, monkeypatch, keep_first, most_sorted):
+    """Anchors that are sorted in one task and those compared by hashes give the same, also side by side."""
+    monkeypatch.setattr(repeats, "MAX_SORTED", most_sorted)
+    shared, line = prose(40, 80), prose(41, 45)
+    texts = [f"{prose(i, 30)} {shared[i : 400 + 9 * i]} {prose(50 + i, 20)} {line if i % 3 else line[7:]}" for i in range(8)]
+    texts += [texts[2], f"{shared} and {shared}", "ab" * 300, "ab" * 150]
+    rows = remove_rows(spark, texts, keep_first)
+    assert rows == dict(enumerate(cut_by_hand(texts, keep_first)))
+
+
+def remove_rows(spark, texts: list[str], keep_first: bool) -> dict[int, tuple]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return {r.doc_id: tuple(r)[2:] for r in repeats.remove_repeats(docs, keep_first).collect()}
+
+
+def test_suffix_order_equals_sorted_strings():
+    data = np.frombuffer((prose(60, 120) + "x" * 300 + prose(60, 120) + "x" * 250).encode(), np.uint8)
+    text = data.tobytes()
+    places = np.arange(len(data) - repeats.LENGTH + 1)
+    order, equal = repeats.suffix_order(data, places)
+    string = lambda place: text[place : place + repeats.LENGTH]
+    assert order.tolist() == sorted(places.tolist(), key=lambda place: (string(place), place))
+    assert equal.tolist() == [string(a) == string(b) for a, b in zip(order, order[1:])]
+
+
 def test_weighted_samples_estimate_generalised_jaccard(docs, none, spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choices(WORDS, k=rng.randint(5, 60))) for _ in range(150)]
