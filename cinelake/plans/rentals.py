@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import sha1_hex
@@ -172,6 +172,37 @@ def rate_stats(rentals: DataFrame) -> DataFrame:
     )
 
 
+def _at(day: str, time: str) -> Column:
+    """A date and a time of day written as H:mm, as one timestamp."""
+    part = lambda n: F.split_part(F.col(time), F.lit(":"), F.lit(n)).try_cast("int")
+    return F.col(day).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), part(1), part(2))
+
+
+def double_bookings(rentals: DataFrame) -> DataFrame:
+    """Rentals during which the same car was also out on another one, with the number of those.
+
+    A missing return time means the end of the day, a missing return date the
+    booked days.  Those that start before a rental ends, less those that have
+    ended when it starts, share time with it; so running counts over a car's
+    pickups and returns suffice, and no pairs are made.
+    """
+    start = _at("dataLocacao", "horaLocacao")
+    end = F.when(F.col("dataEntrega").isNull(), start + F.make_dt_interval(F.col("qtdDiaria"))).otherwise(
+        F.coalesce(_at("dataEntrega", "horaEntrega"), F.date_add("dataEntrega", 1).cast("timestamp_ntz"))
+    )
+    spans = rentals.select("idLocacao", "idCarro", start.alias("inicio"), end.alias("fim")).where("fim > inicio")
+    # A return comes before a pickup at the same time.
+    events = spans.select("*", F.explode(F.array(
+        F.struct(F.col("fim").alias("time"), F.lit(0).alias("pickup")), F.struct(F.col("inicio").alias("time"), F.lit(1).alias("pickup"))
+    )).alias("event"))
+    so_far = Window.partitionBy("idCarro").orderBy("event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = events.select(
+        "*", F.sum("event.pickup").over(so_far).alias("started"), F.sum(1 - F.col("event.pickup")).over(so_far).alias("ended")
+    )
+    others = F.sum(F.when(F.col("event.pickup") == 0, F.col("started")).otherwise(-F.col("ended"))) - 1
+    return counted.groupBy("idLocacao", "idCarro", "inicio", "fim").agg(others.alias("conflitos")).where("conflitos > 0")
+
+
 # Queries over a source folder -------------------------------------------------
 
 
@@ -199,6 +230,11 @@ def rental_odometer(spark: SparkSession, source_dir: str) -> DataFrame:
     return odometer(_rentals(spark, source_dir))
 
 
+def rental_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping rentals of one car, an error that key checks cannot show."""
+    return double_bookings(read_table(spark, source_dir, "car_rentals"))
+
+
 def rental_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     return bookings(_rentals(spark, source_dir))
 
@@ -320,3 +356,17 @@ KEY_REPORT_SQL = " UNION ALL ".join([
     _orphans_sql("rental_bookings", BOOKINGS_SQL, "idVendedor", SELLERS_SQL, "idVendedor"),
     _orphans_sql("rental_cars", CARS_SQL, "idcombustivel", FUELS_SQL, "idcombustivel"),
 ])
+
+
+DOUBLE_BOOKINGS_SQL = """
+WITH t AS (
+  SELECT idLocacao, idCarro, qtdDiaria, dataEntrega, horaEntrega, dataLocacao + CAST(lpad(horaLocacao, 5, '0') || ':00' AS TIME) AS inicio
+  FROM car_rentals),
+r AS (
+  SELECT idLocacao, idCarro, inicio, CASE WHEN dataEntrega IS NULL THEN inicio + to_days(CAST(qtdDiaria AS INT))
+    WHEN horaEntrega IS NULL THEN dataEntrega + INTERVAL 1 DAY
+    ELSE dataEntrega + CAST(lpad(horaEntrega, 5, '0') || ':00' AS TIME) END AS fim FROM t)
+SELECT a.idLocacao, a.idCarro, a.inicio, a.fim, count(*) FROM r a JOIN r b
+  ON a.idCarro = b.idCarro AND a.idLocacao <> b.idLocacao AND a.inicio < b.fim AND b.inicio < a.fim
+WHERE a.fim > a.inicio AND b.fim > b.inicio GROUP BY ALL
+"""

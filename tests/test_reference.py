@@ -8,10 +8,12 @@ from support import data_dir, diff, duck, duck_rows, spark_rows
 from cinelake.plans import (
     actors,
     apps,
+    audits,
     drills,
     film_views,
     fuel,
     rentals,
+    returns,
     sales,
     search,
     series_views,
@@ -98,6 +100,13 @@ CASES = {
     "trusted_api_movie_listing": (search.trusted_api_movie_listing, search.LISTING_WITH_GENRES_SQL),
     "top_films_by_decade": (search.top_films_by_decade, search.FILMS_BY_DECADE_SQL),
     "longest_rated_series": (search.longest_rated_series, search.LONGEST_RUNNING_SQL),
+    "lake_table_history": (audits.lake_table_history, audits.COMMITTED_VERSIONS_SQL),
+    "movie_history": (audits.movie_history, audits.FILM_STATES_SQL),
+    "titles_left_out": (audits.titles_left_out, audits.TITLES_OUTSIDE_STARS_SQL),
+    "recover_imdb_ids": (audits.recover_imdb_ids, audits.RECOVERED_IDS_SQL),
+    "genre_combination_returns": (returns.genre_combination_returns, returns.COMBINATION_RETURNS_SQL),
+    "artist_returns": (returns.artist_returns, returns.ARTIST_RETURNS_SQL),
+    "rental_double_bookings": (rentals.rental_double_bookings, rentals.DOUBLE_BOOKINGS_SQL),
     "route_raw_files": (search.route_raw_files, search.ROUTED_FILES_SQL),
 }
 
