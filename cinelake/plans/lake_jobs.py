@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import latest_per_key
 from cinelake.operators.lineage import materialize
-from cinelake.operators.quality import reference_violations, union_all
+from cinelake.operators.quality import key_violations, reference_violations, union_all
 from cinelake.operators.ranking import number_rows
+from cinelake.plans import rentals as rental_plans
 from cinelake.plans import sales as sales_plans
 from cinelake.plans import stars as star_plans
 from cinelake.plans import trusted, wide
-from cinelake.sources.catalog import register_table
+from cinelake.sources.catalog import switch_versions
 from cinelake.sources.files import LOCAL_MOVIE_COLUMNS, LOCAL_SERIES_COLUMNS, text_schema
 from cinelake.sources.lake import Version, current_version, lake_root, publish, read_version
 from cinelake.sources.sinks import write_json_arrays
@@ -149,20 +150,6 @@ def publish_star(star: star_plans.Star, root: str, as_of: dt.date) -> dict[str,
     }
 
 
-def register_versions(spark: SparkSession, versions: dict[str, Version], database: str = DEFAULT_DATABASE) -> None:
-    """Points one catalog table per version at its folder and discovers its partitions."""
-    for name, version in versions.items():
-        register_table(spark, database, name, version.path, version.schema, version.partition_columns)
-
-
-def catalog_star(spark: SparkSession, layout: dict[str, tuple[str, ...]], fact_name: str, database: str) -> star_plans.Star:
-    """A star whose tables are the registered catalog tables."""
-    builders: dict[str, Callable[[], DataFrame]] = {
-        name: (lambda n=name: spark.table(f"{database}.{n}")) for name in layout
-    }
-    return star_plans.Star(fact_name, builders, layout)
-
-
 def registered_counts(spark: SparkSession, versions: dict[str, Version], database: str = DEFAULT_DATABASE) -> DataFrame:
     """table_name, partition_columns and row_count read back through the catalog."""
     return union_all([
@@ -175,6 +162,27 @@ def registered_counts(spark: SparkSession, versions: dict[str, Version], databas
     ])
 
 
+def publish_rental_star(rentals: DataFrame, root: str, as_of: dt.date, database: str = DEFAULT_DATABASE) -> dict[str, Version]:
+    """Writes the rental star, checks its keys, and only then moves its readers over as a whole.
+
+    Raises when a key occurs twice or a part of it is null.
+    """
+    spark = rentals.sparkSession
+    versions = {
+        name: publish(rows, root, "refined", name, as_of, partition_by=rental_plans.STAR_TABLES[name][1], skip_empty=False)
+        for name, rows in rental_plans.star(rentals).items()
+    }
+    checks = [
+        key_violations(read_version(spark, versions[name]), keys).withColumn("table_name", F.lit(name))
+        for name, (keys, _) in rental_plans.STAR_TABLES.items()
+    ]
+    broken = union_all(checks).where("violations > 0").collect()
+    if broken:
+        raise RuntimeError(f"rental star keys are broken: {[(r.table_name, r.check_name, r.violations) for r in broken]}")
+    switch_versions(spark, database, "rental_star", versions)
+    return versions
+
+
 # Key checks --------------------------------------------------------------------
 
 # (fact, key column, dimension, dimension key) of every star reference.
@@ -260,14 +268,18 @@ def daily_refresh(
         for name in star.names:
             star_versions[name] = _step(spark, root, name, as_of, lambda n=name, s=star: s[n],
                                         zone="refined", partition_by=star.layout[name])
-    register_versions(spark, star_versions, database)
     versions.update(star_versions)
 
-    movie_star = catalog_star(spark, star_plans.MOVIE_STAR_LAYOUT, "fato_lucro_filmes", database)
-    series_star = catalog_star(spark, star_plans.SERIES_STAR_LAYOUT, "fato_formato_series", database)
+    movie_star, series_star = (
+        star_plans.Star(fact_name, {n: (lambda n=n: read_version(spark, star_versions[n])) for n in layout}, layout)
+        for fact_name, layout in (
+            ("fato_lucro_filmes", star_plans.MOVIE_STAR_LAYOUT), ("fato_formato_series", star_plans.SERIES_STAR_LAYOUT)
+        )
+    )
     orphans = star_keys(movie_star, series_star).agg(F.sum("orphans")).first()[0]
     if orphans:
         raise RuntimeError(f"star key check found {orphans} fact rows without a dimension row")
+    switch_versions(spark, database, "stars", star_versions)
     rows = [(name, v.row_count) for name, v in versions.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -336,10 +348,18 @@ def register_lake_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     movie_star = star_plans.movie_star_of(spark, source_dir, materialized=True)
     versions.update(publish_star(movie_star, root, DEFAULT_RUN_DATE))
     versions.update(publish_star(star_plans.series_star_of(spark, source_dir), root, DEFAULT_RUN_DATE))
-    register_versions(spark, versions)
+    switch_versions(spark, DEFAULT_DATABASE, "stars", versions)
     return registered_counts(spark, versions)
 
 
+def rental_star_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the rental star and counts its tables through the catalog."""
+    root = _job_root(spark, source_dir, "rentals")
+    versions = publish_rental_star(read_table(spark, source_dir, "car_rentals"), root, DEFAULT_RUN_DATE)
+    keys = F.create_map(*[F.lit(v) for name, (key, _) in rental_plans.STAR_TABLES.items() for v in (name, ",".join(key))])
+    return registered_counts(spark, versions).select("table_name", keys[F.col("table_name")].alias("key_columns"), "partition_columns", "row_count")
+
+
 def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_keys(
         star_plans.movie_star_of(spark, source_dir, materialized=True), star_plans.series_star_of(spark, source_dir)

@@ -142,6 +142,30 @@ def fact(rentals: DataFrame) -> DataFrame:
     )
 
 
+#: Tables of the rental star: primary key and partition columns.  Rental days take few values at any size.
+STAR_TABLES = {
+    "fato_locacao": (["idLocacao"], ["qtdDiaria"]),
+    "dim_cliente": (["idCliente"], []),
+    "dim_vendedor": (["idVendedor"], []),
+    "dim_carro": (["idCarro", "dataEntrega"], []),
+    "dim_tempo_locacao": (["idLocacao"], []),
+    "dim_tempo_entrega": (["idLocacao"], []),
+}
+
+
+def star(rentals: DataFrame) -> dict[str, DataFrame]:
+    """The rows of every table in :data:`STAR_TABLES`."""
+    tables, times = normalized(rentals), time_dimension(rentals)
+    return {
+        "fato_locacao": fact(rentals),
+        "dim_cliente": tables["rental_customers"],
+        "dim_vendedor": tables["rental_sellers"],
+        "dim_carro": car_dimension(tables),
+        "dim_tempo_locacao": times.where("event = 'pickup'"),
+        "dim_tempo_entrega": times.where("event = 'return'"),
+    }
+
+
 def masked(rentals: DataFrame) -> DataFrame:
     """Rentals with people, places and ids replaced by SHA-1 hashes that still join."""
     return rentals.select(

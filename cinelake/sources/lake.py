@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cinelake.operators.lineage import checkpoint_dir
-from cinelake.sources.sinks import write_dataset
+from cinelake.sources.sinks import partition_values, write_dataset
 
 RUN_LOG_SCHEMA = (
     "table_name string, as_of date, committed_at timestamp, path string, fmt string, "
@@ -100,7 +100,7 @@ def read_version(spark: SparkSession, version: Version) -> DataFrame:
     reader = spark.read.option("basePath", version.path)
     if version.schema is not None:
         reader = reader.schema(version.schema)
-    return reader.format(version.fmt).load(version.path)
+    return partition_values(reader.format(version.fmt).load(version.path), version.partition_columns)
 
 
 def publish(

@@ -10,6 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Stands for an empty text in the name of a partition folder, where Spark would read null.
+EMPTY_PARTITION = "__empty__"
 
 
 def write_dataset(
@@ -23,7 +27,11 @@ def write_dataset(
 
     Partitioned writes first rebalance on the partition columns so each task
     writes few partition folders and no task receives a whole hot partition.
+    Empty text in a partition column is written as :data:`EMPTY_PARTITION`;
+    :func:`partition_values` gives it back.
     """
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    df = df.withColumns({c: F.when(F.col(c) == "", EMPTY_PARTITION).otherwise(F.col(c)) for c in texts}) if texts else df
     out = df.hint("rebalance", *partition_by) if partition_by else df
     writer = out.write.mode("errorifexists").format(fmt)
     for key, value in (options or {}).items():
@@ -33,6 +41,12 @@ def write_dataset(
     writer.save(path)
 
 
+def partition_values(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` as it was before :func:`write_dataset` named its partition folders."""
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_PARTITION, "").otherwise(F.col(c)) for c in texts}) if texts else df
+
+
 def json_array_chunks(df: DataFrame, chunk: str, order: Sequence[Column]) -> DataFrame:
     """One row per chunk: the chunk's records as one JSON array text, in ``order``.
 

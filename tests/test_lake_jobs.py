@@ -13,9 +13,10 @@ from support import data_dir, spark_rows
 
 from cinelake.operators.dedup import latest_per_key
 from cinelake.operators.quality import duplicated_key_values, null_key_rows, orphan_rows
-from cinelake.plans import lake_jobs, stars, trusted, wide
+from cinelake.plans import lake_jobs, rentals, stars, trusted, wide
+from cinelake.sources import catalog
 from cinelake.sources.files import MOVIE_DETAILS_SCHEMA, read_lines
-from cinelake.sources.lake import read_run_log
+from cinelake.sources.lake import publish, read_run_log
 from cinelake.sources.sinks import write_lines
 from cinelake.sources.tables import read_table
 
@@ -179,3 +180,37 @@ def test_sales_tables_and_text_reports_are_written(spark, scratch, monkeypatch):
     lines = spark.read.parquet(f"{data_dir('odd')}/shop_sales.parquet")
     versions = lake_jobs.publish_sales(lines, f"{scratch}/tables", lake_jobs.DEFAULT_RUN_DATE)
     assert sum(v.row_count for v in versions.values() if v) == lines.count()
+
+
+def test_rental_star_reads_back_through_the_catalog(spark):
+    source = data_dir("odd")
+    for _ in range(2):
+        report = {r.table_name: r for r in lake_jobs.rental_star_publish(spark, source).collect()}
+    for name, rows in rentals.star(read_table(spark, source, "car_rentals")).items():
+        back = spark.table(f"{lake_jobs.DEFAULT_DATABASE}.{name}")
+        assert report[name].row_count == rows.count()
+        assert spark_rows(back.select(*rows.columns)) == spark_rows(rows)
+        assert {f.name: f.dataType for f in back.schema} == {f.name: f.dataType for f in rows.schema}
+
+
+def test_tables_switch_together_and_keep_empty_text(spark, scratch, monkeypatch):
+    """Readers see one version of all tables, also while a later one is being registered."""
+    def versions(number):
+        rows = spark.createDataFrame([(number, ""), (number, None), (number, "a")], "v int, part string")
+        return {name: publish(rows, scratch, "refined", name, DAY, partition_by=["part"]) for name in ("left", "right")}
+
+    seen = []
+    read = lambda: {(r.v, r.part) for name in ("left", "right") for r in spark.table(f"switching.`{name}`").collect()}
+    define = catalog._define_view
+
+    def watched(session, qualified, query):
+        if seen:
+            seen.append(read())
+        define(session, qualified, query)
+
+    monkeypatch.setattr(catalog, "_define_view", watched)
+    for number in range(3):
+        catalog.switch_versions(spark, "switching", "pair", versions(number))
+        seen.append(read())
+        assert seen[-1] == {(number, ""), (number, None), (number, "a")}
+    assert len(seen) == 9 and all(len({v for v, _ in rows}) == 1 for rows in seen)
