@@ -130,7 +130,12 @@ def build_series_star(wide: DataFrame) -> Star:
 
     def fact() -> DataFrame:
         lang, dur = languages(), durations()
-        keyed = wide.join(lang, wide["idioma"].eqNullSafe(lang["idioma"]), "left").drop(lang["idioma"])
+        # Distinct first: the rows of a series per country and original language never reach the joins.
+        rows = wide.select(
+            "id_serie", "data_primeira_exibicao", "ano_lancamento", "data_ultima_exibicao", "ano_termino", "id_genero",
+            "idioma", "numero_temporadas", "numero_episodios", "tempo_minutos", "popularidade", "nota_media", "numero_votos",
+        ).distinct()
+        keyed = rows.join(lang, rows["idioma"].eqNullSafe(lang["idioma"]), "left").drop(lang["idioma"])
         keyed = keyed.join(
             dur,
             keyed["numero_temporadas"].eqNullSafe(dur["numero_temporadas"])
@@ -141,7 +146,7 @@ def build_series_star(wide: DataFrame) -> Star:
         return keyed.select(
             "id_serie", "data_primeira_exibicao", "ano_lancamento", "data_ultima_exibicao", "ano_termino",
             "id_genero", "id_idioma", "id_duracao", "popularidade", "nota_media", "numero_votos",
-        ).distinct()
+        )
 
     builders = {
         "fato_formato_series": fact,
