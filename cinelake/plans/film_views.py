@@ -159,7 +159,7 @@ def months_of_best_genre(star: Star) -> DataFrame:
 
 def top_co_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: genre counts among the 100 most profitable Fantasy films since 2001."""
-    return define_co_genre_view(movie_star_of(spark, source_dir))
+    return define_co_genre_view(movie_star_of(spark, source_dir, materialized=True))
 
 
 def film_top_profit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def genre_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def release_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return months_of_best_genre(movie_star_of(spark, source_dir))
+    return months_of_best_genre(movie_star_of(spark, source_dir, materialized=True))
 
 
 # Reference statements (DuckDB) over the input tables, used by the tests ------
