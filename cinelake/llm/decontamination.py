@@ -7,8 +7,8 @@ in at least one block, so a join on length, block number and block value finds
 all of them.  The weighted similarity of five-word shingles then decides.
 
 A window that is similar enough shares most of its shingles with the item, in
-nearly the same order.  So only windows that line up with an item's shingles
-are fingerprinted at all; this leaves out no window that could pass.
+whatever order.  So windows with too few places that hold a shingle of the item
+are not fingerprinted; this leaves out no window that could pass.
 """
 
 from __future__ import annotations
@@ -50,9 +50,8 @@ def benchmark_matches(
     """
     known = items.select("item_id", _words(F.col("text")).alias("item")).filter(F.size("item") >= SHINGLE_WORDS)
     known = known.withColumn("n_words", F.size("item"))
-    anchors = known.withColumn("at", _places("item")).select(
-        "item_id", "n_words", "at", _shingle("item", F.col("at")).alias("shingle")
-    )
+    anchors = known.withColumn("at", _places("item")).withColumn("shingle", _shingle("item", F.col("at")))
+    anchors = anchors.groupBy("item_id", "n_words", "shingle").agg(F.min("at").alias("at"))
     if anchors.count() <= MAX_HELD_SHINGLES:
         anchors = F.broadcast(anchors)
 
@@ -60,13 +59,7 @@ def benchmark_matches(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), _words(F.col(text_column)).alias("words")
     ).filter(F.size("words") >= SHINGLE_WORDS)
     places = texts.withColumn("place", _places("words")).withColumn("shingle", _shingle("words", F.col("place")))
-    hits = places.join(anchors, "shingle").withColumn("start", F.greatest(F.col("place") - F.col("at"), F.lit(0)))
-    # All hits of a document are in one task, so this leaves one row per window before the shuffle.
-    windows = hits.groupBy("row", "id", "item_id", "n_words", "start").agg(
-        F.count("*").alias("hits"), F.first(F.slice("words", F.col("start") + 1, F.col("n_words"))).alias("window")
-    )
-    windows = windows.filter(F.col("hits") >= _least_hits(F.col("n_words"), min_similarity))
-    windows = windows.select("row", "id", "n_words", "start", "window").dropDuplicates(["row", "n_words", "start"])
+    windows = _windows(places.join(anchors, "shingle"), min_similarity).dropDuplicates(["row", "n_words", "start"])
     return _verified(_near_items(windows, known), min_similarity).select(
         "row", F.col("id").alias(id_column), "item_id", F.col("start").alias("start_word"), "n_words", "similarity"
     )
@@ -85,16 +78,42 @@ def _shingle(words: str, place: Column) -> Column:
     return F.xxhash64(*(F.get(words, place + i) for i in range(SHINGLE_WORDS)))
 
 
-def _least_hits(n_words: Column, min_similarity: float) -> Column:
-    """Shingles that the best alignment of a similar window shares with its item at least.
+def _windows(hits: DataFrame, min_similarity: float) -> DataFrame:
+    """Every window with enough places that hold a shingle of the item, wherever the item has it.
 
-    With s shingles each, similarity m needs 2sm / (1 + m) common ones.  Each
-    insertion or deletion costs at least four shingles and starts one more
-    alignment; the best one has at least the mean.
+    The starts are handled in stretches as long as the item.  The windows of a
+    stretch end within the next one, so each hit counts for its own stretch and
+    for the one before.  Where the document ends within a copy, the window that
+    lines up with the copy ends there too.
     """
+    stretch = F.floor(F.col("place") / F.col("n_words"))
+    hits = hits.withColumn("stretch", F.explode(F.sequence(F.greatest(stretch - 1, F.lit(0)), stretch)))
+    first, n_words = F.col("stretch") * F.col("n_words"), F.col("n_words")
+    last = F.greatest(F.size("words") - n_words, F.lit(0))
+    aligned = F.col("place") - F.col("at")
+    hits = hits.select(
+        "row", "id", "item_id", "n_words", "stretch", "place", last.alias("last"), F.size("words").alias("length"),
+        F.when((aligned > last) & (F.floor(aligned / n_words) == F.col("stretch")), aligned.cast("bigint")).alias("cut"),
+        F.slice("words", (first + 1).cast("int"), n_words * 2).alias("near"),
+    )
+    # All hits of a document are in one task, so this leaves one row per stretch before the shuffle.
+    found = hits.groupBy("row", "id", "item_id", "n_words", "stretch", "last", "length").agg(
+        F.collect_list("place").alias("places"), F.collect_set("cut").alias("cuts"), F.first("near").alias("near")
+    )
     shingles = n_words - (SHINGLE_WORDS - 1)
-    common = shingles * (2 * min_similarity / (1 + min_similarity))
-    return common / (F.floor((shingles - common) / (SHINGLE_WORDS - 1)) + 1)
+    # With a and b shingles, similarity m needs m (a + b) / (1 + m) common ones, and m times the larger number at least.
+    common = (F.least(n_words, F.col("length")) - (SHINGLE_WORDS - 1) + shingles) * (min_similarity / (1 + min_similarity)) - 1e-6
+    least = shingles * min_similarity - 1e-6
+    final = F.least(first + n_words - 1, F.col("last"))
+    starts = F.when(first <= final, F.sequence(first, final)).otherwise(F.array().cast("array<bigint>"))
+    inside = lambda start: F.size(F.filter("places", lambda place: (place >= start) & (place < start + shingles)))
+    starts = F.concat(
+        F.filter(starts, lambda start: inside(start) >= common), F.filter("cuts", lambda start: inside(start) >= least)
+    )
+    return found.filter(F.size("places") >= least).withColumn("start", F.explode(starts)).select(
+        "row", "id", "n_words", F.col("start").cast("int").alias("start"),
+        F.slice("near", (F.col("start") - first + 1).cast("int"), n_words).alias("window"),
+    )
 
 
 def _fingerprint(words: str) -> Column:

@@ -123,6 +123,11 @@ def test_benchmark_windows_equal_brute_force(docs, none, spark):
     edited[2] = "changed"
     broken = [w if i % 6 else "other" for i, w in enumerate(item.split())]
     texts = [f"{prose(52, 200)} {item.upper()}! {prose(53, 50)}", " ".join(edited), " ".join(broken), other, None, "", prose(54, 500)]
+    words = item.split()
+    swapped, thirds = words[30:] + words[:30], words[40:] + words[20:40] + words[:20]
+    inserted = [words[:at] + ["new"] * more + words[at:] for at, more in ((3, 1), (30, 1), (30, 3), (57, 2))]
+    for number, copy in enumerate([swapped, thirds, *inserted, words[:20] + words[21:]]):
+        texts.append(f"{prose(60 + number, 70 + 13 * number)} {' '.join(copy)} {prose(80 + number, 90)}")
     corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, other), (3, "too short"), (4, None)], "item_id long, text string")
 
@@ -141,10 +146,19 @@ def test_benchmark_windows_equal_brute_force(docs, none, spark):
                     want[doc, number] = max(score, want.get((doc, number), 0))
     got = decontamination.benchmark_matches(corpus, items).collect()
     assert {(r.doc_id, r.item_id): pytest.approx(r.similarity) for r in got} == want
+    assert {(7, 1), (9, 1), (10, 1)} <= set(want)
     assert decontamination.benchmark_matches(none, items).count() == 0
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_item_cut_off_by_the_end_of_a_document(spark):
+    item = prose(50, 60)
+    corpus = spark.createDataFrame([(1, f"{prose(55, 100)} {' '.join(item.split()[:52])}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    [found] = decontamination.benchmark_matches(corpus, items).collect()
+    assert (found.start_word, found.similarity) == (100, pytest.approx(48 / 56))
+
+
 def luhn(digits: str) -> int:
     values = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(v - 9 * (v > 9) for v in values) % 10
