@@ -24,12 +24,23 @@ KEY_CONF = "cinelake.pseudonym.key"
 
 _EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])"
-_DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([/.])[0-9]{2}\1[0-9]{4})(?!\w)"
+_DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{4})(?!\w)"
 _SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w)"
 _PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)"
-_CARD = r"[0-9](?:[ -]?[0-9]){12,18}(?!\w)"
+#: Groups of digits, 13 or more in all, up to the next value of another form; cards are looked for among the groups.
+_DIGITS = (
+    r"(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?!\w)"
+    rf"(?:(?:-| (?!{_EMAIL}|{_ADDRESS}|{_DATE}|{_SOCIAL}|{_PHONE}))[0-9]++(?!\w))*+"
+)
 #: Anything that may be a value; the forms are told apart, and checked, afterwards.
-CANDIDATE = rf"(?<![\w.%+-])(?:{_EMAIL}|{_ADDRESS}|{_DATE}|{_SOCIAL}|{_CARD})|(?<!\w)(?<![0-9][ .-]){_PHONE}"
+CANDIDATE = (
+    rf"(?<![\w.%+-])(?:{_EMAIL}|{_ADDRESS}|{_DATE}|{_SOCIAL})|(?<!\w)(?<![0-9][.-]){_PHONE}|(?<![\w.%+-]){_DIGITS}"
+)
+#: The ways to write a card number, by the lengths of its groups of digits.
+_CARD_GROUPS = "|".join(
+    "[ -]".join(f"[0-9]{{{size}}}" for size in sizes.split())
+    for sizes in ("13,19", "4 4 4 4", "4 4 4 4 1,3", "4 6 4,5", "4 4 5", "4 3 3 3", "6 7,13", "8 8")
+)
 
 _ROUNDS = 10
 
@@ -59,16 +70,61 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     text = F.col(text_column)
     found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     between = F.split(text, CANDIDATE, -1)
-    values = F.when(text.rlike(CANDIDATE), F.transform(found, lambda v: F.struct(v.alias("old"), _pseudonym(v, key).alias("new"))))
+    values = F.when(text.rlike(CANDIDATE), F.transform(found, lambda v: F.transform(
+        _pieces(v), lambda piece: F.struct(piece.alias("old"), _pseudonym(piece, key).alias("new"))
+    )))
     marked = docs.withColumn("_values", values)
-    parts = F.concat(F.array(F.get(between, F.lit(0))), F.zip_with("_values", F.slice(between, 2, F.size("_values")), lambda v, rest: F.concat(v["new"], rest)))
-    changed = F.size(F.filter("_values", lambda v: v["old"] != v["new"]))
+    parts = F.concat(F.array(F.get(between, F.lit(0))), F.zip_with("_values", F.slice(between, 2, F.size("_values")), lambda v, rest: F.concat(F.array_join(v["new"], ""), rest)))
+    changed = F.size(F.filter(F.flatten("_values"), lambda v: v["old"] != v["new"]))
     return marked.withColumns({
         text_column: F.when(F.col("_values").isNull(), text).otherwise(F.array_join(parts, "")),
         "replaced": F.when(F.col("_values").isNull(), 0).otherwise(changed),
     }).drop("_values")
 
 
+def _pieces(value: Column) -> Column:
+    """A candidate cut into the card numbers in it and what is between them; other candidates stay whole.
+
+    A number next to a card can look like a part of it.  So a card is a run of
+    whole groups in one of the usual ways, with a valid check digit.  Of two
+    that overlap, the first stands, unless only the other begins like a card.
+    """
+
+    def cut(groups: Column) -> Column:
+        text = lambda start, count: F.array_join(F.slice(groups, start + 1, count), "")
+
+        def cards_from(_: Column, start: Column) -> Column:
+            counts = F.sequence(F.lit(1), F.least(F.lit(5), F.size(groups) - start))
+            found = F.filter(counts, lambda n: _let(text(start, n), lambda t: t.rlike(f"^(?:{_CARD_GROUPS})[ -]?$") & _is_card(F.regexp_replace(t, "[^0-9]", ""))))
+            return F.transform(found, lambda n: F.struct(
+                start.alias("start"), (start + n).alias("end"), text(start, n).rlike("^[3-6]").alias("issued")
+            ))
+
+        def choose(kept: Column, card: Column) -> Column:
+            last = F.get(kept, F.size(kept) - 1)
+            return (
+                F.when((F.size(kept) == 0) | (last["end"] <= card["start"]), F.array_append(kept, card))
+                .when(card["issued"] & ~last["issued"], F.array_append(F.slice(kept, F.lit(1), F.size(kept) - 1), card))
+                .otherwise(kept)
+            )
+
+        none = F.array().cast("array<struct<start:int,end:int,issued:boolean>>")
+        chosen = F.aggregate(F.flatten(F.transform(groups, cards_from)), none, choose)
+
+        def split(cards: Column) -> Column:
+            before = lambda i: F.when(i > 0, F.get(cards, i - 1)["end"]).otherwise(0)
+            pairs = F.transform(cards, lambda card, i: F.array(
+                text(before(i), card["start"] - before(i)), text(card["start"], card["end"] - card["start"])
+            ))
+            done = before(F.size(cards))
+            return F.concat(F.flatten(pairs), F.array(text(done, F.size(groups) - done)))
+
+        return _let(chosen, split)
+
+    only_digits = value.rlike("^[0-9 -]{13,}$")
+    return F.when(only_digits, _let(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), cut)).otherwise(F.array(value))
+
+
 def _pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one candidate, or the candidate if it is not what it looks like."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -78,7 +134,7 @@ def _pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^{_DATE}$"), _let(_day(value), lambda day: F.when(day.isNull(), value).otherwise(_date(value, day, key))))
         .when(value.rlike(f"^{_SOCIAL}$"), _social(value, digits, key))
         .when(value.rlike(f"^{_PHONE}$"), _phone(value, digits, key))
-        .when(_luhn(digits) == 0, _card(value, digits, key))
+        .when(_is_card(digits), _card(value, digits, key))
         .otherwise(value)
     )
 
@@ -139,6 +195,10 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(parts, F.lit(0), lambda total, x: total + x) % 10
 
 
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (_luhn(digits) == 0)
+
+
 def _card(value: Column, digits: Column, key: str) -> Column:
     """Keeps the first digit (the kind of card) and sets the check digit anew."""
     inner = _numbers(_characters(F.substring(digits, F.lit(2), F.length(digits) - 2)))

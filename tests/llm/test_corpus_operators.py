@@ -186,6 +186,27 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert other != one
 
 
+def test_cards_and_phones_next_to_other_numbers(spark):
+    # Made up for the test: the numbers are the usual examples and belong to nobody.
+    card, grouped, phone = "4111111111111111", "4111 1111 1111 1111", "555-123-4567"
+    texts = [
+        card, phone, f"{card} 123", f"{grouped} 12/27", f"{grouped} 123", f"12 {grouped}", f"2024 {grouped}", f"{grouped} {card}",
+        f"{phone} 123 Main St", f"{phone} {phone}", f"{card} {phone}", f"12 {phone} {card}", f"{card} 12 a@b.org", "411111 1111111111",
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 " * 2000,
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pseudonyms.pseudonymise(frame, "secret").orderBy("doc_id").collect()
+    new_card, new_phone = rows[0].text, rows[1].text
+    new_grouped = " ".join(re.findall("....", new_card))
+    assert new_card != card and new_phone != phone
+    for old, row in list(zip(texts, rows))[:12]:
+        assert row.text == old.replace(card, new_card).replace(grouped, new_grouped).replace(phone, new_phone)
+        assert row.replaced == old.count(card) + old.count(grouped) + old.count(phone)
+    assert rows[12].text.startswith(f"{new_card} 12 ") and rows[12].replaced == 2
+    assert rows[13].text.replace(" ", "") == new_card
+    assert rows[14].text == texts[14]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     rows = spark.range(360).select(F.concat(F.lit("1.1.1."), (F.col("id") % 180).cast("string")).alias("text"))
     assert pseudonyms.pseudonymise(rows, "k").select("text").distinct().count() == 180
