@@ -34,7 +34,7 @@ _DIGITS = (
 )
 #: Anything that may be a value; the forms are told apart, and checked, afterwards.
 CANDIDATE = (
-    rf"(?<![\w.%+-])(?:{_EMAIL}|{_ADDRESS}|{_DATE}|{_SOCIAL})|(?<!\w)(?<![0-9][.-]){_PHONE}|(?<![\w.%+-]){_DIGITS}"
+    rf"(?<![A-Za-z0-9]){_EMAIL}|(?<![\w.%+-])(?:{_ADDRESS}|{_DATE}|{_SOCIAL})|(?<!\w)(?<![0-9][.-]){_PHONE}|(?<![\w.%+-]){_DIGITS}"
 )
 #: The ways to write a card number, by the lengths of its groups of digits.
 _CARD_GROUPS = "|".join(

@@ -207,6 +207,14 @@ def test_cards_and_phones_next_to_other_numbers(spark):
     assert rows[14].text == texts[14]
 
 
+def test_mail_addresses_after_marks(spark):
+    # Made up for the test.
+    texts = ["jane@example.com", "_jane@example.com_", "-jane@example.com", "...jane@example.com", "+jane@example.com", "%jane@example.com"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in pseudonyms.pseudonymise(frame, "secret").orderBy("doc_id").collect()]
+    assert new[0] != texts[0] and new == [old.replace(texts[0], new[0]) for old in texts]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     rows = spark.range(360).select(F.concat(F.lit("1.1.1."), (F.col("id") % 180).cast("string")).alias("text"))
     assert pseudonyms.pseudonymise(rows, "k").select("text").distinct().count() == 180
