@@ -236,13 +236,15 @@ def _social(value: Column, digits: Column, key: str) -> Column:
 
 
 def _address(value: Column, key: str) -> Column:
-    """IPv4 addresses of single hosts; 0.x, 224.x and up, and numbers over 255 stay."""
+    """IPv4 addresses; those of hosts (1.x to 223.x) stay such, and the others (0.x, 224.x and up) change among themselves."""
     inner = _numbers(F.split(value, r"\."))
-    first = F.get(inner, F.lit(0))
-    valid = first.between(1, 223) & F.forall(inner, lambda x: x < 256)
-    shifted = F.transform(inner, lambda x, i: F.when(i == 0, x - 1).otherwise(x))
-    moved = _permuted(shifted, _long_array(223, 256, 256, 256), "address", key)
-    written = F.array_join(F.transform(moved, lambda x, i: F.when(i == 0, x + 1).otherwise(x).cast("string")), ".")
+    host = F.get(inner, F.lit(0)).between(1, 223)
+    valid = F.forall(inner, lambda x: x < 256)
+    # The other first numbers, 0 and 224 to 255, count as 0 to 32.
+    shifted = F.transform(inner, lambda x, i: F.when(i > 0, x).when(host, x - 1).when(x > 0, x - 223).otherwise(x))
+    moved = _permuted(shifted, F.when(host, _long_array(223, 256, 256, 256)).otherwise(_long_array(33, 256, 256, 256)), "address", key)
+    first = lambda x: F.when(host, x + 1).when(x > 0, x + 223).otherwise(x)
+    written = F.array_join(F.transform(moved, lambda x, i: F.when(i == 0, first(x)).otherwise(x).cast("string")), ".")
     return F.when(valid, written).otherwise(value)
 
 

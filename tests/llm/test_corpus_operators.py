@@ -218,6 +218,9 @@ def test_mail_addresses_after_marks(spark):
 def test_pseudonyms_are_a_permutation(spark):
     rows = spark.range(360).select(F.concat(F.lit("1.1.1."), (F.col("id") % 180).cast("string")).alias("text"))
     assert pseudonyms.pseudonymise(rows, "k").select("text").distinct().count() == 180
+    others = spark.range(256).select(F.concat("id", F.lit(".40.198.62")).alias("text"))
+    new = pseudonyms.pseudonymise(others, "k").filter("replaced = 1").select("text").distinct()
+    assert new.count() == 256
 
 
 def cut_by_hand(texts: list[str | None], keep_first: bool = False) -> list[tuple]:
