@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.shelves import by_frequency, low_and_high, numbers, one_list, places_of, runs, starts
 from cinelake.operators.lineage import stage
 from cinelake.operators.ranking import top_k
 from cinelake.sources.tables import read_table
@@ -36,8 +37,6 @@ ENDING_CLASSES = 47
 #: Rounds of training between which the tasks' weights are averaged.
 ROUNDS = 4
 
-# Documents are read in shelves of about this many bytes of text.
-_SHELF_BYTES = 16 << 20
 _HIDDEN = 16
 # Documents that are read side by side, and the words between two updates.
 _LANES, _STEPS = 192, 16
@@ -100,27 +99,22 @@ def _shelved(rows: DataFrame) -> DataFrame:
     """The documents in shelves: one list of distinct words and, per document, the places of its words in it.
 
     Place 0 is the end mark, an empty word.  ``uses`` counts each word in the
-    documents to learn from.  Places go by how common a word is on the shelf
-    and are stored as their low and high parts, which compress well.
+    documents to learn from.
     """
 
     def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = pc.fill_null(batch["text"], "").cast(pa.large_string())
-            shelf = np.cumsum(pc.binary_length(texts).to_numpy()) // _SHELF_BYTES
-            bounds = [0, *np.flatnonzero(np.diff(shelf)) + 1, len(texts)]
-            for start, end in zip(bounds, bounds[1:]):
-                if start < end:
-                    learned = batch["learned"][start:end]
-                    sizes, places, words, uses = shelf_words(texts[start:end], learned.to_numpy(zero_copy_only=False))
-                    yield pa.RecordBatch.from_pydict({
-                        "shelf": [number], "ids": _one_list(batch["id"][start:end]), "learned": _one_list(learned),
-                        "sizes": _one_list(pa.array(sizes, pa.int32())), "low": [(places & 0xFFFF).astype(np.uint16).tobytes()],
-                        "high": [(places >> 16).astype(np.uint16).tobytes()], "words": _one_list(words.cast(pa.string())),
-                        "uses": _one_list(pa.array(uses, pa.int64())),
-                    })
-                    number += 1
+            for start, end in runs(pc.binary_length(texts).to_numpy()):
+                learned = batch["learned"][start:end]
+                sizes, places, words, uses = shelf_words(texts[start:end], learned.to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_pydict({
+                    "shelf": [number], "ids": one_list(batch["id"][start:end]), "learned": one_list(learned),
+                    "sizes": one_list(pa.array(sizes, pa.int32())), **low_and_high(places),
+                    "words": one_list(words.cast(pa.string())), "uses": one_list(pa.array(uses, pa.int64())),
+                })
+                number += 1
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
@@ -128,10 +122,6 @@ def _shelved(rows: DataFrame) -> DataFrame:
     )
 
 
-def _one_list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 def shelf_words(texts: pa.Array, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
     """Tokens per text, the place of every token, the words at these places and their uses where ``learned``."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -141,13 +131,11 @@ def shelf_words(texts: pa.Array, learned: np.ndarray) -> tuple[np.ndarray, np.nd
     sizes = np.bincount(owner, minlength=len(texts)) + 1
     ends = np.cumsum(sizes) - 1
     found = words.indices.to_numpy()
-    order = np.argsort(-np.bincount(found, minlength=len(words.dictionary)), kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(1, 1 + len(order))
+    order, rank = by_frequency(found, len(words.dictionary))
     places = np.zeros(int(sizes.sum()), np.int64)
     inner = np.ones(len(places), bool)
     inner[ends] = False
-    places[inner] = rank[found]
+    places[inner] = 1 + rank[found]
     uses = np.bincount(places[np.repeat(learned, sizes)], minlength=len(order) + 1)
     listed = pa.concat_arrays([pa.array([""], words.dictionary.type), words.dictionary.take(pa.array(order))])
     return sizes, places, listed, uses
@@ -182,14 +170,14 @@ def _coded(shelves: DataFrame, words: DataFrame, lexicon: DataFrame, totals: np.
                 count[place], codes[place] = facts.field("count").to_numpy(), facts.field("code").to_numpy()
                 of_word = np.log10(count + 0.5)
                 in_class = np.where(codes < _FIRST_ENDING, 0, of_word - endings[codes])
-                places = _numbers(batch["low"][row], np.uint16) + (_numbers(batch["high"][row], np.uint16).astype(np.int64) << 16)
-                starts = _starts(batch["sizes"][row].values.to_numpy())
-                add = lambda of: np.add.reduceat(of[places], starts)
+                places = places_of(batch, row)
+                first = starts(batch["sizes"][row].values.to_numpy())
+                add = lambda of: np.add.reduceat(of[places], first)
                 yield pa.RecordBatch.from_pydict({
                     "ids": batch["ids"].slice(row, 1), "learned": batch["learned"].slice(row, 1), "sizes": batch["sizes"].slice(row, 1),
                     "codes": [codes[places].astype(np.uint16).tobytes()],
-                    "known": _one_list(pa.array(add((count > 0).astype(np.int64)))), "base": _one_list(pa.array(add(of_word - share))),
-                    "in_class": _one_list(pa.array(add(in_class))),
+                    "known": one_list(pa.array(add((count > 0).astype(np.int64)))), "base": one_list(pa.array(add(of_word - share))),
+                    "in_class": one_list(pa.array(add(in_class))),
                 })
 
     columns = ["ids", "learned", "sizes", "low", "high"]
@@ -199,21 +187,13 @@ def _coded(shelves: DataFrame, words: DataFrame, lexicon: DataFrame, totals: np.
     )
 
 
-def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind)
-
-
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    return np.cumsum(sizes) - sizes
-
-
 def _scored(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document, from rows of whole shelves."""
     for batch in batches:
         for row in range(len(batch)):
             get = lambda name: batch[name][row].values
             sizes = get("sizes").to_numpy()
-            model = log_likelihood(weights, _numbers(batch["codes"][row], np.uint16), sizes) / np.log(10)
+            model = log_likelihood(weights, numbers(batch["codes"][row], np.uint16), sizes) / np.log(10)
             yield pa.RecordBatch.from_pydict({
                 "id": get("ids"), "learned": get("learned"), "n_tokens": sizes.astype(np.int64), "n_known": get("known"),
                 "base_score": get("base"), "score": model + get("in_class").to_numpy(),
@@ -241,7 +221,7 @@ def _improved(weights: Weights, turn: int, rounds: int, batches: Iterator[pa.Rec
             sizes, learned = batch["sizes"][row].values.to_numpy(), batch["learned"][row].values.to_numpy(zero_copy_only=False)
             chosen = learned & (np.arange(len(sizes)) % rounds == turn)
             if chosen.any():
-                codes = _numbers(batch["codes"][row], np.uint16)[np.repeat(chosen, sizes)]
+                codes = numbers(batch["codes"][row], np.uint16)[np.repeat(chosen, sizes)]
                 trainer.learn(codes, sizes[chosen])
                 tokens += len(codes)
     if tokens:
@@ -253,7 +233,7 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokens, total = 0.0, 0.0
     for batch in batches:
         for count, values in zip(batch["tokens"].to_pylist(), batch["weights"]):
-            tokens, total = tokens + count, total + count * _numbers(values, np.float64)
+            tokens, total = tokens + count, total + count * numbers(values, np.float64)
     if tokens:
         yield _weights_row(tokens, total / tokens)
 
@@ -295,7 +275,7 @@ def windows(sizes: np.ndarray, lanes: int) -> Iterator[tuple[np.ndarray, np.ndar
     which places hold a token; lanes leave at the end once they are through,
     so a lane keeps its column from one window to the next.
     """
-    starts = _starts(sizes)
+    first = starts(sizes)
     heap = [(0, lane) for lane in range(min(lanes, len(sizes)))]
     dealt: list[list[int]] = [[] for _ in heap]
     for text in np.argsort(-sizes, kind="stable").tolist():
@@ -304,8 +284,8 @@ def windows(sizes: np.ndarray, lanes: int) -> Iterator[tuple[np.ndarray, np.ndar
         heapq.heappush(heap, (length + int(sizes[text]), lane))
     dealt.sort(key=lambda texts: -sum(int(sizes[t]) for t in texts))
     lengths = np.array([sizes[texts].sum() for texts in dealt])
-    order = np.concatenate([np.arange(starts[t], starts[t] + sizes[t]) for texts in dealt for t in texts])
-    first = _starts(lengths)
+    order = np.concatenate([np.arange(first[t], first[t] + sizes[t]) for texts in dealt for t in texts])
+    first = starts(lengths)
     for start in range(0, int(lengths[0]), _STEPS):
         active = int(np.count_nonzero(lengths > start))
         step = start + np.arange(min(_STEPS, int(lengths[0]) - start))[:, None]
@@ -363,7 +343,7 @@ def log_likelihood(w: Weights, codes: np.ndarray, sizes: np.ndarray) -> np.ndarr
     The state is carried from window to window until the text ends.  Words in
     a class of endings count with the probability of that class alone.
     """
-    before, opening, found = _shifted(codes), _marked(len(codes), _starts(sizes)), np.zeros(len(codes))
+    before, opening, found = _shifted(codes), _marked(len(codes), starts(sizes)), np.zeros(len(codes))
     state = np.zeros((_LANES, _HIDDEN), np.float32)
     for places, valid in windows(sizes, _LANES):
         read = _read(w, before[places], opening[places], state[: places.shape[1]])
@@ -378,7 +358,7 @@ def log_likelihood(w: Weights, codes: np.ndarray, sizes: np.ndarray) -> np.ndarr
             words = _softmax(hidden[rows] @ w["word"][number] + w["word_bias"][number])
             chance[rows] *= words[every[: len(words)], (targets[rows] - 1) % CLASS_WORDS]
         found[places] = np.log(np.maximum(chance, 1e-30))
-    return np.add.reduceat(found, _starts(sizes))
+    return np.add.reduceat(found, starts(sizes))
 
 
 def gradients(
@@ -445,9 +425,9 @@ class Trainer:
     def learn(self, codes: np.ndarray, sizes: np.ndarray) -> None:
         """One pass over texts whose codes follow each other."""
         counts = -(-sizes // _TRAINING_WORDS)
-        number = np.arange(counts.sum()) - np.repeat(_starts(counts), counts)
+        number = np.arange(counts.sum()) - np.repeat(starts(counts), counts)
         pieces = np.minimum(np.repeat(sizes, counts) - number * _TRAINING_WORDS, _TRAINING_WORDS)
-        before, opening = _shifted(codes), _marked(len(codes), _starts(pieces))
+        before, opening = _shifted(codes), _marked(len(codes), starts(pieces))
         state = np.zeros((_LANES, _HIDDEN), np.float32)
         for places, valid in windows(pieces, _LANES):
             slope, state = gradients(self.weights, before[places], opening[places], codes[places], valid, state[: places.shape[1]])
