@@ -15,12 +15,14 @@ document to learn from is used in exactly one round.
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +33,21 @@ from cinelake.operators.ranking import top_k
 from cinelake.sources.tables import read_table
 
 #: Common words that the network tells apart, in classes of this many.
-COMMON_WORDS, CLASS_WORDS = 1024, 64
+COMMON_WORDS, CLASS_WORDS = 512, 64
 #: Classes that all other words share by their ending.
-ENDING_CLASSES = 47
+ENDING_CLASSES = 39
 #: Rounds of training between which the tasks' weights are averaged.
 ROUNDS = 4
 
 _HIDDEN = 16
 # Documents that are read side by side, and the words between two updates.
-_LANES, _STEPS = 192, 16
+_LANES, _STEPS = 192, 32
 # Training cuts longer documents, so that none keeps a few lanes busy on its own.
 _TRAINING_WORDS = 1024
 
 # Codes: the end mark, the common words, the classes of endings.
 _END, _FIRST_ENDING = 0, 1 + COMMON_WORDS
+_END_KEY = np.uint64(xxhash.xxh3_64_intdigest("")).astype(np.int64).item()
 _CODES = _FIRST_ENDING + ENDING_CLASSES
 _WORD_CLASSES = COMMON_WORDS // CLASS_WORDS
 _CLASS_OF = np.concatenate([[0], 1 + np.arange(COMMON_WORDS) // CLASS_WORDS, 1 + _WORD_CLASSES + np.arange(ENDING_CLASSES)])
@@ -77,8 +80,8 @@ def likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_c
     unknown and have a base score of zero.  Other columns are ignored.
     """
     shelves = stage(_shelved(docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_column).alias("text"))))
-    words = shelves.select("shelf", F.posexplode(F.arrays_zip("words", "uses")).alias("place", "of")).select("shelf", "place", "of.*")
-    lexicon = stage(_lexicon(words.groupBy(F.col("words").alias("word")).agg(F.sum("uses").alias("count")).filter("count > 0")))
+    words = shelves.select("shelf", F.posexplode(F.arrays_zip("keys", "uses", "endings")).alias("place", "of")).select("shelf", "place", "of.*")
+    lexicon = stage(_lexicon(words.groupBy("keys").agg(F.sum("uses").alias("count"), F.min("endings").alias("ending")).filter("count > 0")))
     # One row for each code, of which there is a fixed number.
     totals = np.zeros((2, _CODES))
     for code, count, types in lexicon.groupBy("code").agg(F.sum("count"), F.count("*")).collect():
@@ -98,27 +101,30 @@ def likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_c
 def _shelved(rows: DataFrame) -> DataFrame:
     """The documents in shelves: one list of distinct words and, per document, the places of its words in it.
 
-    Place 0 is the end mark, an empty word.  ``uses`` counts each word in the
-    documents to learn from.
+    Place 0 is the end mark, an empty word.  Words go by their 64-bit hashes
+    from here on.  ``uses`` counts each word in the documents to learn from,
+    ``endings`` has the code of its ending.
     """
 
     def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = pc.fill_null(batch["text"], "").cast(pa.large_string())
+            texts = pc.fill_null(batch["text"], "")
             for start, end in runs(pc.binary_length(texts).to_numpy()):
                 learned = batch["learned"][start:end]
                 sizes, places, words, uses = shelf_words(texts[start:end], learned.to_numpy(zero_copy_only=False))
+                keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words)).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "shelf": [number], "ids": one_list(batch["id"][start:end]), "learned": one_list(learned),
-                    "sizes": one_list(pa.array(sizes, pa.int32())), **low_and_high(places),
-                    "words": one_list(words.cast(pa.string())), "uses": one_list(pa.array(uses, pa.int64())),
+                    "sizes": one_list(pa.array(sizes, pa.int32())), **low_and_high(places), "keys": one_list(pa.array(keys)),
+                    "uses": one_list(pa.array(uses, pa.int32())), "endings": one_list(pa.array(ending_codes(words), pa.int16())),
                 })
                 number += 1
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        shelve, f"shelf long, ids array<{kind}>, learned array<boolean>, sizes array<int>, low binary, high binary, words array<string>, uses array<long>"
+        shelve, f"shelf long, ids array<{kind}>, learned array<boolean>, sizes array<int>, low binary, high binary, "
+        "keys array<long>, uses array<int>, endings array<short>"
     )
 
 
@@ -137,52 +143,45 @@ def shelf_words(texts: pa.Array, learned: np.ndarray) -> tuple[np.ndarray, np.nd
     inner[ends] = False
     places[inner] = 1 + rank[found]
     uses = np.bincount(places[np.repeat(learned, sizes)], minlength=len(order) + 1)
-    listed = pa.concat_arrays([pa.array([""], words.dictionary.type), words.dictionary.take(pa.array(order))])
-    return sizes, places, listed, uses
+    return sizes, places, pa.concat_arrays([pa.array([""]), words.dictionary.take(pa.array(order))]), uses
 
 
-def _ending_code(word: str) -> Column:
-    return (F.pmod(F.xxhash64(F.right(F.col(word), F.lit(2))), F.lit(ENDING_CLASSES)) + _FIRST_ENDING).cast("int")
+def ending_codes(words: pa.Array) -> np.ndarray:
+    """The code of each word's last two characters."""
+    endings = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
+    codes = np.array([_FIRST_ENDING + zlib.crc32(ending.encode()) % ENDING_CLASSES for ending in endings.dictionary.to_pylist()])
+    return codes[endings.indices.to_numpy()]
 
 
 def _lexicon(counts: DataFrame) -> DataFrame:
     """Adds every word's code: its number among the common words, or the class of its ending."""
-    common = top_k(counts.filter("word <> ''"), [F.desc("count"), F.asc("word")], COMMON_WORDS, "place")
-    coded = counts.join(common.select("word", "place"), "word", "left")
-    return coded.select("word", "count", F.when(F.col("word") == "", _END).otherwise(F.coalesce("place", _ending_code("word"))).alias("code"))
+    common = top_k(counts.filter(F.col("keys") != _END_KEY), [F.desc("count"), F.asc("keys")], COMMON_WORDS, "place")
+    coded = counts.join(common.select("keys", "place"), "keys", "left")
+    return coded.select("keys", "count", F.when(F.col("keys") == _END_KEY, _END).otherwise(F.coalesce("place", "ending")).cast("int").alias("code"))
 
 
 def _coded(shelves: DataFrame, words: DataFrame, lexicon: DataFrame, totals: np.ndarray) -> DataFrame:
     """The shelves with the network's codes instead of places, and what the counts say of each document."""
-    known = words.select("shelf", "place", F.col("words").alias("word")).join(lexicon, "word", "left")
-    fact = F.struct("place", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("code", _ending_code("word")).alias("code"))
-    facts = known.groupBy("shelf").agg(F.collect_list(fact).alias("facts"))
+    facts = words.select("shelf", "place", "keys").join(lexicon, "keys").select(F.col("shelf").alias("of_shelf"), "place", "count", "code")
     tokens, types = totals.sum(axis=1)
     share = np.log10(tokens + 0.5 * (types + 1))
     endings = np.log10(totals[0] + 0.5 * (totals[1] + 1))
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                facts = batch["facts"][row].values
-                place = facts.field("place").to_numpy()
-                count, codes = np.zeros(len(place)), np.zeros(len(place), np.int64)
-                count[place], codes[place] = facts.field("count").to_numpy(), facts.field("code").to_numpy()
-                of_word = np.log10(count + 0.5)
-                in_class = np.where(codes < _FIRST_ENDING, 0, of_word - endings[codes])
-                places = places_of(batch, row)
-                first = starts(batch["sizes"][row].values.to_numpy())
-                add = lambda of: np.add.reduceat(of[places], first)
-                yield pa.RecordBatch.from_pydict({
-                    "ids": batch["ids"].slice(row, 1), "learned": batch["learned"].slice(row, 1), "sizes": batch["sizes"].slice(row, 1),
-                    "codes": [codes[places].astype(np.uint16).tobytes()],
-                    "known": one_list(pa.array(add((count > 0).astype(np.int64)))), "base": one_list(pa.array(add(of_word - share))),
-                    "in_class": one_list(pa.array(add(in_class))),
-                })
-
-    columns = ["ids", "learned", "sizes", "low", "high"]
-    kinds = ", ".join(f"{c} {shelves.schema[c].dataType.simpleString()}" for c in columns[:3])
-    return shelves.select("shelf", *columns).join(facts, "shelf").select(*columns, "facts").mapInArrow(
+    def code(shelf: pa.Table, facts: pa.Table) -> pa.Table:
+        codes = shelf["endings"][0].values.to_numpy().astype(np.uint16)
+        count, place = np.zeros(len(codes)), facts["place"].to_numpy()
+        count[place], codes[place] = facts["count"].to_numpy(), facts["code"].to_numpy()
+        of_word = np.log10(count + 0.5)
+        in_class = np.where(codes < _FIRST_ENDING, 0, of_word - endings[codes])
+        places, first = places_of(shelf, 0), starts(shelf["sizes"][0].values.to_numpy())
+        add = lambda of: one_list(pa.array(np.add.reduceat(of[places], first)))
+        return pa.table({
+            "ids": shelf["ids"], "learned": shelf["learned"], "sizes": shelf["sizes"], "codes": [codes[places].tobytes()],
+            "known": add((count > 0).astype(np.int64)), "base": add(of_word - share), "in_class": add(in_class),
+        })
+
+    kinds = ", ".join(f"{c} {shelves.schema[c].dataType.simpleString()}" for c in ("ids", "learned", "sizes"))
+    return shelves.drop("keys", "uses").groupBy("shelf").cogroup(facts.groupBy("of_shelf")).applyInArrow(
         code, f"{kinds}, codes binary, known array<long>, base array<double>, in_class array<double>"
     )
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text or arrays that one shelf holds, about.
-SHELF_BYTES = 16 << 20
+SHELF_BYTES = 8 << 20
 
 
 def runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -43,7 +43,7 @@ def low_and_high(places: np.ndarray) -> dict[str, list[bytes]]:
     return {"low": [(places & 0xFFFF).astype(np.uint16).tobytes()], "high": [(places >> 16).astype(np.uint16).tobytes()]}
 
 
-def places_of(batch: pa.RecordBatch, row: int) -> np.ndarray:
+def places_of(batch: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
     """What :func:`low_and_high` stored."""
     return numbers(batch["low"][row], np.uint16) + (numbers(batch["high"][row], np.uint16).astype(np.int64) << 16)
 
