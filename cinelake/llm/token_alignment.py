@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.shelves import by_frequency, low_and_high, one_list, places_of, runs, starts
+from cinelake.llm.shelves import SHELF_BYTES, by_frequency, low_and_high, one_list, places_of, starts
 from cinelake.llm.token_counts import PATTERN
 from cinelake.operators.lineage import stage
 from cinelake.sources.tables import read_table
@@ -40,7 +40,7 @@ def document_alignment(spark: SparkSession, source_dir: str, tokenizers: str | N
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, source_dir, "documents")
-    return linked_tokens(token_groups(docs, f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model"))
+    return linked_tokens(docs, f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
 
 
 def token_groups(docs: DataFrame, ranks: str, pieces: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -56,6 +56,12 @@ def token_groups(docs: DataFrame, ranks: str, pieces: str, id_column: str = "doc
     null or empty, or whose tokens do not give back the text: b reads some
     characters as others.  Every row gives a row; other columns are ignored.
     """
+    rows, kind, group = _prepared(docs, ranks, pieces, id_column, text_column)
+    return rows.mapInArrow(group, f"id {kind}, {_GROUPS}").withColumnRenamed("id", id_column)
+
+
+def _prepared(docs: DataFrame, ranks: str, pieces: str, id_column: str, text_column: str) -> tuple[DataFrame, str, Callable]:
+    """The rows' ids and texts, the ids' type, and the function that gives their groups batch by batch."""
     context = docs.sparkSession.sparkContext
     context.addFile(ranks)
     context.addFile(pieces)
@@ -64,14 +70,13 @@ def token_groups(docs: DataFrame, ranks: str, pieces: str, id_column: str = "doc
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = _tokenizers(*map(SparkFiles.get, names))
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
                 pairs = [encoded(text, a, b) for text in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["id"], *_grouped(pairs, a.lengths, b.lengths)], ["id", "a_tokens", "b_tokens", "a_ends", "b_ends"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(grouped, f"id {kind}, {_GROUPS}").withColumnRenamed("id", id_column)
+    return rows, docs.schema[id_column].dataType.simpleString(), grouped
 
 
 class _BytePairs:
@@ -169,8 +174,8 @@ def _near_middle(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarr
     return cut
 
 
-def linked_tokens(groups: DataFrame) -> DataFrame:
-    """Sums up the groups of every document and how usual its links are in the whole table.
+def linked_tokens(docs: DataFrame, ranks: str, pieces: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Sums up the groups of every text, as from :func:`token_groups`, and how usual its links are in the whole table.
 
     A link joins the two tokens that end at a shared cut.  Its count is how
     many links of the table join the same two tokens.
@@ -180,40 +185,46 @@ def linked_tokens(groups: DataFrame) -> DataFrame:
     ``count_sum`` (over all links) and ``groups_sha256``, of the groups written
     as ``a1,a2|b1;a3|b2,b3``; it is empty for a row without tokens.
     """
-    id_column = groups.columns[0]
-    kind = groups.schema[id_column].dataType.simpleString()
-    shelves = stage(groups.withColumnRenamed(id_column, "id").mapInArrow(
-        _shelved, f"shelf long, ids array<{kind}>, n_a array<int>, n_b array<int>, n_links array<int>, digests array<string>, "
-        "low binary, high binary, a array<int>, b array<int>, uses array<int>"
+    rows, kind, group = _prepared(docs, ranks, pieces, id_column, text_column)
+    shelves = stage(rows.mapInArrow(
+        lambda batches: _shelved(group(batches)), f"shelf long, ids array<{kind}>, n_a array<int>, n_b array<int>, n_links array<int>, "
+        "digests array<string>, low binary, high binary, a array<int>, b array<int>, uses array<int>"
     ))
     links = shelves.select("shelf", F.posexplode(F.arrays_zip("a", "b", "uses")).alias("place", "of")).select("shelf", "place", "of.*")
     counts = links.groupBy("a", "b").agg(F.sum("uses").alias("count"))
     best = counts.groupBy("b").agg(F.max("count").alias("highest"))
-    known = counts.join(best, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best"))
-    facts = links.join(known, ["a", "b"]).groupBy("shelf").agg(F.collect_list(F.struct("place", "count", "best")).alias("facts"))
-    rows = shelves.drop("a", "b", "uses").join(facts, "shelf", "left").mapInArrow(
+    known = counts.join(best, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).cast("int").alias("best"))
+    facts = links.join(known, ["a", "b"]).select(F.col("shelf").alias("of_shelf"), "place", "count", "best")
+    found = shelves.drop("a", "b", "uses").groupBy("shelf").cogroup(facts.groupBy("of_shelf")).applyInArrow(
         _summed, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
-    return rows.withColumnRenamed("id", id_column)
+    return found.withColumnRenamed("id", id_column)
 
 
 def _shelved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shelves of documents: their distinct links, and the places of each document's links among them."""
-    number = TaskContext.get().partitionId() << 32
+    number, held = TaskContext.get().partitionId() << 32, []
     for batch in batches:
-        for start, end in runs(4 * np.diff(batch["a_tokens"].offsets.to_numpy())):
-            part = batch.slice(start, end - start)
-            (a, n_a), (b, n_b), (a_ends, count), (b_ends, _) = map(_flat, part.columns[1:])
-            last_a, last_b = a_ends + np.repeat(starts(n_a), count), b_ends + np.repeat(starts(n_b), count)
-            pairs, found = np.unique(a[last_a - 1].astype(np.int64) << 32 | b[last_b - 1], return_inverse=True)
-            order, rank = by_frequency(found, len(pairs))
-            listed = lambda values: one_list(pa.array(values, pa.int32()))
-            yield pa.RecordBatch.from_pydict({
-                "shelf": [number], "ids": one_list(part["id"]), "n_a": listed(n_a), "n_b": listed(n_b), "n_links": listed(count),
-                "digests": one_list(pa.array(_digests(a, b, last_a, last_b, count), pa.string())), **low_and_high(rank[found]),
-                "a": listed(pairs[order] >> 32), "b": listed(pairs[order] & 0xFFFFFFFF), "uses": listed(np.bincount(found, minlength=len(pairs))[order]),
-            })
-            number += 1
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= 2 * SHELF_BYTES:
+            yield _shelf(number, held)
+            number, held = number + 1, []
+    if held:
+        yield _shelf(number, held)
+
+
+def _shelf(number: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ids, *lists = (pa.concat_arrays(columns) for columns in zip(*(part.columns for part in held)))
+    (a, n_a), (b, n_b), (a_ends, count), (b_ends, _) = map(_flat, lists)
+    last_a, last_b = a_ends + np.repeat(starts(n_a), count), b_ends + np.repeat(starts(n_b), count)
+    pairs, found = np.unique(a[last_a - 1].astype(np.int64) << 32 | b[last_b - 1], return_inverse=True)
+    order, rank = by_frequency(found, len(pairs))
+    listed = lambda values: one_list(pa.array(values, pa.int32()))
+    return pa.RecordBatch.from_pydict({
+        "shelf": [number], "ids": one_list(ids), "n_a": listed(n_a), "n_b": listed(n_b), "n_links": listed(count),
+        "digests": one_list(pa.array(_digests(a, b, last_a, last_b, count), pa.string())), **low_and_high(rank[found]),
+        "a": listed(pairs[order] >> 32), "b": listed(pairs[order] & 0xFFFFFFFF), "uses": listed(np.bincount(found, minlength=len(pairs))[order]),
+    })
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -244,19 +255,15 @@ def _decimals(mark: str, size: int = 1 << 17) -> np.ndarray:
     return np.array([f"{number}{end}" for number in range(size) for end in (",", mark)], object)
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            get = lambda name: batch[name][row].values
-            links = get("n_links").to_numpy().astype(np.int64)
-            facts, places = get("facts"), places_of(batch, row)
-            count = np.zeros((2, len(facts) if facts is not None else 0), np.int64)
-            if facts is not None:
-                place = facts.field("place").to_numpy()
-                count[:, place] = facts.field("count").to_numpy(), facts.field("best").to_numpy(zero_copy_only=False)
-            sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(count[:, places], axis=1)], axis=1)
-            of_text = np.diff(sums[:, np.append(0, np.cumsum(links))], axis=1)
-            yield pa.RecordBatch.from_pydict({
-                "id": get("ids"), "n_a": get("n_a").cast(pa.int64()), "n_b": get("n_b").cast(pa.int64()), "n_groups": links, "n_links": links,
-                "n_best": of_text[1], "count_sum": of_text[0], "groups_sha256": get("digests"),
-            })
+def _summed(shelf: pa.Table, facts: pa.Table) -> pa.Table:
+    """One row per document of a shelf, given the table's counts of the shelf's links."""
+    get = lambda name: shelf[name][0].values
+    links = get("n_links").to_numpy().astype(np.int64)
+    known = np.zeros((2, len(facts)), np.int64)
+    known[:, facts["place"].to_numpy()] = facts["count"].to_numpy(), facts["best"].to_numpy()
+    sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(known[:, places_of(shelf, 0)], axis=1)], axis=1)
+    counted, best = np.diff(sums[:, np.append(0, np.cumsum(links))], axis=1)
+    return pa.table({
+        "id": get("ids"), "n_a": get("n_a").cast(pa.int64()), "n_b": get("n_b").cast(pa.int64()), "n_groups": links, "n_links": links,
+        "n_best": best, "count_sum": counted, "groups_sha256": get("digests"),
+    })
