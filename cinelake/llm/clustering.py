@@ -192,7 +192,7 @@ def _means(state: DataFrame, centroids: np.ndarray) -> np.ndarray:
     sums = np.zeros(centroids.shape[0] * (centroids.shape[1] + 1), np.int64)
     for place, total in added.collect():
         sums[place] = total
-    sums = sums.reshape(len(centroids), -1)
+    sums = sums.reshape(len(centroids), centroids.shape[1] + 1)
     filled = sums[:, :1] > 0
     return np.where(filled, sums[:, 1:] // np.maximum(sums[:, :1], 1), centroids)
 
