@@ -47,12 +47,6 @@ def co_genre_counts(
     return members.groupBy("genero").agg(F.count(F.lit(1)).alias("quantidade"))
 
 
-def define_co_genre_view(star: Star, name: str = "top_co_genres", **params) -> DataFrame:
-    """Defines ``name`` as a session view over the star and returns it."""
-    co_genre_counts(star.fact, star["dim_generos_filmes"], **params).createOrReplaceTempView(name)
-    return star.fact.sparkSession.table(name)
-
-
 def films_once(star: Star) -> DataFrame:
     """One row per film: its money (shared by its fact rows) and its smallest title."""
     money = star.fact.groupBy("id_filme").agg(
@@ -157,11 +151,6 @@ def months_of_best_genre(star: Star) -> DataFrame:
 # Queries over a source folder -------------------------------------------------
 
 
-def top_co_genres(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flagship: genre counts among the 100 most profitable Fantasy films since 2001."""
-    return define_co_genre_view(movie_star_of(spark, source_dir, materialized=True))
-
-
 def film_top_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     return rank_by_profit(movie_star_of(spark, source_dir))
 

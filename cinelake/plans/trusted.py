@@ -8,7 +8,9 @@ landings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import (
@@ -120,27 +122,32 @@ def merge_series_documents(details: DataFrame, external_ids: DataFrame) -> DataF
     )
     ids = latest_per_key(external_ids.select("id", "imdb_id", "landed_at"), ["id"]).select("id", "imdb_id")
     joined = latest.join(ids, "id", "inner")
-    return joined.select(
-        F.col("id").alias("serie_id"),
-        "imdb_id",
-        F.col("name").alias("tituloPrincipal"),
-        F.col("original_name").alias("tituloOriginal"),
-        join_items(F.col("origin_country")).alias("paisOriginal"),
-        join_items(F.col("languages")).alias("idiomas"),
-        F.col("original_language").alias("idiomaOriginal"),
-        join_names(F.col("genres")).alias("genero"),
-        F.col("first_air_date").alias("dataPrimeiraExibicao"),
-        year_of_text(F.col("first_air_date")).alias("anoPrimeiraExibicao"),
-        F.col("last_air_date").alias("dataUltimaExibicao"),
-        year_of_text(F.col("last_air_date")).alias("anoUltimaExibicao"),
-        F.get(F.col("episode_run_time"), 0).alias("minutosPorEpisodio"),
-        F.col("number_of_episodes").alias("numeroEpisodios"),
-        F.col("number_of_seasons").alias("numeroTemporadas"),
-        F.col("popularity").alias("popularidade"),
-        F.col("vote_average").alias("notaMedia"),
-        F.col("vote_count").alias("numeroVotos"),
-        "status",
-    )
+    return joined.select(*series_fields(F.col("id"), F.col("imdb_id"), F.col))
+
+
+def series_fields(serie_id: Column, imdb_id: Column, detail: Callable[[str], Column]) -> list[Column]:
+    """The trusted series columns, where ``detail`` gives a field of the detail record; arrays become comma text."""
+    return [
+        serie_id.alias("serie_id"),
+        imdb_id.alias("imdb_id"),
+        detail("name").alias("tituloPrincipal"),
+        detail("original_name").alias("tituloOriginal"),
+        join_items(detail("origin_country")).alias("paisOriginal"),
+        join_items(detail("languages")).alias("idiomas"),
+        detail("original_language").alias("idiomaOriginal"),
+        join_names(detail("genres")).alias("genero"),
+        detail("first_air_date").alias("dataPrimeiraExibicao"),
+        year_of_text(detail("first_air_date")).alias("anoPrimeiraExibicao"),
+        detail("last_air_date").alias("dataUltimaExibicao"),
+        year_of_text(detail("last_air_date")).alias("anoUltimaExibicao"),
+        F.get(detail("episode_run_time"), 0).alias("minutosPorEpisodio"),
+        detail("number_of_episodes").alias("numeroEpisodios"),
+        detail("number_of_seasons").alias("numeroTemporadas"),
+        detail("popularity").alias("popularidade"),
+        detail("vote_average").alias("notaMedia"),
+        detail("vote_count").alias("numeroVotos"),
+        detail("status").alias("status"),
+    ]
 
 
 def genre_lookup(genre_documents: DataFrame) -> DataFrame:

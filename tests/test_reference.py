@@ -7,6 +7,7 @@ from support import data_dir, diff, duck, duck_rows, spark_rows
 
 from cinelake.plans import (
     actors,
+    analysis_views,
     apps,
     audits,
     drills,
@@ -44,7 +45,7 @@ CASES = {
     "series_dim_languages": (stars.series_dim_languages, stars.SERIES_LANGUAGE_DIMENSION_SQL),
     "series_dim_durations": (stars.series_dim_durations, stars.SERIES_DURATION_DIMENSION_SQL),
     "series_dim_genres": (stars.series_dim_genres, stars.SERIES_GENRE_DIMENSION_SQL),
-    "top_co_genres": (film_views.top_co_genres, film_views.CO_GENRE_COUNTS_SQL),
+    "top_co_genres": (analysis_views.top_co_genres, film_views.CO_GENRE_COUNTS_SQL),
     "film_top_profit": (film_views.film_top_profit, film_views.PROFIT_RANKING_SQL),
     "film_top_return": (film_views.film_top_return, film_views.RETURN_RANKING_SQL),
     "film_composition": (film_views.film_composition, film_views.COMPOSITION_SQL),
@@ -129,6 +130,6 @@ def test_query_matches_reference(spark, name, scale):
 
 
 def test_flagship_is_not_trivial(spark):
-    counts = dict(tuple(r) for r in film_views.top_co_genres(spark, data_dir("sf0.01")).collect())
+    counts = dict(tuple(r) for r in analysis_views.top_co_genres(spark, data_dir("sf0.01")).collect())
     assert counts["Fantasy"] == 100
     assert len(counts) > 5

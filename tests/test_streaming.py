@@ -11,9 +11,9 @@ from support import spark_rows
 
 from cinelake.operators.dedup import latest_per_key
 from cinelake.plans.sales import batch_report
-from cinelake.plans.trusted import merge_movie_documents
-from cinelake.sources.files import MOVIE_DETAILS_SCHEMA, SALES_LINE_SCHEMA
-from cinelake.streaming import sales_reports, trusted_movies
+from cinelake.plans.trusted import merge_movie_documents, merge_series_documents
+from cinelake.sources.files import MOVIE_DETAILS_SCHEMA, SALES_LINE_SCHEMA, SERIES_DETAILS_SCHEMA, SERIES_IDS_SCHEMA
+from cinelake.streaming import keyed_table, sales_reports, trusted_movies, trusted_series
 
 
 def _film(id_, landed_at, revenue, title="T"):
@@ -99,3 +99,46 @@ def test_sales_report_stream_reports_each_file_once_across_runs(spark, scratch):
     assert by_file["store_001_01/sales_20240603.csv"].last_sale_date == dt.date(2024, 5, 30)
     assert by_file["store_001_01/sales_20240603.csv"].products == 2
     assert got.where(F.col("run_at") == F.lit(second_run)).count() == 1
+
+
+def _series(id_, landed_at, name):
+    """A made-up landed series record for the tests."""
+    return {
+        "id": id_, "name": name, "original_name": name, "origin_country": ["BR", " PT"], "languages": [], "original_language": "pt",
+        "genres": [{"id": 1, "name": "Drama"}], "first_air_date": "2001-02-03", "last_air_date": "", "episode_run_time": [50, 40],
+        "number_of_episodes": 9, "number_of_seasons": 1, "popularity": 2.5, "vote_average": 7.5, "vote_count": 4, "status": "Ended",
+        "landed_at": landed_at,
+    }
+
+
+def test_series_stream_joins_details_and_ids_in_any_order(spark, scratch):
+    """Partners land runs apart, newer and older records follow, and one run handles one file at a time."""
+    folders = [f"{scratch}/{name}" for name in ("details", "ids", "table", "checkpoint")]
+    ids = lambda id_, at, imdb: {"id": id_, "imdb_id": imdb, "landed_at": at}
+    runs = [
+        ([_series(1, "2024-06-01T10:00:00", "one"), _series(2, "2024-06-01T10:00:00", "two")], [ids(3, "2024-06-01T10:00:00", "tt3")]),
+        ([_series(3, "2024-06-02T10:00:00", "three")], [ids(1, "2024-06-02T10:00:00", None)]),
+        ([_series(1, "2024-05-01T10:00:00", "old one"), _series(3, "2024-06-05T10:00:00", "new three")], [ids(2, "2024-06-03T10:00:00", "tt2"), ids(3, "2024-05-01T10:00:00", "old")]),
+    ]
+    names = []
+    for number, (details, external_ids) in enumerate(runs):
+        _land(folders[0], f"series_{number}.json", details)
+        _land(folders[1], f"series_external_ids_{number}.json", external_ids)
+        trusted_series.start(spark, *folders, max_files_per_trigger=1).awaitTermination()
+        names.append({r.serie_id: (r.tituloPrincipal, r.imdb_id) for r in trusted_series.trusted_table(spark, folders[2]).collect()})
+    assert names == [{}, {1: ("one", None), 3: ("three", "tt3")}, {1: ("one", None), 2: ("two", "tt2"), 3: ("new three", "tt3")}]
+    landed = [spark.read.schema(s).option("multiLine", True).json(f) for s, f in ((SERIES_DETAILS_SCHEMA, folders[0]), (SERIES_IDS_SCHEMA, folders[1]))]
+    assert spark_rows(trusted_series.trusted_table(spark, folders[2])) == spark_rows(merge_series_documents(*landed))
+
+
+def test_keyed_table_folds_changes_into_a_base(spark, scratch):
+    schema = spark.createDataFrame([], "k int, v int").schema
+    assert keyed_table.read(spark, f"{scratch}/t", schema, "k").count() == 0
+    for number in range(8):
+        rows = spark.createDataFrame([(number % 3, number), (9, number)], schema)
+        for _ in range(1 + (number == 5)):
+            keyed_table.append(rows, f"{scratch}/t", number, "k", fold_every=3)
+    # A write that broke off leaves a folder without a success mark.
+    os.makedirs(f"{scratch}/t/base-00000099-broken")
+    assert [name[:13] for name in keyed_table.current_parts(spark, f"{scratch}/t")] == ["base-00000006", "batch-0000000"]
+    assert {r.k: r.v for r in keyed_table.read(spark, f"{scratch}/t", schema, "k").collect()} == {0: 6, 1: 7, 2: 5, 9: 7}
