@@ -20,14 +20,15 @@ from cinelake.operators.dedup import latest_per_key
 from cinelake.operators.lineage import materialize
 from cinelake.operators.quality import key_violations, reference_violations, union_all
 from cinelake.operators.ranking import number_rows
+from cinelake.plans import actors, search, trusted, wide
 from cinelake.plans import rentals as rental_plans
 from cinelake.plans import sales as sales_plans
 from cinelake.plans import stars as star_plans
-from cinelake.plans import trusted, wide
 from cinelake.sources.catalog import switch_versions
 from cinelake.sources.files import LOCAL_MOVIE_COLUMNS, LOCAL_SERIES_COLUMNS, text_schema
 from cinelake.sources.lake import Version, current_version, lake_root, publish, read_version
-from cinelake.sources.sinks import write_json_arrays
+from cinelake.sources.folders import beside, put_in_place
+from cinelake.sources.sinks import write_json_files
 from cinelake.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2024, 6, 3)
@@ -66,15 +67,14 @@ def source_lake_root(spark: SparkSession, source_dir: str) -> str:
 def land_local_exports(spark: SparkSession, source_dir: str, root: str, as_of: dt.date) -> dict[str, Version]:
     """Lands the local film and series rows unchanged as CSV under raw/local/csv/<entity>/yyyy/MM/dd.
 
-    Landing a day again makes a new version of that day, which replaces the
-    earlier one for every reader; other days stay as they were.
+    Landing a day again replaces that day's folder; other days stay as they were.
     """
     versions = {}
     for entity, (table, columns) in LOCAL_ENTITIES.items():
         rows = read_table(spark, source_dir, table).select(*columns)
         versions[entity] = publish(
             rows, root, "raw", entity, as_of, fmt="csv", options=LANDED_CSV_OPTIONS,
-            folder=f"{root}/raw/local/csv/{entity}", skip_empty=False,
+            folder=f"{root}/raw/local/csv/{entity}", skip_empty=False, replace_day=True,
         )
     return versions
 
@@ -110,10 +110,16 @@ def chunk_numbers(records: DataFrame, key: str, size: int = CHUNK_SIZE) -> DataF
     return numbered.select(key, (F.floor((F.col("__n") - 1) / size) + 1).cast("bigint").alias("file_no"))
 
 
-def write_chunked_json(records: DataFrame, key: str, path: str, size: int = CHUNK_SIZE) -> DataFrame:
-    """Writes ``records`` as JSON array files of at most ``size`` records in key order; returns the chunk map."""
+def write_chunked_json(records: DataFrame, key: str, path: str, size: int = CHUNK_SIZE, prefix: str = "movies") -> DataFrame:
+    """Writes ``records`` as JSON array files of at most ``size`` records in key order; returns the chunk map.
+
+    The files ``<prefix>_1.json``, ``<prefix>_2.json``, ... take the place of
+    the folder ``path`` as a whole.
+    """
     chunks = chunk_numbers(records, key, size)
-    write_json_arrays(records.join(chunks, key), path, "file_no", [F.col(key)])
+    written = beside(path)
+    write_json_files(records.join(chunks, key), written, "file_no", [F.col(key)], prefix)
+    put_in_place(records.sparkSession, written, path)
     return chunks
 
 
@@ -124,7 +130,7 @@ def backup_snapshot(lines: DataFrame, root: str, backup_date: dt.date) -> Versio
     """Writes every line unchanged as gzip CSV under the backup date; a later snapshot of a date replaces it."""
     return publish(
         lines, root, "backup", "shop_sales", backup_date, fmt="csv",
-        options={**LANDED_CSV_OPTIONS, "sep": ",", "compression": "gzip"}, skip_empty=False,
+        options={**LANDED_CSV_OPTIONS, "sep": ",", "compression": "gzip"}, skip_empty=False, replace_day=True,
     )
 
 
@@ -331,11 +337,28 @@ def land_local_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 def chunk_api_records(spark: SparkSession, source_dir: str) -> DataFrame:
     root = source_lake_root(spark, source_dir)
     records = materialize(latest_per_key(read_table(spark, source_dir, "movie_details"), ["id"]))
-    path = f"{root}/raw/api/json/chunks/{DEFAULT_RUN_DATE:%Y/%m/%d}/run-{uuid.uuid4().hex[:12]}"
-    chunks = write_chunked_json(records, "id", path)
+    chunks = write_chunked_json(records, "id", f"{root}/raw/api/json/chunks/{DEFAULT_RUN_DATE:%Y/%m/%d}")
     return chunks.select(F.col("id").alias("movie_id"), "file_no")
 
 
+def enrich_search_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched films of the default search, also written as JSON arrays under the landing date."""
+    films = materialize(search.enrich_search_results(spark, source_dir))
+    root = _job_root(spark, source_dir, "search")
+    write_chunked_json(films, "id", f"{root}/raw/api/json/{DEFAULT_RUN_DATE:%Y/%m/%d}")
+    return films
+
+
+def actor_gross_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The actors by total gross, also written as a text report."""
+    ranking = materialize(actors.actor_gross_ranking(spark, source_dir))
+    path = f"{_job_root(spark, source_dir, 'actors')}/reports/gross_ranking"
+    written = beside(path)
+    actors.write_gross_report(ranking, written)
+    put_in_place(spark, written, path)
+    return ranking
+
+
 def sales_backup_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     root = source_lake_root(spark, source_dir)
     version = backup_snapshot(read_table(spark, source_dir, "shop_sales"), root, DEFAULT_RUN_DATE)

@@ -1,6 +1,6 @@
 """Versioned outputs and the run log that makes lake jobs restartable.
 
-A job never rewrites a folder in place.  Each output is written to a fresh
+A job never writes into a folder that readers may have open.  Each output is written to a fresh
 folder ``<root>/<zone>/<table>/<yyyy>/<MM>/<dd>/run-<random>``; once the write has
 committed, one row stamped with the commit time is appended to the run log
 ``<root>/_run_log``.  The newest logged folder of a table is its current version, so a reader sees either the
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cinelake.operators.lineage import checkpoint_dir
+from cinelake.sources.folders import beside, put_in_place
 from cinelake.sources.sinks import partition_values, write_dataset
 
 RUN_LOG_SCHEMA = (
@@ -114,9 +115,14 @@ def publish(
     options: dict[str, str] | None = None,
     folder: str | None = None,
     skip_empty: bool = True,
+    replace_day: bool = False,
 ) -> Version | None:
     """Writes ``df`` as a new version of ``table_name`` and commits it to the run log.
 
+    Versions lie in folders of their own below the day's folder.  With
+    ``replace_day`` the day's folder itself holds the files, for readers who
+    open it by its path, and a later run of the day takes its place.
+
     Returns ``None`` and writes nothing when ``df`` is empty and ``skip_empty``
     is set.  The row count is observed during the write, without a second pass.
     """
@@ -126,9 +132,13 @@ def publish(
     run = uuid.uuid4().hex[:12]
     base = folder or f"{root}/{zone}/{table_name}"
     # A fresh folder per run keeps a retry clear of folders left by a write that failed.
-    path = f"{base}/{as_of:%Y/%m/%d}/run-{run}"
+    day = f"{base}/{as_of:%Y/%m/%d}"
+    path = day if replace_day else f"{day}/run-{run}"
+    written = beside(path) if replace_day else path
     observation = Observation(f"rows_{table_name}_{run}")
-    write_dataset(df.observe(observation, F.count(F.lit(1)).alias("rows")), path, fmt, partition_by, options)
+    write_dataset(df.observe(observation, F.count(F.lit(1)).alias("rows")), written, fmt, partition_by, options)
+    if replace_day:
+        put_in_place(spark, written, path)
     rows = int(observation.get["rows"])
     schema_json = df.schema.json()
     entry = spark.createDataFrame(

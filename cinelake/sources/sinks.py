@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.sources.named_files import write_named_files
+
 #: Stands for an empty text in the name of a partition folder, where Spark would read null.
 EMPTY_PARTITION = "__empty__"
 
@@ -66,6 +68,12 @@ def json_array_chunks(df: DataFrame, chunk: str, order: Sequence[Column]) -> Dat
     return grouped.select(chunk, F.concat(F.lit("["), body, F.lit("]")).alias("value"))
 
 
+def write_json_files(df: DataFrame, path: str, chunk: str, order: Sequence[Column], prefix: str) -> None:
+    """Writes one JSON array file ``<prefix>_<chunk>.json`` per value of ``chunk`` into the new folder ``path``."""
+    name = F.concat(F.lit(f"{prefix}_"), F.col(chunk).cast("string"), F.lit(".json"))
+    write_named_files(json_array_chunks(df, chunk, order).select(name.alias("name"), "value"), path)
+
+
 def write_json_arrays(df: DataFrame, path: str, chunk: str, order: Sequence[Column]) -> None:
     """Writes one JSON array file per value of ``chunk`` under ``path/<chunk>=<value>/``."""
     arrays = json_array_chunks(df, chunk, order)

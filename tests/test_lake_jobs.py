@@ -17,6 +17,7 @@ from cinelake.plans import lake_jobs, rentals, stars, trusted, wide
 from cinelake.sources import catalog
 from cinelake.sources.files import MOVIE_DETAILS_SCHEMA, read_lines
 from cinelake.sources.lake import publish, read_run_log
+from cinelake.sources.named_files import write_named_files
 from cinelake.sources.sinks import write_lines
 from cinelake.sources.tables import read_table
 
@@ -38,7 +39,12 @@ def test_landing_a_day_again_replaces_it_for_readers(spark, scratch):
     source = data_dir("sf0.001")
     lake_jobs.land_local_exports(spark, source, scratch, DAY)
     lake_jobs.land_local_exports(spark, source, scratch, DAY)
+    lake_jobs.land_local_exports(spark, source, scratch, DAY + dt.timedelta(days=1))
     counts = {r.entity: r.row_count for r in lake_jobs.landed_counts(spark, scratch, DAY).collect()}
+    for entity, count in counts.items():
+        day = spark.read.option("header", True).option("sep", "|").csv(f"{scratch}/raw/local/csv/{entity}/2024/06/03")
+        both = spark.read.option("recursiveFileLookup", True).option("header", True).option("sep", "|").csv(f"{scratch}/raw/local/csv/{entity}")
+        assert (day.count(), both.count()) == (count, 2 * count)
     assert counts == {
         "Movies": read_table(spark, source, "local_movies").count(),
         "Series": read_table(spark, source, "local_series").count(),
@@ -51,11 +57,12 @@ def test_chunked_json_files_hold_at_most_100_records_in_id_order(spark, scratch)
     path = f"{scratch}/chunks"
     chunk_map = {r.id: r.file_no for r in lake_jobs.write_chunked_json(records, "id", path).collect()}
 
-    files = sorted(glob.glob(f"{path}/file_no=*/*.txt"))
+    files = sorted(glob.glob(f"{path}/*"))
+    assert sorted(map(os.path.basename, files)) == sorted(f"movies_{n}.json" for n in set(chunk_map.values()))
     assert len(files) == max(chunk_map.values()) > 1
     seen = []
     for name in files:
-        file_no = int(name.split("file_no=")[1].split("/")[0])
+        file_no = int(name.rpartition("_")[2].removesuffix(".json"))
         with open(name, encoding="utf-8") as handle:
             docs = json.loads(handle.read())
         ids = [d["id"] for d in docs]
@@ -66,7 +73,9 @@ def test_chunked_json_files_hold_at_most_100_records_in_id_order(spark, scratch)
     ordered = [i for _, ids in sorted(seen) for i in ids]
     assert ordered == sorted(chunk_map) == sorted(r.id for r in records.select("id").collect())
 
-    back = spark.read.schema(records.schema).option("multiLine", True).json(f"{path}/file_no=*/*.txt")
+    # Writing again takes the folder's place, so any reader of the folder sees every record once.
+    lake_jobs.write_chunked_json(records, "id", path)
+    back = spark.read.schema(records.schema).option("multiLine", True).json(path)
     assert spark_rows(back) == spark_rows(records)
 
 
@@ -214,3 +223,32 @@ def test_tables_switch_together_and_keep_empty_text(spark, scratch, monkeypatch)
         seen.append(read())
         assert seen[-1] == {(number, ""), (number, None), (number, "a")}
     assert len(seen) == 9 and all(len({v for v, _ in rows}) == 1 for rows in seen)
+
+
+def test_named_files_of_a_failed_write_are_removed(spark, scratch):
+    rows = [(f"f{i}.txt", f"text {i}") for i in range(40)] + [("empty.txt", None)]
+    write_named_files(spark.createDataFrame(rows, "name string, value string").repartition(4), f"{scratch}/out")
+    back = {}
+    for name in os.listdir(f"{scratch}/out"):
+        with open(f"{scratch}/out/{name}", encoding="utf-8") as handle:
+            back[name] = handle.read()
+    assert back == {name: value or "" for name, value in rows}
+    bad = spark.createDataFrame([*rows, ("a/b.txt", "")], "name string, value string").repartition(4)
+    for frame, path in ((bad, f"{scratch}/bad"), (spark.createDataFrame(rows, "name string, value string"), f"{scratch}/out")):
+        with pytest.raises(Exception):
+            write_named_files(frame, path)
+    assert os.listdir(scratch) == ["out"] and len(os.listdir(f"{scratch}/out")) == 41
+
+
+def test_search_results_and_actor_report_are_written(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake_jobs, "source_lake_root", lambda *_: scratch)
+    for _ in range(2):
+        films = lake_jobs.enrich_search_results(spark, data_dir("sf0.01"))
+        ranking = lake_jobs.actor_gross_ranking(spark, data_dir("odd"))
+    landed = spark.read.schema(films.schema).option("multiLine", True).json(f"{scratch}/jobs/search/raw/api/json/2024/06/03")
+    assert spark_rows(landed) == spark_rows(films) and films.count() > 0
+    lines = []
+    for name in sorted(glob.glob(f"{scratch}/jobs/actors/reports/gross_ranking/part-*")):
+        with open(name, encoding="utf-8") as handle:
+            lines += handle.read().splitlines()
+    assert lines == [r.line or "" for r in ranking.orderBy("position").collect()]

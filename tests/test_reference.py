@@ -13,6 +13,7 @@ from cinelake.plans import (
     drills,
     film_views,
     fuel,
+    lake_jobs,
     rentals,
     returns,
     sales,
@@ -72,7 +73,7 @@ CASES = {
     "actor_best_average": (actors.actor_best_average, actors.BEST_AVERAGE_SQL),
     "actor_mean_top_gross": (actors.actor_mean_top_gross, actors.MEAN_TOP_GROSS_SQL),
     "actor_top_film_counts": (actors.actor_top_film_counts, actors.TOP_FILM_COUNTS_SQL),
-    "actor_gross_ranking": (actors.actor_gross_ranking, actors.GROSS_RANKING_SQL),
+    "actor_gross_ranking": (lake_jobs.actor_gross_ranking, actors.GROSS_RANKING_SQL),
     "account_balance": (drills.account_balance, drills.BALANCES_SQL),
     "best_three_score_mean": (drills.best_three_score_mean, drills.BEST_THREE_MEAN_SQL),
     "top_five_even_sum": (drills.top_five_even_sum, drills.TOP_EVEN_VALUES_SQL),
@@ -96,7 +97,7 @@ CASES = {
     "top_names_by_decade": (text.top_names_by_decade, text.COMMON_FIRST_NAMES_SQL),
     "catalog_search_movies": (search.catalog_search_movies, search.FILM_SEARCH_SQL),
     "catalog_search_series": (search.catalog_search_series, search.SERIES_SEARCH_SQL),
-    "enrich_search_results": (search.enrich_search_results, search.ENRICHED_FILMS_SQL),
+    "enrich_search_results": (lake_jobs.enrich_search_results, search.ENRICHED_FILMS_SQL),
     "imdb_ids_in_both_sources": (search.imdb_ids_in_both_sources, search.IDS_IN_BOTH_SQL),
     "trusted_api_movie_listing": (search.trusted_api_movie_listing, search.LISTING_WITH_GENRES_SQL),
     "top_films_by_decade": (search.top_films_by_decade, search.FILMS_BY_DECADE_SQL),
