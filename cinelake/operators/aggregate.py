@@ -97,16 +97,6 @@ def exact_median(df: DataFrame, keys: Sequence[str], column: str, name: str = "m
     return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias(name))
 
 
-def first_of(order: Column, value: str) -> Column:
-    """The value of the row that comes first under ``order`` (an ascending column)."""
-    return F.min_by(F.col(value), order)
-
-
-def last_of(order: Column, value: str) -> Column:
-    """The value of the row that comes last under ``order``."""
-    return F.max_by(F.col(value), order)
-
-
 def exact_mean(column: str) -> Column:
     """Mean of a decimal column as a double: the exact sum over the count, since ``avg`` rounds to a few places."""
     return F.try_divide(F.sum(column).cast("double"), F.count(column))

@@ -9,6 +9,7 @@ in ``spark.checkpoint.dir``, which survives the loss of an executor.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +39,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Writes ``df`` as Parquet into a new folder of the shared checkpoint folder and reads it back.
 
     Unlike :func:`materialize` the result is compressed and read by column, but
@@ -50,7 +51,7 @@ def stage(df: DataFrame) -> DataFrame:
     if not root:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
     folder = f"{root.rstrip('/')}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)

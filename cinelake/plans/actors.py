@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.aggregate import exact_mean
 from cinelake.operators.ranking import number_rows
-from cinelake.sources.files import ACTOR_CSV_SCHEMA, read_delimited
+from cinelake.sources.files import ACTOR_CSV_SCHEMA
+from cinelake.sources.raw_zone import read_untidy_csv
 from cinelake.sources.sinks import write_lines
 from cinelake.sources.tables import read_table
 
@@ -26,9 +27,10 @@ def type_actor_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_actor_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed rows of the actor CSV export (header, comma-separated, quoted names)."""
-    return type_actor_rows(read_delimited(spark, path, ACTOR_CSV_SCHEMA, sep=",", header=True))
+def read_actor_csv(spark: SparkSession, path: str, null_value: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the actor CSV export, and its malformed lines."""
+    rows, malformed = read_untidy_csv(spark, path, ACTOR_CSV_SCHEMA, null_value=null_value)
+    return type_actor_rows(rows), malformed
 
 
 def arg_max(actors: DataFrame, column: str) -> DataFrame:

@@ -15,6 +15,8 @@ from cinelake.functions.dates import WRITTEN_DATE
 from cinelake.operators.aggregate import collapse_rare
 from cinelake.operators.dedup import best_per_key
 from cinelake.operators.ranking import number_rows, top_k, top_k_with_ties
+from cinelake.sources.files import text_schema
+from cinelake.sources.raw_zone import read_untidy_csv
 from cinelake.sources.tables import read_table
 
 LISTING_COLUMNS = [
@@ -39,7 +41,7 @@ def parse_numbers(raw: DataFrame) -> DataFrame:
     return kept.select(
         "app",
         "category",
-        F.col("rating").cast("double").alias("rating"),
+        F.col("rating").try_cast("double").alias("rating"),
         F.col("reviews").try_cast("bigint").alias("reviews"),
         "size",
         installs_text.try_cast("bigint").alias("installs"),
@@ -54,6 +56,11 @@ def parse_numbers(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_listings(spark: SparkSession, path: str, null_value: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The scraped listing from its CSV export, every column as text, and its malformed lines."""
+    return read_untidy_csv(spark, path, text_schema(LISTING_COLUMNS), null_value=null_value)
+
+
 def keep_best_row(typed: DataFrame) -> DataFrame:
     """One row per app name under the keep priority; remaining ties go to the greatest other columns."""
     others = [c for c in LISTING_COLUMNS if c not in KEEP_PRIORITY and c != "app"]

@@ -180,14 +180,18 @@ ROUTES: Sequence[tuple[str, str, str]] = (
 )
 
 
-def route_files(paths: DataFrame, column: str = "source_file") -> DataFrame:
-    """Names the dataset of each distinct landed file from the fragments of its file name."""
-    name = file_name(F.col(column))
+def dataset_of(name: Column) -> Column:
+    """The dataset of a landed file, from the fragments of its file name."""
     dataset = F.lit("unrouted")
     for test, fragment, target in reversed(ROUTES):
         hit = name.contains(fragment) if test == "contains" else name.startswith(fragment)
         dataset = F.when(hit, F.lit(target)).otherwise(dataset)
-    return paths.select(column).distinct().select(F.col(column).alias("source_file"), dataset.alias("dataset"))
+    return dataset
+
+
+def route_files(paths: DataFrame, column: str = "source_file") -> DataFrame:
+    """Names the dataset of each distinct landed file."""
+    return paths.select(column).distinct().select(F.col(column).alias("source_file"), dataset_of(file_name(F.col(column))).alias("dataset"))
 
 
 LANDED_TABLES = ("movie_details", "movie_listing", "series_details", "series_external_ids", "genre_lists")
