@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.missing import is_missing_text
+from cinelake.operators.ranking import running_totals
 
 
 def profile_missing(
@@ -74,18 +76,15 @@ def exact_median(df: DataFrame, keys: Sequence[str], column: str, name: str = "m
     """Exact median of ``column`` per group: the middle value, or the mean of the two middle ones.
 
     Rows are first reduced to (group, value, count) with map-side partial
-    aggregation, so the sorted pass per group walks distinct values rather than
-    every row; a group holding a large share of the rows stays cheap when its
-    values repeat.
+    aggregation.  Running counts over these values find the middle; a group with
+    very many values is spread over tasks.
     """
     value = F.col(column)
     counts = df.where(value.isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("__c"))
-    ordered = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    placed = (
-        counts.withColumn("__hi", F.sum("__c").over(ordered))
-        .withColumn("__n", F.sum("__c").over(whole))
-        .withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
+    sizes = counts.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(F.sum("__c").alias("__n"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
+    placed = running_totals(counts, keys, [column], {"__hi": F.col("__c")}).join(sizes, same).withColumn(
+        "__lo", F.col("__hi") - F.col("__c") + 1
     )
     low_mid = F.floor((F.col("__n") + 1) / 2)
     high_mid = F.floor(F.col("__n") / 2) + 1

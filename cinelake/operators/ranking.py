@@ -9,7 +9,7 @@ adds per-partition offsets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,6 +85,34 @@ def number_rows(
     return numbered.select(name, *df.columns)
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Adds running totals within each key, also when one key holds most of the rows.
+
+    ``totals`` names the expressions to add up, from the key's first row under
+    ``order`` to the current one.  A window per key would sort all rows of a key in
+    one task.  Here rows are range-partitioned by key and order, so that a hot
+    key spreads over many partitions; each partition adds up its own slice, and
+    what earlier slices of the same key hold is added from a table with at
+    most one row per partition.  Rows that are equal under ``order`` stay together.
+    """
+    names = list(totals)
+    placed = [F.col(c).asc_nulls_first() for c in (*keys, *order)]
+    tagged = materialize(df.withColumns(dict(totals)).repartitionByRange(*placed)).withColumn(_PART, F.spark_partition_id())
+    slices = tagged.groupBy(_PART, *keys).agg(*[F.sum(name).alias(name) for name in names])
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select(
+        F.col(_PART).alias("__of"), *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+        *[F.sum(name).over(earlier).alias(f"__before_{name}") for name in names], F.count(F.lit(1)).over(earlier).alias("__slices"),
+    ).where("__slices > 0")
+    so_far = Window.partitionBy(_PART, *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumns({name: F.sum(name).over(so_far) for name in names})
+    same = F.col(_PART) == F.col("__of")
+    for i, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"__k{i}"))
+    added = {name: F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"__before_{name}"), F.lit(0)) for name in names}
+    return local.join(before, same, "left").withColumns(added).select(*df.columns, *names)
+
+
 def dense_ids(
     df: DataFrame, columns: Sequence[str], name: str, id_type: str = "int"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,6 +189,17 @@ def publish_rental_star(rentals: DataFrame, root: str, as_of: dt.date, database:
     return versions
 
 
+def publish_normalized_rentals(
+    rentals: DataFrame, root: str, as_of: dt.date, database: str, names: Sequence[str] = tuple(rental_plans.TABLE_KEYS)
+) -> dict[str, DataFrame]:
+    """Writes the named normalized rental tables with their keys declared, and reads them back from the catalog."""
+    spark, tables = rentals.sparkSession, rental_plans.normalized(rentals)
+    for name in names:
+        version = publish(tables[name], root, "trusted", name, as_of, skip_empty=False)
+        switch_versions(spark, database, name, {name: version}, rental_plans.TABLE_KEYS)
+    return {name: spark.table(f"{database}.{name}") for name in names}
+
+
 # Key checks --------------------------------------------------------------------
 
 # (fact, key column, dimension, dimension key) of every star reference.
@@ -221,12 +232,17 @@ def star_keys(movie: star_plans.Star, series: star_plans.Star) -> DataFrame:
 
 
 def _step(spark: SparkSession, root: str, name: str, as_of: dt.date, build: Callable[[], DataFrame],
-          zone: str = "trusted", partition_by: tuple[str, ...] = ()) -> Version:
-    """Runs one output of the refresh unless it is already committed for ``as_of``."""
-    done = current_version(spark, root, name, as_of)
-    if done is not None:
-        return done
-    return publish(build(), root, zone, name, as_of, partition_by=partition_by, skip_empty=False)
+          zone: str = "trusted", partition_by: tuple[str, ...] = ()) -> tuple[Version | None, DataFrame]:
+    """Runs one output of the refresh unless it is already committed for ``as_of``; gives its version and rows.
+
+    A trusted table without rows is not written and has no version.  Refined
+    tables are, so that their readers see that they are empty.
+    """
+    version, rows = current_version(spark, root, name, as_of), None
+    if version is None:
+        rows = build()
+        version = publish(rows, root, zone, name, as_of, partition_by=partition_by, skip_empty=zone == "trusted")
+    return version, read_version(spark, version) if version else spark.createDataFrame([], rows.schema)
 
 
 def daily_refresh(
@@ -240,7 +256,8 @@ def daily_refresh(
 
     Each output is read back from its committed version by the next step, so
     every intermediate table is computed once and lineage stays short.
-    Returns table_name and row_count per written table, and raises when the key
+    Returns table_name and row_count per written table (trusted tables without
+    rows are not written), and raises when the key
     check finds fact rows whose keys have no dimension row.
     """
     versions: dict[str, Version] = {}
@@ -250,8 +267,10 @@ def daily_refresh(
         versions[f"raw_local_{entity.lower()}"] = current_version(spark, root, entity, as_of)
 
     def step(name: str, build: Callable[[], DataFrame], **kwargs) -> DataFrame:
-        versions[name] = _step(spark, root, name, as_of, build, **kwargs)
-        return read_version(spark, versions[name])
+        version, rows = _step(spark, root, name, as_of, build, **kwargs)
+        if version:
+            versions[name] = version
+        return rows
 
     local_movies = step("trusted_local_movies",
                         lambda: trusted.clean_local_movies(read_landed_titles(spark, root, "Movies", as_of)))
@@ -272,8 +291,8 @@ def daily_refresh(
     star_versions: dict[str, Version] = {}
     for star in (star_plans.build_movie_star(movies), star_plans.build_series_star(series)):
         for name in star.names:
-            star_versions[name] = _step(spark, root, name, as_of, lambda n=name, s=star: s[n],
-                                        zone="refined", partition_by=star.layout[name])
+            star_versions[name], _ = _step(spark, root, name, as_of, lambda n=name, s=star: s[n],
+                                           zone="refined", partition_by=star.layout[name])
     versions.update(star_versions)
 
     movie_star, series_star = (
@@ -383,6 +402,40 @@ def rental_star_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return registered_counts(spark, versions).select("table_name", keys[F.col("table_name")].alias("key_columns"), "partition_columns", "row_count")
 
 
+def _normalized(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
+    root = _job_root(spark, source_dir, "rentals")
+    return publish_normalized_rentals(read_table(spark, source_dir, "car_rentals"), root, DEFAULT_RUN_DATE, "rentals", names)
+
+
+def rental_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir, "rental_customers")["rental_customers"]
+
+
+def rental_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir, "rental_sellers")["rental_sellers"]
+
+
+def rental_fuels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir, "rental_fuels")["rental_fuels"]
+
+
+def rental_cars(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir, "rental_cars")["rental_cars"]
+
+
+def rental_odometer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir, "rental_odometer")["rental_odometer"]
+
+
+def rental_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _normalized(spark, source_dir, "rental_bookings")["rental_bookings"]
+
+
+def rental_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The key report over the written tables, so that the wide table is read once per table and no more."""
+    return rental_plans.key_report(_normalized(spark, source_dir, *rental_plans.TABLE_KEYS))
+
+
 def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_keys(
         star_plans.movie_star_of(spark, source_dir, materialized=True), star_plans.series_star_of(spark, source_dir)

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import sha1_hex
 from cinelake.operators.aggregate import exact_mean, exact_median
 from cinelake.operators.dedup import best_per_key
 from cinelake.operators.quality import key_violations, labelled, orphan_rows, union_all
+from cinelake.operators.ranking import running_totals
 from cinelake.sources.tables import read_table
 
 CUSTOMER = ["idCliente", "nomeCliente", "cidadeCliente", "estadoCliente", "paisCliente"]
@@ -208,21 +209,20 @@ def double_bookings(rentals: DataFrame) -> DataFrame:
     A missing return time means the end of the day, a missing return date the
     booked days.  Those that start before a rental ends, less those that have
     ended when it starts, share time with it; so running counts over a car's
-    pickups and returns suffice, and no pairs are made.
+    pickups and returns suffice, and no pairs are made.  Rentals without a car
+    id overlap nothing.
     """
     start = _at("dataLocacao", "horaLocacao")
     end = F.when(F.col("dataEntrega").isNull(), start + F.make_dt_interval(F.col("qtdDiaria"))).otherwise(
         F.coalesce(_at("dataEntrega", "horaEntrega"), F.date_add("dataEntrega", 1).cast("timestamp_ntz"))
     )
-    spans = rentals.select("idLocacao", "idCarro", start.alias("inicio"), end.alias("fim")).where("fim > inicio")
+    spans = rentals.select("idLocacao", "idCarro", start.alias("inicio"), end.alias("fim")).where("fim > inicio AND idCarro IS NOT NULL")
     # A return comes before a pickup at the same time.
     events = spans.select("*", F.explode(F.array(
         F.struct(F.col("fim").alias("time"), F.lit(0).alias("pickup")), F.struct(F.col("inicio").alias("time"), F.lit(1).alias("pickup"))
     )).alias("event"))
-    so_far = Window.partitionBy("idCarro").orderBy("event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = events.select(
-        "*", F.sum("event.pickup").over(so_far).alias("started"), F.sum(1 - F.col("event.pickup")).over(so_far).alias("ended")
-    )
+    pickup = F.col("event.pickup")
+    counted = running_totals(events, ["idCarro"], ["event"], {"started": pickup, "ended": 1 - pickup})
     others = F.sum(F.when(F.col("event.pickup") == 0, F.col("started")).otherwise(-F.col("ended"))) - 1
     return counted.groupBy("idLocacao", "idCarro", "inicio", "fim").agg(others.alias("conflitos")).where("conflitos > 0")
 
@@ -234,39 +234,11 @@ def _rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "car_rentals")
 
 
-def rental_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers(_rentals(spark, source_dir))
-
-
-def rental_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sellers(_rentals(spark, source_dir))
-
-
-def rental_fuels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fuels(_rentals(spark, source_dir))
-
-
-def rental_cars(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cars(_rentals(spark, source_dir))
-
-
-def rental_odometer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odometer(_rentals(spark, source_dir))
-
-
 def rental_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overlapping rentals of one car, an error that key checks cannot show."""
     return double_bookings(read_table(spark, source_dir, "car_rentals"))
 
 
-def rental_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bookings(_rentals(spark, source_dir))
-
-
-def rental_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return key_report(normalized(_rentals(spark, source_dir)))
-
-
 def rental_dim_car(spark: SparkSession, source_dir: str) -> DataFrame:
     return car_dimension(normalized(_rentals(spark, source_dir)))
 

@@ -252,3 +252,22 @@ def test_search_results_and_actor_report_are_written(spark, scratch, monkeypatch
         with open(name, encoding="utf-8") as handle:
             lines += handle.read().splitlines()
     assert lines == [r.line or "" for r in ranking.orderBy("position").collect()]
+
+
+def test_normalized_rental_tables_declare_their_keys(spark, scratch):
+    source = read_table(spark, data_dir("odd"), "car_rentals")
+    for _ in range(2):
+        tables = lake_jobs.publish_normalized_rentals(source, scratch, DAY, "rentals_test")
+    for name, rows in rentals.normalized(source).items():
+        assert spark_rows(tables[name]) == spark_rows(rows)
+        declared = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES rentals_test.{name}").collect()}
+        assert declared["primary_key"].split(",") == rentals.TABLE_KEYS[name]
+
+
+def test_refresh_writes_no_trusted_table_without_rows(spark, scratch):
+    rows = spark.createDataFrame([], "id int")
+    version, back = lake_jobs._step(spark, scratch, "nothing", DAY, lambda: rows)
+    assert (version, back.count(), back.schema) == (None, 0, rows.schema)
+    assert read_run_log(spark, scratch).count() == 0 and not os.path.exists(f"{scratch}/trusted")
+    version, back = lake_jobs._step(spark, scratch, "nothing", DAY, lambda: rows, zone="refined")
+    assert (version.row_count, back.count()) == (0, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import statistics
 
@@ -15,7 +16,8 @@ from cinelake.operators.quality import (
     orphan_rows,
     reference_violations,
 )
-from cinelake.operators.ranking import dense_ids, number_rows, top_k, top_n_per_group
+from cinelake.operators.ranking import dense_ids, number_rows, running_totals, top_k, top_n_per_group
+from cinelake.plans.rentals import double_bookings
 
 
 def test_number_rows_matches_python_enumeration(spark):
@@ -139,3 +141,29 @@ def test_attach_group_count_counts_every_key_including_null(spark):
     assert sorted((r.k or "", r.v, r.n) for r in got.collect()) == sorted(
         (k or "", v, sum(1 for x, _ in rows if x == k)) for k, v in rows
     )
+
+
+def test_running_totals_add_up_over_many_partitions(spark, monkeypatch):
+    """One key holds most rows, among others and nulls; small partitions split it."""
+    rows = [("hot", i * 7 % 1000, 1 + i % 3) for i in range(3000)] + [("a", 1, 5), ("a", None, 6), (None, 2, 7), (None, 3, None)]
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    monkeypatch.setattr(type(df), "repartitionByRange", lambda self, *c, f=type(df).repartitionByRange: f(self, 13, *c))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = running_totals(df, ["k"], ["o"], {"total": F.col("v")}).groupBy("k", "o").agg(F.max("total").alias("t")).collect()
+        medians = {r.k: r["median"] for r in exact_median(df, ["k"], "o").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    low = lambda o: -1 if o is None else o
+    for row in found:
+        assert row.t == sum(v or 0 for k, o, v in rows if k == row.k and low(o) <= low(row.o))
+    assert medians == {"hot": 499.5, "a": 1.0, None: 2.5}
+
+
+def test_double_bookings_skip_missing_cars(spark):
+    """Made-up rentals: two without a car at the same time, and a car with overlapping ones."""
+    day = dt.date(2024, 1, 1)
+    rows = [(i, car, day, f"{hour}:00", 1, day, f"{hour + 3}:00") for i, (car, hour) in enumerate([(None, 8), (None, 9), (5, 8), (5, 9), (5, 12), (5, 14)])]
+    rentals = spark.createDataFrame(rows, "idLocacao long, idCarro long, dataLocacao date, horaLocacao string, qtdDiaria int, dataEntrega date, horaEntrega string")
+    assert {r.idLocacao: r.conflitos for r in double_bookings(rentals).collect()} == {2: 1, 3: 1, 4: 1, 5: 1}

@@ -78,13 +78,13 @@ CASES = {
     "best_three_score_mean": (drills.best_three_score_mean, drills.BEST_THREE_MEAN_SQL),
     "top_five_even_sum": (drills.top_five_even_sum, drills.TOP_EVEN_VALUES_SQL),
     "fuel_flow_summary": (fuel.fuel_flow_summary, fuel.FLOW_SUMMARY_SQL),
-    "rental_customers": (rentals.rental_customers, rentals.CUSTOMERS_SQL),
-    "rental_sellers": (rentals.rental_sellers, rentals.SELLERS_SQL),
-    "rental_fuels": (rentals.rental_fuels, rentals.FUELS_SQL),
-    "rental_cars": (rentals.rental_cars, rentals.CARS_SQL),
-    "rental_odometer": (rentals.rental_odometer, rentals.ODOMETER_SQL),
-    "rental_bookings": (rentals.rental_bookings, rentals.BOOKINGS_SQL),
-    "rental_key_check": (rentals.rental_key_check, rentals.KEY_REPORT_SQL),
+    "rental_customers": (lake_jobs.rental_customers, rentals.CUSTOMERS_SQL),
+    "rental_sellers": (lake_jobs.rental_sellers, rentals.SELLERS_SQL),
+    "rental_fuels": (lake_jobs.rental_fuels, rentals.FUELS_SQL),
+    "rental_cars": (lake_jobs.rental_cars, rentals.CARS_SQL),
+    "rental_odometer": (lake_jobs.rental_odometer, rentals.ODOMETER_SQL),
+    "rental_bookings": (lake_jobs.rental_bookings, rentals.BOOKINGS_SQL),
+    "rental_key_check": (lake_jobs.rental_key_check, rentals.KEY_REPORT_SQL),
     "rental_dim_car": (rentals.rental_dim_car, rentals.CAR_DIMENSION_SQL),
     "rental_dim_times": (rentals.rental_dim_times, rentals.TIME_DIMENSION_SQL),
     "rental_fact": (rentals.rental_fact, rentals.RENTAL_FACT_SQL),
