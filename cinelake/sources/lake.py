@@ -15,8 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,8 @@ class Version:
     partition_columns: tuple[str, ...]
     row_count: int
     schema_json: str | None = None
+    #: Partitions taken over from an earlier version: value of the one partition column -> folder.
+    carried_partitions: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType | None:
