@@ -110,13 +110,18 @@ def _air_date_dimension(wide: DataFrame, column: str) -> DataFrame:
     ).distinct()
 
 
-def build_series_star(wide: DataFrame) -> Star:
+def build_series_star(wide: DataFrame, language_ids: DataFrame | None = None, duration_ids: DataFrame | None = None) -> Star:
     """Series format star: a fact with language and duration ids, and six dimensions.
 
     The wide rows feed seven projections; callers that write the whole star
-    should persist ``wide`` first so it is computed once.
+    should persist ``wide`` first so it is computed once.  Without given ids,
+    which must cover all values, languages and durations are numbered here.
     """
     ids: dict[str, DataFrame] = {}
+    if language_ids is not None:
+        ids["lang"] = language_ids
+    if duration_ids is not None:
+        ids["dur"] = duration_ids
 
     def languages() -> DataFrame:
         if "lang" not in ids:
