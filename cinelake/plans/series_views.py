@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import whole_years_between
 from cinelake.operators.dedup import best_per_key
+from cinelake.operators.lineage import stage
 from cinelake.operators.ranking import top_k
 from cinelake.plans import stars as stars_module
 from cinelake.plans.stars import Star, series_star_of
@@ -150,21 +152,40 @@ def series_attributes(star: Star) -> DataFrame:
     return from_series.unionByName(from_durations).unionByName(from_genres).distinct()
 
 
-def facets(star: Star, selections: Mapping[str, Sequence[str | None]] | None = None) -> DataFrame:
-    """Distinct series per attribute value, among series passing every selected attribute."""
-    attrs = series_attributes(star)
-    passing = attrs.select("id_serie").distinct()
-    for attribute, allowed in (selections or {}).items():
-        if not allowed:
-            continue
-        values = [v for v in allowed if v is not None]
-        test = F.col("value").isin(values) if values else F.lit(False)
-        if any(v is None for v in allowed):
-            test = test | F.col("value").isNull()
-        holders = attrs.where((F.col("attribute") == attribute) & test).select("id_serie").distinct()
-        passing = passing.join(holders, "id_serie", "left_semi")
-    kept = attrs.join(passing, "id_serie", "left_semi")
-    return kept.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("series"))
+def facet_index(star: Star) -> DataFrame:
+    """Which series hold each attribute value, as bitmaps over ranges of series ids.
+
+    The table answers :func:`facets` under any selection; store it where users
+    change their selections often.
+    """
+    placed = series_attributes(star).select(
+        "attribute", "value", F.bitmap_bucket_number("id_serie").alias("bucket"), F.bitmap_bit_position("id_serie").alias("place")
+    )
+    return placed.groupBy("attribute", "value", "bucket").agg(F.bitmap_construct_agg("place").alias("series"))
+
+
+def _allowed(attribute: str, values: Sequence[str | None]) -> Column:
+    known = [v for v in values if v is not None]
+    value = F.col("value")
+    return (F.col("attribute") == attribute) & F.when(value.isNull(), F.lit(None in values)).otherwise(value.isin(known))
+
+
+def facets(index: DataFrame, selections: Mapping[str, Sequence[str | None]] | None = None) -> DataFrame:
+    """Distinct series per attribute value, among series passing every selected attribute.
+
+    ``index`` comes from :func:`facet_index`.  A series passes an attribute when
+    one of its values is selected; an empty selection passes all.
+    """
+    tests = [_allowed(attribute, values) for attribute, values in (selections or {}).items() if values]
+    if tests:
+        # Any selected value of an attribute, then all selected attributes.
+        holders = index.where(reduce(lambda a, b: a | b, tests)).groupBy("attribute", "bucket").agg(F.bitmap_or_agg("series").alias("series"))
+        passing = holders.groupBy("bucket").agg(F.bitmap_and_agg("series").alias("passing"), F.count(F.lit(1)).alias("passed"))
+        both = index.join(passing.where(F.col("passed") == len(tests)).drop("passed"), "bucket")
+        index = both.select("attribute", "value", "bucket", F.explode(F.array("series", "passing")).alias("series")).groupBy(
+            "attribute", "value", "bucket"
+        ).agg(F.bitmap_and_agg("series").alias("series"))
+    return index.groupBy("attribute", "value").agg(F.sum(F.bitmap_count("series")).alias("series")).where("series > 0")
 
 
 def modal_format(star: Star, k: int = 100) -> DataFrame:
@@ -207,7 +228,7 @@ def popular_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def series_facets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facets(series_star_of(spark, source_dir))
+    return facets(stage(facet_index(series_star_of(spark, source_dir))))
 
 
 def series_modal_format(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
+from support import data_dir
 
 from cinelake.functions import above_floor_or_unknown, whole_years_between, words
 from cinelake.operators.aggregate import exact_median
+from cinelake.operators.lineage import stage
 from cinelake.operators.ranking import dense_ids, top_k_with_ties
 from cinelake.plans import apps, drills, film_views, rentals, sales, search, series_views, stars, trusted, wide
 from cinelake.plans.stars import Star
@@ -281,3 +285,23 @@ def test_latest_genre_name_wins(spark):
     )
     got = sorted(tuple(r) for r in trusted.genre_lookup(docs).collect())
     assert got == [("movie", 14, "Fantasia"), ("movie", 15, "X"), ("tv", 14, "Kids")]
+
+
+@pytest.mark.parametrize("selections", [
+    {}, {"genero": ["Drama"]}, {"pais_original": ["US", "JP"], "numero_temporadas": ["1", "2"]}, {"tempo_minutos": [None], "genero": []},
+    {"idioma_original": ["en", None], "genero": ["Sci-Fi & Fantasy"], "tempo_minutos": ["45", None]}, {"genero": ["no such genre"]},
+])
+def test_facets_under_selections_match_sets_of_series(spark, facet_rows, selections):
+    index, rows = facet_rows
+    passing = {r.id_serie for r in rows}
+    for attribute, allowed in selections.items():
+        if allowed:
+            passing &= {r.id_serie for r in rows if r.attribute == attribute and r.value in allowed}
+    expected = Counter((r.attribute, r.value) for r in rows if r.id_serie in passing)
+    assert {(r.attribute, r.value): r.series for r in series_views.facets(index, selections).collect()} == expected
+
+
+@pytest.fixture(scope="module")
+def facet_rows(spark):
+    star = stars.series_star_of(spark, data_dir("odd"))
+    return stage(series_views.facet_index(star)), series_views.series_attributes(star).collect()
