@@ -81,6 +81,8 @@ def _record(archive: str) -> Column:
     """A whole WARC record but for its last line end, which the writer adds."""
     text = lambda value: F.coalesce(value.cast("string"), F.lit(""))
     number = lambda value: F.concat(F.lit("<urn:page:"), text(value), F.lit(">"))
+    # Formatting the time itself would give it in the session's zone.
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds("captured_at"))
     # Line ends in a URL would break the header.
     url = F.replace(F.replace(text(F.col("url")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}Content-Length: "), text(F.col("size")), F.lit(2 * _CRLF))
@@ -88,7 +90,7 @@ def _record(archive: str) -> Column:
     fields = [
         ("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         ("WARC-Record-ID", number(F.col("page_id"))),
-        ("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.concat(F.replace(utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         ("WARC-Refers-To", F.when(F.col("revisit"), number(F.col("first_id")))),
         ("WARC-Profile", F.when(F.col("revisit"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
