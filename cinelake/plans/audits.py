@@ -29,6 +29,15 @@ def committed_versions(log: DataFrame) -> DataFrame:
     )
 
 
+def run_log_entries(run_log: DataFrame) -> DataFrame:
+    """The lake's own run log in the form that :func:`committed_versions` reads; commit times number the versions."""
+    number = F.unix_micros("committed_at")
+    return run_log.select(
+        number.alias("entry_id"), F.col("committed_at").cast("timestamp_ntz").alias("logged_at"), F.col("as_of").alias("run_date"),
+        "table_name", number.alias("version"), F.lit("committed").alias("status"), "row_count",
+    )
+
+
 def film_states(details: DataFrame) -> DataFrame:
     """Every state of a film's landed details with the time it held; an open end is the current state."""
     fields = {

@@ -13,7 +13,7 @@ from support import data_dir, spark_rows
 
 from cinelake.operators.dedup import latest_per_key
 from cinelake.operators.quality import duplicated_key_values, null_key_rows, orphan_rows
-from cinelake.plans import lake_jobs, rentals, stars, trusted, wide
+from cinelake.plans import audits, lake_jobs, rentals, stars, trusted, wide
 from cinelake.sources import catalog
 from cinelake.sources.files import MOVIE_DETAILS_SCHEMA, read_lines
 from cinelake.sources.lake import publish, read_run_log
@@ -264,6 +264,13 @@ def test_normalized_rental_tables_declare_their_keys(spark, scratch):
         assert declared["primary_key"].split(",") == rentals.TABLE_KEYS[name]
 
 
+def test_history_of_this_lakes_own_tables(spark, scratch):
+    for rows in (1, 2, 3):
+        publish(spark.range(rows), scratch, "refined", "t", DAY)
+    history = audits.committed_versions(audits.run_log_entries(read_run_log(spark, scratch))).orderBy("committed_at").collect()
+    assert [(r.row_count, r.seen_by_readers, r.replaced_at is None) for r in history] == [(1, False, False), (2, False, False), (3, True, True)]
+
+
 def test_refresh_writes_no_trusted_table_without_rows(spark, scratch):
     rows = spark.createDataFrame([], "id int")
     version, back = lake_jobs._step(spark, scratch, "nothing", DAY, lambda: rows)
