@@ -32,13 +32,13 @@ _NEAR = 8
 _GROUPS = "a_tokens array<int>, b_tokens array<int>, a_ends array<int>, b_ends array<int>"
 
 
-def document_alignment(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """How the two tokenizers in the folder ``tokenizers`` (by default TOKENIZER_DIR) agree on every document.
+def document_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers in the folder that TOKENIZER_DIR names agree on every document.
 
     Columns: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``,
     ``n_best``, ``count_sum`` and ``groups_sha256``, see :func:`linked_tokens`.
     """
-    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    folder = os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, source_dir, "documents")
     return linked_tokens(docs, f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
 
