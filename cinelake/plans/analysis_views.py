@@ -129,13 +129,13 @@ def analysis_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_analysis_views(spark.newSession())
 
 
-def top_co_genres(spark: SparkSession, source_dir: str, database: str = "lake_films") -> DataFrame:
+def top_co_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: genre counts among the 100 most profitable Fantasy films since 2001, from the view in the catalog.
 
     The film star is published in a database of its own, which needs no series.
     """
     star = stars.movie_star_of(spark, source_dir, materialized=True)
     root = f"{source_lake_root(spark, source_dir)}/jobs/top-genres"
-    switch_versions(spark, database, "film_star", publish_star(star, root, DEFAULT_RUN_DATE))
-    define_views(spark, database, {"view_top_generos": TOP_GENRES_VIEW.format(db=f"`{database}`")})
-    return spark.table(f"`{database}`.view_top_generos")
+    switch_versions(spark, "lake_films", "film_star", publish_star(star, root, DEFAULT_RUN_DATE))
+    define_views(spark, "lake_films", {"view_top_generos": TOP_GENRES_VIEW.format(db="lake_films")})
+    return spark.table("lake_films.view_top_generos")
