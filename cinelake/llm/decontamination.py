@@ -3,27 +3,30 @@
 A document is compared with an item through windows as long as the item.
 Windows and items get SimHash fingerprints of their words.  Cut into one block
 more than the search radius has bits, two fingerprints within the radius agree
-in at least one block, so a join on length, block number and block value finds
+in at least one block, so a join on item, block number and block value finds
 all of them.  The weighted similarity of five-word shingles then decides.
 
-A window that is similar enough shares most of its shingles with the item, in
-whatever order.  So windows with too few places that hold a shingle of the item
-are not fingerprinted; this leaves out no window that could pass.
+Only stretches of text that can hold an item are fingerprinted.  A window of
+similarity m leaves at most the share 1 - m of the item's shingles out.  So it
+has one of any few shingles that make up more than that share, and the item's
+rarest ones are looked for: a phrase that many items share leads to none of
+them.  Texts are not carried through that search; it needs places and hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators.lineage import stage
 from cinelake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Shingles of benchmark items that every executor may hold (24 bytes each); beyond, Spark shuffles.
-MAX_HELD_SHINGLES = 2_000_000
 #: Bits in which the fingerprints of a window and its item may differ.  At a
 #: similarity of 0.8 they differ in about ten of 64, with a deviation of three.
 RADIUS = 20
+#: Guards comparisons of shares against rounding.
+_SLACK = 1e-6
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     ``similarity`` of the most similar window, one row per document and item.
     """
     docs = read_table(spark, source_dir, "documents")
-    return benchmark_matches(docs, read_table(spark, source_dir, "benchmark")).drop("row")
+    return benchmark_matches(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def benchmark_matches(
@@ -46,22 +49,20 @@ def benchmark_matches(
     digits in lower case, so case, punctuation and layout do not matter.
     Repeated shingles count as often as they come.  Null and empty texts, and
     items under five words, match nothing.  A repeated row of ``docs`` gives
-    repeated matches, told apart by ``row``.  Other columns are ignored.
+    repeated matches; a repeated item does not.  Ids may be null.  Other
+    columns are ignored.  ``docs`` is read twice.
     """
     known = items.select("item_id", _words(F.col("text")).alias("item")).filter(F.size("item") >= SHINGLE_WORDS)
-    known = known.withColumn("n_words", F.size("item"))
-    anchors = known.withColumn("at", _places("item")).withColumn("shingle", _shingle("item", F.col("at")))
-    anchors = anchors.groupBy("item_id", "n_words", "shingle").agg(F.min("at").alias("at"))
-    if anchors.count() <= MAX_HELD_SHINGLES:
-        anchors = F.broadcast(anchors)
-
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), _words(F.col(text_column)).alias("words")
-    ).filter(F.size("words") >= SHINGLE_WORDS)
-    places = texts.withColumn("place", _places("words")).withColumn("shingle", _shingle("words", F.col("place")))
-    windows = _windows(places.join(anchors, "shingle"), min_similarity).dropDuplicates(["row", "n_words", "start"])
+    known = known.withColumn("item_key", F.xxhash64("item_id", "item")).dropDuplicates(["item_key"])
+    known = stage(known.select("*", F.size("item").alias("n_words"), _shingles("item").alias("shingles")))
+
+    text = F.col(text_column)
+    texts = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("content")).alias("doc"), text.alias("text"))
+    # Both results are written, so that Spark knows their sizes when it chooses how to join them with the texts.
+    stretches = stage(_stretches(texts, stage(_rarest(known, min_similarity))))
+    windows = _windows(texts.join(stretches, "doc").join(known, "item_key"), min_similarity)
     return _verified(_near_items(windows, known), min_similarity).select(
-        "row", F.col("id").alias(id_column), "item_id", F.col("start").alias("start_word"), "n_words", "similarity"
+        F.col("doc.id").alias(id_column), "item_id", F.col("start").alias("start_word"), "n_words", "similarity"
     )
 
 
@@ -69,50 +70,63 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _places(words: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS))
+def _shingles(words: str) -> Column:
+    """Hashes of the five words from each place on; ``words`` has five or more."""
+    places = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
+    return F.transform(places, lambda place: F.xxhash64(*(F.get(words, place + i) for i in range(SHINGLE_WORDS))))
 
 
-def _shingle(words: str, place: Column) -> Column:
-    """Hash of the five words from ``place`` on."""
-    return F.xxhash64(*(F.get(words, place + i) for i in range(SHINGLE_WORDS)))
+def _rarest(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Of every item, the shingles in the fewest items, just enough that no match can lack them all."""
+    each = items.select("item_key", "n_words", F.explode("shingles").alias("shingle"))
+    each = each.groupBy("item_key", "n_words", "shingle").agg(F.count("*").alias("times"))
+    ranked = each.join(each.groupBy("shingle").agg(F.count("*").alias("items")), "shingle")
+    rarer = F.sum("times").over(Window.partitionBy("item_key").orderBy("items", "shingle")) - F.col("times")
+    missable = (F.col("n_words") - (SHINGLE_WORDS - 1)) * (1 - min_similarity) + _SLACK
+    return ranked.withColumn("rarer", rarer).filter(F.col("rarer") <= missable).select("item_key", "n_words", "shingle")
 
 
-def _windows(hits: DataFrame, min_similarity: float) -> DataFrame:
-    """Every window with enough places that hold a shingle of the item, wherever the item has it.
+def _stretches(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Where each document may hold an item: numbers of stretches as long as the item, in which a window may start.
 
-    The starts are handled in stretches as long as the item.  The windows of a
-    stretch end within the next one, so each hit counts for its own stretch and
-    for the one before.  Where the document ends within a copy, the window that
-    lines up with the copy ends there too.
+    A window ends within the stretch after its own, so a shingle speaks for its own stretch and for the one before.
     """
-    stretch = F.floor(F.col("place") / F.col("n_words"))
-    hits = hits.withColumn("stretch", F.explode(F.sequence(F.greatest(stretch - 1, F.lit(0)), stretch)))
-    first, n_words = F.col("stretch") * F.col("n_words"), F.col("n_words")
-    last = F.greatest(F.size("words") - n_words, F.lit(0))
-    aligned = F.col("place") - F.col("at")
-    hits = hits.select(
-        "row", "id", "item_id", "n_words", "stretch", "place", last.alias("last"), F.size("words").alias("length"),
-        F.when((aligned > last) & (F.floor(aligned / n_words) == F.col("stretch")), aligned.cast("bigint")).alias("cut"),
-        F.slice("words", (first + 1).cast("int"), n_words * 2).alias("near"),
-    )
-    # All hits of a document are in one task, so this leaves one row per stretch before the shuffle.
-    found = hits.groupBy("row", "id", "item_id", "n_words", "stretch", "last", "length").agg(
-        F.collect_list("place").alias("places"), F.collect_set("cut").alias("cuts"), F.first("near").alias("near")
+    worded = texts.select("doc", _words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE_WORDS)
+    places = worded.select("doc", F.posexplode(_shingles("words")).alias("place", "shingle"))
+    own = F.floor(F.col("place") / F.col("n_words")).cast("int")
+    return places.join(anchors, "shingle").select(
+        "doc", "item_key", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)).alias("stretch")
+    ).distinct()
+
+
+def _windows(near: DataFrame, min_similarity: float) -> DataFrame:
+    """The windows of each stretch with enough places that hold a shingle of the item, in whatever order.
+
+    Where the document ends within a copy, the window that lines up with the copy ends there too.
+    ``copies`` counts repeated rows.
+    """
+    n_words, first = F.col("n_words"), F.col("stretch") * F.col("n_words")
+    near = near.withColumn("words", _words(F.col("text"))).select(
+        "doc", "item_key", "n_words", "shingles", first.alias("first"), F.size("words").alias("length"),
+        F.slice("words", first + 1, n_words * 2).alias("near"),
     )
+    held = F.transform(_shingles("near"), lambda shingle, place: F.struct(
+        place.alias("place"), F.array_position("shingles", shingle).cast("int").alias("at")
+    ))
+    near = near.withColumn("held", F.filter(held, lambda hit: hit["at"] > 0))
+
     shingles = n_words - (SHINGLE_WORDS - 1)
     # With a and b shingles, similarity m needs m (a + b) / (1 + m) common ones, and m times the larger number at least.
-    common = (F.least(n_words, F.col("length")) - (SHINGLE_WORDS - 1) + shingles) * (min_similarity / (1 + min_similarity)) - 1e-6
-    least = shingles * min_similarity - 1e-6
-    final = F.least(first + n_words - 1, F.col("last"))
-    starts = F.when(first <= final, F.sequence(first, final)).otherwise(F.array().cast("array<bigint>"))
-    inside = lambda start: F.size(F.filter("places", lambda place: (place >= start) & (place < start + shingles)))
-    starts = F.concat(
-        F.filter(starts, lambda start: inside(start) >= common), F.filter("cuts", lambda start: inside(start) >= least)
-    )
-    return found.filter(F.size("places") >= least).withColumn("start", F.explode(starts)).select(
-        "row", "id", "n_words", F.col("start").cast("int").alias("start"),
-        F.slice("near", (F.col("start") - first + 1).cast("int"), n_words).alias("window"),
+    common = (F.least(n_words, F.col("length")) - (SHINGLE_WORDS - 1) + shingles) * (min_similarity / (1 + min_similarity)) - _SLACK
+    least = shingles * min_similarity - _SLACK
+    last = F.greatest(F.col("length") - n_words, F.lit(0)) - F.col("first")
+    inside = lambda start: F.size(F.filter("held", lambda hit: (hit["place"] >= start) & (hit["place"] < start + shingles)))
+    whole = F.filter(F.sequence(F.lit(0), n_words - 1), lambda start: (start <= last) & (inside(start) >= common))
+    aligned = F.array_distinct(F.transform("held", lambda hit: hit["place"] - hit["at"] + 1))
+    cut = F.filter(aligned, lambda start: (start > last) & (start >= 0) & (start < n_words) & (inside(start) >= least))
+    starts = near.filter(F.size("held") >= least).withColumn("start", F.explode(F.concat(whole, cut)))
+    return starts.groupBy("doc", "item_key", "n_words", (F.col("first") + F.col("start")).alias("start")).agg(
+        F.first(F.slice("near", F.col("start") + 1, n_words)).alias("window"), F.count("*").alias("copies")
     )
 
 
@@ -149,28 +163,26 @@ def _blocks(fingerprint: str) -> Column:
 
 
 def _near_items(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows with each item of their length whose fingerprint is within the radius."""
+    """Windows whose fingerprint is within the radius of their item's."""
     left = windows.withColumn("print", _fingerprint("window")).withColumn("block", _blocks("print"))
     right = items.withColumn("item_print", _fingerprint("item")).withColumn("block", _blocks("item_print"))
-    near = left.join(right, ["n_words", "block"]).filter(
+    near = left.join(right.drop("n_words"), ["item_key", "block"]).filter(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     )
-    return near.select("row", "id", "item_id", "n_words", "start", "window", "item").dropDuplicates(["row", "item_id", "start"])
+    return near.select("doc", "copies", "item_key", "item_id", "n_words", "start", "window", "shingles").dropDuplicates(["doc", "item_key", "start"])
 
 
 def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The best window per document and item, by the exact weighted similarity of shingles."""
-    keys = ["row", "id", "item_id", "n_words", "start"]
+    """The best window per document and item, by the exact weighted similarity of shingles, as often as the document comes."""
+    keys = ["doc", "copies", "item_key", "item_id", "n_words", "start"]
     sides = [
-        pairs.withColumn("place", _places(words)).select(
-            *keys, _shingle(words, F.col("place")).alias("shingle"), F.lit(mine).alias("mine"), F.lit(1 - mine).alias("theirs")
-        )
-        for words, mine in (("window", 1), ("item", 0))
+        pairs.select(*keys, F.explode(shingles).alias("shingle"), F.lit(mine).alias("mine"), F.lit(1 - mine).alias("theirs"))
+        for shingles, mine in ((_shingles("window"), 1), (F.col("shingles"), 0))
     ]
     counts = sides[0].union(sides[1]).groupBy(*keys, "shingle").agg(F.sum("mine").alias("mine"), F.sum("theirs").alias("theirs"))
     similarity = F.sum(F.least("mine", "theirs")) / F.sum(F.greatest("mine", "theirs"))
     scored = counts.groupBy(*keys).agg(similarity.alias("similarity")).filter(F.col("similarity") >= min_similarity)
     best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start")))
-    return scored.groupBy("row", "id", "item_id", "n_words").agg(best.alias("best")).select(
-        "row", "id", "item_id", "n_words", "best.start", "best.similarity"
+    return scored.groupBy("doc", "copies", "item_id", "n_words").agg(best.alias("best")).select(
+        "doc", "item_id", "n_words", "best.*", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
     )

@@ -159,6 +159,21 @@ def test_benchmark_item_cut_off_by_the_end_of_a_document(spark):
     assert (found.start_word, found.similarity) == (100, pytest.approx(48 / 56))
 
 
+def test_benchmark_items_with_a_common_phrase_in_repeated_documents(spark):
+    phrase = "choose the best answer to the question that follows here"
+    items = [(None if i == 3 else i, f"{phrase} {prose(900 + i, 30)}") for i in range(40)]
+    texts = [f"{prose(950, 45)} {items[2][1]} {prose(951, 20)}", f"{phrase} {prose(952, 60)}", f"{prose(953, 7)} {items[3][1]}"]
+    corpus = spark.createDataFrame([(0, texts[0]), (0, texts[0]), (1, texts[1]), (None, texts[2])], "doc_id long, text string")
+    known = spark.createDataFrame([*items, items[2]], "item_id long, text string")
+    for limit in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            got = decontamination.benchmark_matches(corpus, known).collect()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert Counter(map(tuple, got)) == {(0, 2, 45, 40, 1.0): 2, (None, None, 7, 40, 1.0): 1}
+
+
 def luhn(digits: str) -> int:
     values = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(v - 9 * (v > 9) for v in values) % 10
