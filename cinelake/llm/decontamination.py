@@ -60,7 +60,7 @@ def benchmark_matches(
     texts = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("content")).alias("doc"), text.alias("text"))
     # Both results are written, so that Spark knows their sizes when it chooses how to join them with the texts.
     stretches = stage(_stretches(texts, stage(_rarest(known, min_similarity))))
-    windows = _windows(texts.join(stretches, "doc").join(known, "item_key"), min_similarity)
+    windows = _windows(_cut_out(texts.join(stretches, "doc")).join(known.select("item_key", "shingles"), "item_key"), min_similarity)
     return _verified(_near_items(windows, known), min_similarity).select(
         F.col("doc.id").alias(id_column), "item_id", F.col("start").alias("start_word"), "n_words", "similarity"
     )
@@ -72,8 +72,15 @@ def _words(text: Column) -> Column:
 
 def _shingles(words: str) -> Column:
     """Hashes of the five words from each place on; ``words`` has five or more."""
-    places = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    return F.transform(places, lambda place: F.xxhash64(*(F.get(words, place + i) for i in range(SHINGLE_WORDS))))
+    return F.transform(_places(words), lambda place: _shingle(words, place))
+
+
+def _places(words: str) -> Column:
+    return F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
+
+
+def _shingle(words: str, place: Column) -> Column:
+    return F.xxhash64(*(F.get(words, place + i) for i in range(SHINGLE_WORDS)))
 
 
 def _rarest(items: DataFrame, min_similarity: float) -> DataFrame:
@@ -92,24 +99,31 @@ def _stretches(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     A window ends within the stretch after its own, so a shingle speaks for its own stretch and for the one before.
     """
     worded = texts.select("doc", _words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE_WORDS)
-    places = worded.select("doc", F.posexplode(_shingles("words")).alias("place", "shingle"))
+    # Exploded places are hashed in compiled code, which is much faster than a function over an array.
+    places = worded.select("doc", "words", F.explode(_places("words")).alias("place")).select(
+        "doc", "place", _shingle("words", F.col("place")).alias("shingle")
+    )
     own = F.floor(F.col("place") / F.col("n_words")).cast("int")
     return places.join(anchors, "shingle").select(
-        "doc", "item_key", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)).alias("stretch")
+        "doc", "item_key", "n_words", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)).alias("stretch")
     ).distinct()
 
 
+def _cut_out(stretches: DataFrame) -> DataFrame:
+    """The words of each stretch and of the next one, once for repeated rows, which ``copies`` counts."""
+    first = F.col("stretch") * F.col("n_words")
+    return stretches.withColumn("words", _words(F.col("text"))).select(
+        "doc", "item_key", "n_words", first.alias("first"), F.size("words").alias("length"),
+        F.slice("words", first + 1, F.col("n_words") * 2).alias("near"),
+    ).groupBy("doc", "item_key", "n_words", "first", "length").agg(F.first("near").alias("near"), F.count("*").alias("copies"))
+
+
 def _windows(near: DataFrame, min_similarity: float) -> DataFrame:
     """The windows of each stretch with enough places that hold a shingle of the item, in whatever order.
 
     Where the document ends within a copy, the window that lines up with the copy ends there too.
-    ``copies`` counts repeated rows.
     """
-    n_words, first = F.col("n_words"), F.col("stretch") * F.col("n_words")
-    near = near.withColumn("words", _words(F.col("text"))).select(
-        "doc", "item_key", "n_words", "shingles", first.alias("first"), F.size("words").alias("length"),
-        F.slice("words", first + 1, n_words * 2).alias("near"),
-    )
+    n_words = F.col("n_words")
     held = F.transform(_shingles("near"), lambda shingle, place: F.struct(
         place.alias("place"), F.array_position("shingles", shingle).cast("int").alias("at")
     ))
@@ -125,8 +139,9 @@ def _windows(near: DataFrame, min_similarity: float) -> DataFrame:
     aligned = F.array_distinct(F.transform("held", lambda hit: hit["place"] - hit["at"] + 1))
     cut = F.filter(aligned, lambda start: (start > last) & (start >= 0) & (start < n_words) & (inside(start) >= least))
     starts = near.filter(F.size("held") >= least).withColumn("start", F.explode(F.concat(whole, cut)))
-    return starts.groupBy("doc", "item_key", "n_words", (F.col("first") + F.col("start")).alias("start")).agg(
-        F.first(F.slice("near", F.col("start") + 1, n_words)).alias("window"), F.count("*").alias("copies")
+    return starts.select(
+        "doc", "copies", "item_key", "n_words", (F.col("first") + F.col("start")).alias("start"),
+        F.slice("near", F.col("start") + 1, n_words).alias("window"),
     )
 
 
