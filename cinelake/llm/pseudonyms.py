@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from cinelake.sources.tables import read_table
 
-#: Session setting that holds the secret key.
-KEY_CONF = "cinelake.pseudonym.key"
+#: Session setting that holds the secret key; Spark hides settings with such names in its logs.
+KEY_CONF = "cinelake.pseudonym.secret"
 
 _EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])"
@@ -49,7 +49,7 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms.
 
     Columns: ``doc_id``, ``text`` and ``replaced``, the number of values that
-    were replaced.  The key comes from the setting ``cinelake.pseudonym.key``.
+    were replaced.  The key comes from the setting ``cinelake.pseudonym.secret``.
     """
     docs = read_table(spark, source_dir, "documents")
     return pseudonymise(docs, secret_key(spark)).select("doc_id", "text", "replaced")
@@ -67,6 +67,9 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     date that does not exist) are no such values and stay.  A null text stays
     null with 0 replaced; all other columns and rows stay as they are.
     """
+    # The key comes as a row of data, not as a literal, so that plans and event logs do not show it.
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
+    docs, key = docs.withColumn("_key", secret), F.col("_key")
     text = F.col(text_column)
     found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     between = F.split(text, CANDIDATE, -1)
@@ -79,7 +82,7 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     return marked.withColumns({
         text_column: F.when(F.col("_values").isNull(), text).otherwise(F.array_join(parts, "")),
         "replaced": F.when(F.col("_values").isNull(), 0).otherwise(changed),
-    }).drop("_values")
+    }).drop("_values", "_key")
 
 
 def _pieces(value: Column) -> Column:
@@ -125,7 +128,7 @@ def _pieces(value: Column) -> Column:
     return F.when(only_digits, _let(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), cut)).otherwise(F.array(value))
 
 
-def _pseudonym(value: Column, key: str) -> Column:
+def _pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one candidate, or the candidate if it is not what it looks like."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     return (
@@ -144,7 +147,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _permuted(values: Column, sizes: Column, kind: str, key: str) -> Column:
+def _permuted(values: Column, sizes: Column, kind: str, key: Column) -> Column:
     """A keyed permutation of all arrays whose i-th number is below the i-th of ``sizes``.
 
     In each round, every other number moves on by an amount that depends on
@@ -156,7 +159,7 @@ def _permuted(values: Column, sizes: Column, kind: str, key: str) -> Column:
         still = F.array_join(F.transform(state, lambda x, i: F.when(moves(i), "").otherwise(x.cast("string"))), ",")
 
         def moved(x: Column, i: Column, fixed: Column) -> Column:
-            draw = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), count.cast("string"), i.cast("string"), fixed), 256)
+            draw = F.sha2(F.concat_ws("|", key, F.lit(kind), count.cast("string"), i.cast("string"), fixed), 256)
             step = F.conv(F.substring(draw, 1, 14), 16, 10).cast("bigint")
             return F.when(moves(i), F.pmod(x + step, F.get(sizes, i))).otherwise(x)
 
@@ -199,7 +202,7 @@ def _is_card(digits: Column) -> Column:
     return F.length(digits).between(13, 19) & (_luhn(digits) == 0)
 
 
-def _card(value: Column, digits: Column, key: str) -> Column:
+def _card(value: Column, digits: Column, key: Column) -> Column:
     """Keeps the first digit (the kind of card) and sets the check digit anew."""
     inner = _numbers(_characters(F.substring(digits, F.lit(2), F.length(digits) - 2)))
     moved = F.array_join(_permuted(inner, F.transform(inner, lambda _: F.lit(10).cast("bigint")), "card", key).cast("array<string>"), "")
@@ -208,7 +211,7 @@ def _card(value: Column, digits: Column, key: str) -> Column:
     return _let(checked, lambda new: _refilled(value, new))
 
 
-def _phone(value: Column, digits: Column, key: str) -> Column:
+def _phone(value: Column, digits: Column, key: Column) -> Column:
     """Keeps a country code; area and exchange codes that begin with 2 to 9 go on doing so."""
     lead = F.substring(digits, F.lit(1), F.length(digits) - 10)
     plain = _numbers(_characters(F.substring(digits, -10, 10)))
@@ -220,7 +223,7 @@ def _phone(value: Column, digits: Column, key: str) -> Column:
     return _let(F.concat(lead, body), lambda new: _refilled(value, new))
 
 
-def _social(value: Column, digits: Column, key: str) -> Column:
+def _social(value: Column, digits: Column, key: Column) -> Column:
     """Area 001 to 899 but 666, group 01 to 99, serial 0001 to 9999; others are not in use and stay."""
     area, group, serial = (F.substring(digits, a, n).cast("bigint") for a, n in ((1, 3), (4, 2), (6, 4)))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
@@ -235,7 +238,7 @@ def _social(value: Column, digits: Column, key: str) -> Column:
     return F.when(valid, _let(moved, written)).otherwise(value)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     """IPv4 addresses; those of hosts (1.x to 223.x) stay such, and the others (0.x, 224.x and up) change among themselves."""
     inner = _numbers(F.split(value, r"\."))
     host = F.get(inner, F.lit(0)).between(1, 223)
@@ -248,7 +251,7 @@ def _address(value: Column, key: str) -> Column:
     return F.when(valid, written).otherwise(value)
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     """Moves letters and digits of the name among their own kind; marks and the domain stay."""
     name = _characters(F.substring_index(value, "@", 1))
     low = lambda c: F.when(c.rlike("[a-z]"), 97).when(c.rlike("[A-Z]"), 65).when(c.rlike("[0-9]"), 48).otherwise(F.ascii(c))
@@ -265,20 +268,38 @@ def _day(value: Column) -> Column:
     return F.when(F.year(day).between(1900, 2099), day)
 
 
-def _date(value: Column, day: Column, key: str) -> Column:
-    """A day of the same century, written in the same way."""
+def _date(value: Column, day: Column, key: Column) -> Column:
+    """A day of the same century, written in the same way.
+
+    Days up to the 12th and later ones move among themselves.  So a date with
+    the month first, which only a later day gives away, goes on doing so.
+    """
     recent = F.year(day) >= 2000
     start = F.when(recent, F.lit("2000-01-01")).otherwise(F.lit("1900-01-01")).cast("date")
-    # A century has 36524 days (92 x 397) or, from 2000 on, 36525 (75 x 487).
-    size = F.when(recent, 487).otherwise(397)
-    number = F.date_diff(day, start)
-    inner = F.array(F.floor(number / size), F.pmod(number, size).cast("bigint"))
-    sizes = F.array(F.when(recent, 75).otherwise(92).cast("bigint"), size.cast("bigint"))
-    moved = _let(_permuted(inner, sizes, "date", key), lambda x: F.date_add(start, (F.get(x, F.lit(0)) * size + F.get(x, F.lit(1))).cast("int")))
+    month = ((F.year(day) % 100) * 12 + F.month(day) - 1).cast("bigint")
+    number = F.dayofmonth(day).cast("bigint") - 1
+    early = _let(
+        _permuted(F.array(F.floor(month / 12), month % 12, number), _long_array(100, 12, 12), "early date", key),
+        lambda x: F.date_add(F.add_months(start, (F.get(x, F.lit(0)) * 12 + F.get(x, F.lit(1))).cast("int")), F.get(x, F.lit(2)).cast("int")),
+    )
+    # The later days of a century are 22124 (4 x 5531) or, from 2000 on, 22125 (125 x 177).
+    size = F.when(recent, 177).otherwise(5531).cast("bigint")
+    before = lambda months: F.date_diff(F.add_months(start, months), start) - months * 12
+    place = before(month.cast("int")) + number - 12
+
+    def later_day(place: Column) -> Column:
+        about = F.floor(place * 1200 / 22125).cast("int")
+        months = F.array_max(F.filter(F.sequence(F.greatest(about - 1, F.lit(0)), F.least(about + 1, F.lit(1199))), lambda m: before(m) <= place))
+        return _let(months, lambda m: F.date_add(F.add_months(start, m), (place - before(m)).cast("int") + 12))
+
+    late = _let(
+        _permuted(F.array(F.floor(place / size), place % size), F.array(F.when(recent, 125).otherwise(4).cast("bigint"), size), "late date", key),
+        lambda x: _let(F.get(x, F.lit(0)) * size + F.get(x, F.lit(1)), later_day),
+    )
     month_first = F.try_to_date(F.translate(value, "/.", "--"), "dd-MM-yyyy").isNull()
     form = lambda new: (
         F.when(value.rlike("^[0-9]{4}"), F.date_format(new, "yyyyMMdd"))
         .when(month_first, F.date_format(new, "MMddyyyy"))
         .otherwise(F.date_format(new, "ddMMyyyy"))
     )
-    return _let(moved, lambda new: _refilled(value, form(new)))
+    return _let(F.when(F.dayofmonth(day) <= 12, early).otherwise(late), lambda new: _refilled(value, form(new)))

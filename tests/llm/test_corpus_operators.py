@@ -238,6 +238,28 @@ def test_pseudonyms_are_a_permutation(spark):
     assert new.count() == 256
 
 
+def test_different_dates_get_different_pseudonyms_in_every_form(spark):
+    days = spark.range(73049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    forms = ["yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy"]
+    texts = days.repartition(8).select("day", F.explode(F.array(*(F.date_format("day", form) for form in forms))).alias("text"))
+    new = pseudonyms.pseudonymise(texts.select("text").distinct().withColumn("old", F.col("text")), "k")
+    iso, day_first, month_first = (F.try_to_date("text", form) for form in forms)
+    found = new.select("old", "text", F.coalesce(iso, day_first, month_first).alias("day")).toPandas()
+    assert found.text.nunique() == found.old.nunique() == len(found) and found.day.notna().all()
+    assert (found.text.str.count("/") == found.old.str.count("/")).all()
+    later = dict(zip(found.old, found.day))
+    assert later["2000-03-25"] == later["25/03/2000"] == later["03/25/2000"]
+    assert later["1999-04-05"] == later["05/04/1999"]
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    frame = spark.createDataFrame([("born 2000-02-29",)], "text string")
+    found = pseudonyms.pseudonymise(frame, "not-to-be-seen")
+    found.collect()
+    found.explain("extended")
+    assert "sha2" in (plan := capsys.readouterr().out) and "not-to-be-seen" not in plan
+
+
 def cut_by_hand(texts: list[str | None], keep_first: bool = False) -> list[tuple]:
     data = [(t or "").encode() for t in texts]
     places = [(n, i) for n, d in enumerate(data) for i in range(len(d) - 199)]
