@@ -190,11 +190,11 @@ def _near_items(windows: DataFrame, items: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The best window per document and item, by the exact weighted similarity of shingles, as often as the document comes."""
     keys = ["doc", "copies", "item_key", "item_id", "n_words", "start"]
-    sides = [
-        pairs.select(*keys, F.explode(shingles).alias("shingle"), F.lit(mine).alias("mine"), F.lit(1 - mine).alias("theirs"))
-        for shingles, mine in ((_shingles("window"), 1), (F.col("shingles"), 0))
-    ]
-    counts = sides[0].union(sides[1]).groupBy(*keys, "shingle").agg(F.sum("mine").alias("mine"), F.sum("theirs").alias("theirs"))
+    side = lambda shingles, mine: F.transform(shingles, lambda shingle: F.struct(
+        shingle.alias("shingle"), F.lit(mine).alias("mine"), F.lit(1 - mine).alias("theirs")
+    ))
+    both = pairs.select(*keys, F.inline(F.concat(side(_shingles("window"), 1), side(F.col("shingles"), 0))))
+    counts = both.groupBy(*keys, "shingle").agg(F.sum("mine").alias("mine"), F.sum("theirs").alias("theirs"))
     similarity = F.sum(F.least("mine", "theirs")) / F.sum(F.greatest("mine", "theirs"))
     scored = counts.groupBy(*keys).agg(similarity.alias("similarity")).filter(F.col("similarity") >= min_similarity)
     best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start")))
