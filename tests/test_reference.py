@@ -12,8 +12,10 @@ from cinelake.plans import (
     audits,
     drills,
     film_views,
+    fleet,
     fuel,
     lake_jobs,
+    landings,
     rentals,
     returns,
     sales,
@@ -109,6 +111,8 @@ CASES = {
     "genre_combination_returns": (returns.genre_combination_returns, returns.COMBINATION_RETURNS_SQL),
     "artist_returns": (returns.artist_returns, returns.ARTIST_RETURNS_SQL),
     "rental_double_bookings": (rentals.rental_double_bookings, rentals.DOUBLE_BOOKINGS_SQL),
+    "rental_fleet_use": (fleet.rental_fleet_use, fleet.FLEET_USE_SQL),
+    "landing_changes": (landings.landing_changes, landings.LANDING_CHANGES_SQL),
     "route_raw_files": (search.route_raw_files, search.ROUTED_FILES_SQL),
 }
 
