@@ -6,10 +6,13 @@ import datetime as dt
 import random
 import statistics
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cinelake.operators.aggregate import attach_group_count, collapse_rare, exact_median, profile_missing
 from cinelake.operators.dedup import best_per_key, latest_per_key
+from cinelake.operators.lineage import stage
 from cinelake.operators.quality import (
     duplicated_key_values,
     null_key_rows,
@@ -167,3 +170,16 @@ def test_double_bookings_skip_missing_cars(spark):
     rows = [(i, car, day, f"{hour}:00", 1, day, f"{hour + 3}:00") for i, (car, hour) in enumerate([(None, 8), (None, 9), (5, 8), (5, 9), (5, 12), (5, 14)])]
     rentals = spark.createDataFrame(rows, "idLocacao long, idCarro long, dataLocacao date, horaLocacao string, qtdDiaria int, dataEntrega date, horaEntrega string")
     assert {r.idLocacao: r.conflitos for r in double_bookings(rentals).collect()} == {2: 1, 3: 1, 4: 1, 5: 1}
+
+
+def test_staged_large_rows_are_held_a_few_at_a_time(spark):
+    def large(batches):
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield pa.RecordBatch.from_pydict({"id": [number], "value": [random.Random(number).randbytes(2 << 20)]})
+
+    staged = stage(spark.range(0, 60, 1, 1).mapInArrow(large, "id long, value binary"))
+    (path,) = staged.inputFiles()
+    groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) < 48 << 20
+    assert staged.agg(F.count("*"), F.sum("id"), F.min(F.length("value"))).first() == (60, 1770, 2 << 20)
