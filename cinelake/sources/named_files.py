@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+# A task that is still writing can add a file to the hidden folder while it is being deleted.
+_DELETIONS = 20
+
 
 def write_named_files(files: DataFrame, path: str) -> None:
     """Writes every row of ``files`` (``name``, ``value``) to the file ``name`` in the new folder ``path``.
@@ -39,7 +42,9 @@ class NamedFiles(DataSource):
         return "named_files"
 
     def writer(self, schema: T.StructType, overwrite: bool) -> NamedFilesWriter:
-        return NamedFilesWriter(self.options["path"])
+        writer = NamedFilesWriter(self.options["path"])
+        writer.prepare()
+        return writer
 
 
 @dataclass
@@ -61,9 +66,13 @@ class NamedFilesWriter(DataSourceArrowWriter):
         files, path = fs.FileSystem.from_uri(self._path)
         return files, path, fs.FileSystem.from_uri(self._hidden)[1]
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+    def prepare(self) -> None:
+        """Makes the hidden folder; tasks do not, so that one that outlives a failed write cannot bring it back."""
         files, _, hidden = self._places()
         files.create_dir(hidden)
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+        files, _, hidden = self._places()
         count = 0
         for batch in iterator:
             for name, value in zip(batch["name"].to_pylist(), batch["value"].to_pylist()):
@@ -79,10 +88,15 @@ class NamedFilesWriter(DataSourceArrowWriter):
         if files.get_file_info(path).type != fs.FileType.NotFound:
             self.abort(messages)
             raise FileExistsError(path)
-        files.create_dir(hidden)
         files.move(hidden, path)
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         files, _, hidden = self._places()
-        if files.get_file_info(hidden).type != fs.FileType.NotFound:
-            files.delete_dir(hidden)
+        for attempt in range(_DELETIONS):
+            if files.get_file_info(hidden).type == fs.FileType.NotFound:
+                return
+            try:
+                files.delete_dir(hidden)
+            except OSError:
+                if attempt == _DELETIONS - 1:
+                    raise

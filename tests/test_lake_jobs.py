@@ -13,7 +13,7 @@ from support import data_dir, spark_rows
 
 from cinelake.operators.dedup import latest_per_key
 from cinelake.operators.quality import duplicated_key_values, null_key_rows, orphan_rows
-from cinelake.plans import audits, lake_jobs, rentals, stars, trusted, wide
+from cinelake.plans import audits, lake_jobs, rentals, sales, stars, trusted, wide
 from cinelake.sources import catalog
 from cinelake.sources.files import MOVIE_DETAILS_SCHEMA, read_lines
 from cinelake.sources.lake import publish, read_run_log
@@ -240,6 +240,20 @@ def test_named_files_of_a_failed_write_are_removed(spark, scratch):
     assert os.listdir(scratch) == ["out"] and len(os.listdir(f"{scratch}/out")) == 41
 
 
+def test_every_sales_file_gets_one_text_in_one_folder(spark, scratch):
+    names = ["store_1/sales_20240102.csv", "store_1%2Fsales_20240102.csv", "", None]
+    rows = [(name, line, "tea", "02/01/2024") for name in names for line in (1, 2)]
+    report = sales.batch_report(spark.createDataFrame(rows, "batch_file string, line_no int, produto string, data string"))
+    lake_jobs.write_batch_reports(report, f"{scratch}/out")
+    files = ["report_store_1%2Fsales_20240102.csv.txt", "report_store_1%252Fsales_20240102.csv.txt", "report_.txt", "report.txt"]
+    assert sorted(os.listdir(f"{scratch}/out")) == sorted(files)
+    for name, file in zip(names, files):
+        with open(f"{scratch}/out/{file}", encoding="utf-8") as handle:
+            text = handle.read().splitlines()
+        assert text[-5:] == ["run at: 2024/06/28 15:27", "first sale: 02/01/2024", "last sale: 02/01/2024", "distinct products: 1", "lines: 2"]
+        assert text[:-5] == ([] if name is None else [f"file: {name}"])
+
+
 def test_search_results_and_actor_report_are_written(spark, scratch, monkeypatch):
     monkeypatch.setattr(lake_jobs, "source_lake_root", lambda *_: scratch)
     for _ in range(2):
