@@ -80,13 +80,13 @@ def likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_c
     unknown and have a base score of zero.  Other columns are ignored.
     """
     shelves = stage(_shelved(docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_column).alias("text"))))
-    words = shelves.select("shelf", F.posexplode(F.arrays_zip("keys", "uses", "endings")).alias("place", "of")).select("shelf", "place", "of.*")
-    lexicon = stage(_lexicon(words.groupBy("keys").agg(F.sum("uses").alias("count"), F.min("endings").alias("ending")).filter("count > 0")))
+    words = shelves.select(F.inline(F.arrays_zip("keys", "uses", "endings"))).filter("uses > 0")
+    lexicon = stage(_lexicon(words.groupBy("keys").agg(F.sum("uses").alias("count"), F.min("endings").alias("ending"))))
     # One row for each code, of which there is a fixed number.
     totals = np.zeros((2, _CODES))
     for code, count, types in lexicon.groupBy("code").agg(F.sum("count"), F.count("*")).collect():
         totals[:, code] = count, types
-    coded = stage(_coded(shelves, words, lexicon, totals))
+    coded = stage(_coded(shelves, lexicon, totals))
     weights = _trained(coded, totals)
     kind = docs.schema[id_column].dataType.simpleString()
     scores = coded.mapInArrow(
@@ -160,9 +160,10 @@ def _lexicon(counts: DataFrame) -> DataFrame:
     return coded.select("keys", "count", F.when(F.col("keys") == _END_KEY, _END).otherwise(F.coalesce("place", "ending")).cast("int").alias("code"))
 
 
-def _coded(shelves: DataFrame, words: DataFrame, lexicon: DataFrame, totals: np.ndarray) -> DataFrame:
+def _coded(shelves: DataFrame, lexicon: DataFrame, totals: np.ndarray) -> DataFrame:
     """The shelves with the network's codes instead of places, and what the counts say of each document."""
-    facts = words.select("shelf", "place", "keys").join(lexicon, "keys").select(F.col("shelf").alias("of_shelf"), "place", "count", "code")
+    words = shelves.select("shelf", F.posexplode("keys").alias("place", "keys"))
+    facts = words.join(lexicon, "keys").select(F.col("shelf").alias("of_shelf"), "place", "count", "code")
     tokens, types = totals.sum(axis=1)
     share = np.log10(tokens + 0.5 * (types + 1))
     endings = np.log10(totals[0] + 0.5 * (totals[1] + 1))
@@ -293,23 +294,32 @@ def windows(sizes: np.ndarray, lanes: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _read(w: Weights, before: np.ndarray, opening: np.ndarray, state: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs the network over the codes before each token; tokens that open a text find an empty state."""
+    """Runs the network over the codes before each token; tokens that open a text find an empty state.
+
+    Results are (step, unit, lane), so that each part of a step lies in one piece of memory.
+    """
     steps, lanes = before.shape
-    given, keep = w["input"][before], (~opening).astype(np.float32)[:, :, None]
-    old, new = np.empty((2, steps, lanes, _HIDDEN), np.float32)
-    gates, fresh, recalled = np.empty((steps, lanes, 2 * _HIDDEN), np.float32), np.empty_like(old), np.empty_like(old)
+    given, keep = _turned(w["input"][before]), (~opening).astype(np.float32)[:, None]
+    old, new = np.empty((2, steps, _HIDDEN, lanes), np.float32)
+    gates, fresh, recalled = np.empty((steps, 2 * _HIDDEN, lanes), np.float32), np.empty_like(old), np.empty_like(old)
+    state, recall = state.T, np.ascontiguousarray(w["state"].T)
     for t in range(steps):
         np.multiply(state, keep[t], out=old[t])
-        carried = old[t] @ w["state"]
-        gate = np.tanh(given[t, :, : 2 * _HIDDEN] + carried[:, : 2 * _HIDDEN], out=gates[t])
+        carried = recall @ old[t]
+        gate = np.tanh(given[t, : 2 * _HIDDEN] + carried[: 2 * _HIDDEN], out=gates[t])
         gate += 1
         gate *= 0.5
-        recalled[t] = carried[:, 2 * _HIDDEN :]
-        np.tanh(given[t, :, 2 * _HIDDEN :] + gate[:, :_HIDDEN] * recalled[t], out=fresh[t])
-        state = np.add(fresh[t], gate[:, _HIDDEN:] * (old[t] - fresh[t]), out=new[t])
+        recalled[t] = carried[2 * _HIDDEN :]
+        np.tanh(given[t, 2 * _HIDDEN :] + gate[:_HIDDEN] * recalled[t], out=fresh[t])
+        state = np.add(fresh[t], gate[_HIDDEN:] * (old[t] - fresh[t]), out=new[t])
     return {"keep": keep, "old": old, "new": new, "gates": gates, "fresh": fresh, "recalled": recalled}
 
 
+def _turned(values: np.ndarray) -> np.ndarray:
+    """(step, lane, unit) as (step, unit, lane), or back."""
+    return np.ascontiguousarray(values.transpose(0, 2, 1))
+
+
 def _shifted(codes: np.ndarray) -> np.ndarray:
     """The code before each one; every text ends with an end mark, which thus also stands before the next."""
     return np.concatenate([np.array([_END], codes.dtype), codes[:-1]])
@@ -322,12 +332,23 @@ def _marked(length: int, places: np.ndarray) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Changes the logits to probabilities in place; states stay within -1 and 1, so that logits stay small."""
-    np.exp(np.minimum(logits, 60, out=logits), out=logits)
-    logits /= (logits @ np.ones(logits.shape[1], logits.dtype))[:, None]
+    """Changes the logits to probabilities in place."""
+    logits /= _exponentials(logits)[:, None]
     return logits
 
 
+def _chances(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The probability of one chosen column per row; overwrites the logits."""
+    sums = _exponentials(logits)
+    return logits[np.arange(len(chosen)), chosen] / sums
+
+
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """Exponentiates in place and gives the sum of each row; states stay within -1 and 1, so that logits stay small."""
+    np.exp(np.minimum(logits, 60, out=logits), out=logits)
+    return logits @ np.ones(logits.shape[1], logits.dtype)
+
+
 def _word_classes(classes: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Where each class of common words stands in a sorted list of classes."""
     bounds = np.searchsorted(classes, np.arange(1, _WORD_CLASSES + 2)).tolist()
@@ -346,16 +367,15 @@ def log_likelihood(w: Weights, codes: np.ndarray, sizes: np.ndarray) -> np.ndarr
     state = np.zeros((_LANES, _HIDDEN), np.float32)
     for places, valid in windows(sizes, _LANES):
         read = _read(w, before[places], opening[places], state[: places.shape[1]])
-        state = read["new"][-1]
+        state = read["new"][-1].T
         order = np.flatnonzero(valid)
         order = order[np.argsort(codes[places.ravel()[order]], kind="stable")]
-        hidden, places = read["new"].reshape(-1, _HIDDEN)[order], places.ravel()[order]
+        hidden, places = _turned(read["new"]).reshape(-1, _HIDDEN)[order], places.ravel()[order]
         targets = codes[places]
-        classes, every = _CLASS_OF[targets], np.arange(len(targets))
-        chance = _softmax(hidden @ w["class"] + w["class_bias"])[every, classes]
+        classes = _CLASS_OF[targets]
+        chance = _chances(hidden @ w["class"] + w["class_bias"], classes)
         for number, rows in _word_classes(classes):
-            words = _softmax(hidden[rows] @ w["word"][number] + w["word_bias"][number])
-            chance[rows] *= words[every[: len(words)], (targets[rows] - 1) % CLASS_WORDS]
+            chance[rows] *= _chances(hidden[rows] @ w["word"][number] + w["word_bias"][number], (targets[rows] - 1) % CLASS_WORDS)
         found[places] = np.log(np.maximum(chance, 1e-30))
     return np.add.reduceat(found, starts(sizes))
 
@@ -367,7 +387,7 @@ def gradients(
     read = _read(w, before, opening, state)
     order = np.flatnonzero(valid)
     order = order[np.argsort(targets.ravel()[order], kind="stable")]
-    hidden, wanted = read["new"].reshape(-1, _HIDDEN)[order], targets.ravel()[order]
+    hidden, wanted = _turned(read["new"]).reshape(-1, _HIDDEN)[order], targets.ravel()[order]
     classes, every, scale = _CLASS_OF[wanted], np.arange(len(wanted)), np.float32(1 / max(len(wanted), 1))
     error = _softmax(hidden @ w["class"] + w["class_bias"])
     error[every, classes] -= 1
@@ -378,31 +398,31 @@ def gradients(
         error[every[: len(error)], (wanted[rows] - 1) % CLASS_WORDS] -= 1
         slope["word"][number], slope["word_bias"][number] = hidden[rows].T @ error, _column_sums(error)
         back[rows] += error @ w["word"][number].T
-    outer = np.zeros_like(read["new"])
+    outer = np.zeros((*before.shape, _HIDDEN), np.float32)
     outer.reshape(-1, _HIDDEN)[order] = back
-    given, carried = np.empty((2, *before.shape, 3 * _HIDDEN), np.float32)
+    outer = _turned(outer)
+    given, carried = np.empty((2, len(before), 3 * _HIDDEN, before.shape[1]), np.float32)
     later = np.zeros_like(outer[0])
     # Factors that need no step before or after them, for the whole window at once.
-    reset, update = read["gates"][:, :, :_HIDDEN], read["gates"][:, :, _HIDDEN:]
+    reset, update = read["gates"][:, :_HIDDEN], read["gates"][:, _HIDDEN:]
     to_fresh = (1 - update) * (1 - read["fresh"] ** 2)
     to_reset = 2 * read["recalled"] * reset * (1 - reset)
     to_update = 2 * (read["old"] - read["fresh"]) * update * (1 - update)
     for t in reversed(range(len(before))):
         whole = outer[t] + later
-        fresh = whole * to_fresh[t]
-        np.multiply(fresh, to_reset[t], out=carried[t, :, :_HIDDEN])
-        np.multiply(whole, to_update[t], out=carried[t, :, _HIDDEN : 2 * _HIDDEN])
-        np.multiply(fresh, reset[t], out=carried[t, :, 2 * _HIDDEN :])
-        given[t, :, 2 * _HIDDEN :] = fresh
-        later = (whole * update[t] + carried[t] @ w["state"].T) * read["keep"][t]
-    given[:, :, : 2 * _HIDDEN] = carried[:, :, : 2 * _HIDDEN]
-    slope["state"] = read["old"].reshape(-1, _HIDDEN).T @ carried.reshape(-1, 3 * _HIDDEN)
+        fresh = np.multiply(whole, to_fresh[t], out=given[t, 2 * _HIDDEN :])
+        np.multiply(fresh, to_reset[t], out=carried[t, :_HIDDEN])
+        np.multiply(whole, to_update[t], out=carried[t, _HIDDEN : 2 * _HIDDEN])
+        np.multiply(fresh, reset[t], out=carried[t, 2 * _HIDDEN :])
+        later = (whole * update[t] + w["state"] @ carried[t]) * read["keep"][t]
+    given[:, : 2 * _HIDDEN] = carried[:, : 2 * _HIDDEN]
+    slope["state"] = _turned(read["old"]).reshape(-1, _HIDDEN).T @ _turned(carried).reshape(-1, 3 * _HIDDEN)
     codes = before.ravel()
     order = np.argsort(codes, kind="stable")
     seen, first = np.unique(codes[order], return_index=True)
     slope["input"] = np.zeros_like(w["input"])
-    slope["input"][seen] = np.add.reduceat(given.reshape(-1, 3 * _HIDDEN)[order], first, axis=0)
-    return {name: slope[name] * scale for name in w}, read["new"][-1]
+    slope["input"][seen] = np.add.reduceat(_turned(given).reshape(-1, 3 * _HIDDEN)[order], first, axis=0)
+    return {name: slope[name] * scale for name in w}, read["new"][-1].T
 
 
 def _column_sums(rows: np.ndarray) -> np.ndarray:
