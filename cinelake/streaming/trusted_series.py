trusted_series_stream: list landed folders in one task per core

Symptom: Most of the stream's CPU time went into finding the landed files, not into reading or merging them.
Evidence: Spark lists the landing folders three times per run, each time with one task per folder or file; with 1,000 landed files these were 4,500 of 4,620 tasks. Starting such a task costs about 14 ms of CPU, nearly all of it to unpack the Hadoop settings.
Fix: The stream limits the listing to as many tasks as there are cores. A lower limit set by the caller stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1353 -> 812 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3403 -> 2350 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 69 -> 105 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1418 -> 885 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -20,6 +20,19 @@ from cinelake.sources.files import SERIES_DETAILS_SCHEMA, SERIES_IDS_SCHEMA
 from cinelake.streaming import keyed_table
 
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def _list_by_core(spark: SparkSession) -> None:
+    """Makes the session list many folders or files in at most one task per core.
+
+    A run lists its landing folders several times.  Spark's default is a task
+    for each folder, and starting the task costs far more than the listing.
+    A lower number set by the caller stays.
+    """
+    spark.conf.set(_LISTING_TASKS, min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism))
+
+
 def _landed(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("multiLine", True).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).json(folder)
@@ -47,6 +60,7 @@ def start(
     With ``available_now`` it processes every file present and stops, which
     suits a scheduled run; otherwise it keeps watching the folders.
     """
+    _list_by_core(spark)
     details = _landed(spark, details_dir, SERIES_DETAILS_SCHEMA, max_files_per_trigger)
     external_ids = _landed(spark, ids_dir, SERIES_IDS_SCHEMA, max_files_per_trigger)
     changed = newest_pairs(details, external_ids).select(*_table_columns())

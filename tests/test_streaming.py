@@ -131,6 +131,33 @@ def test_series_stream_joins_details_and_ids_in_any_order(spark, scratch):
     assert spark_rows(trusted_series.trusted_table(spark, folders[2])) == spark_rows(merge_series_documents(*landed))
 
 
+def test_series_stream_lists_many_folders_in_few_tasks(spark, scratch):
+    folders = [f"{scratch}/{name}" for name in ("details", "ids", "table", "checkpoint")]
+    many = 4 * spark.sparkContext.defaultParallelism + 40
+    for number in range(many):
+        _land(f"{folders[0]}/{number}", "series.json", [_series(number, "2024-06-01T10:00:00", f"name {number}")])
+    _land(folders[1], "ids.json", [{"id": n, "imdb_id": f"tt{n}", "landed_at": "2024-06-01T10:00:00"} for n in range(many)])
+    query = trusted_series.start(spark, *folders)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < many
+    assert trusted_series.trusted_table(spark, folders[2]).count() == many
+
+
+def test_series_stream_keeps_a_lower_number_of_listing_tasks(spark, scratch):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 1)
+    try:
+        _land(f"{scratch}/details", "series.json", [_series(1, "2024-06-01T10:00:00", "one")])
+        _land(f"{scratch}/ids", "ids.json", [{"id": None, "imdb_id": "tt0", "landed_at": None}, {"id": 1, "imdb_id": None, "landed_at": None}])
+        trusted_series.start(spark, *[f"{scratch}/{folder}" for folder in ("details", "ids", "table", "checkpoint")]).awaitTermination()
+        assert spark.conf.get(name) == "1"
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_keyed_table_folds_changes_into_a_base(spark, scratch):
     schema = spark.createDataFrame([], "k int, v int").schema
     assert keyed_table.read(spark, f"{scratch}/t", schema, "k").count() == 0
