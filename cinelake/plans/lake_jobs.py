star_key_check: store each fact before checking its keys

Symptom: The key check of the stars read far more shuffled data than the facts hold.
Evidence: Every key of a fact is checked on its own, and each check computed the fact again. The series fact was joined to its languages and durations once for each key that the joins feed, moving 142,000 rows every time.
Fix: Each fact is computed once and stored by column. A check then reads only the key it needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 727 -> 600 s, shuffle 1.59 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1855 -> 1388 s, shuffle 9.99 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 2.15 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 514 -> 201 MB; with hot keys, at 1 GB of input CPU 829 -> 606 s, shuffle 1.60 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -443,9 +443,9 @@ def rental_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_keys(
-        star_plans.movie_star_of(spark, source_dir, materialized=True), star_plans.series_star_of(spark, source_dir)
-    )
+    """The key report over both stars; every key of a fact is checked on its own, so the facts are stored first."""
+    movie, series = star_plans.movie_star_of(spark, source_dir, materialized=True), star_plans.series_star_of(spark, source_dir)
+    return star_keys(movie.with_stored_fact(), series.with_stored_fact())
 
 
 def lake_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ exploded rows, and without a single-task window.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import calendar_parts
-from cinelake.operators.lineage import materialize
+from cinelake.operators.lineage import materialize, stage
 from cinelake.operators.ranking import dense_ids
 from cinelake.plans import wide as wide_plans
 
@@ -64,6 +64,10 @@ class Star:
             self._built[name] = self.builders[name]()
         return self._built[name]
 
+    def with_stored_fact(self) -> Star:
+        """This star with its fact computed once and read back by column, for callers that read it several times."""
+        return replace(self, _built={**self._built, self.fact_name: stage(self.fact)})
+
 
 def build_movie_star(wide: DataFrame) -> Star:
     """Film profit star: a fact of film, genre, release date and money, with three dimensions."""

@@ -117,6 +117,15 @@ def _committed(spark, root):
     return sorted((r.table_name, r.path) for r in read_run_log(spark, root).collect())
 
 
+def test_star_key_check_reads_stored_facts(spark, monkeypatch):
+    """Each key of a fact is checked on its own, which would otherwise compute the fact once per key."""
+    checked, star_keys = [], lake_jobs.star_keys
+    monkeypatch.setattr(lake_jobs, "star_keys", lambda *both: checked.extend(both) or star_keys(*both))
+    report = lake_jobs.star_key_check(spark, data_dir("sf0.001"))
+    assert [bool(star.fact.inputFiles()) for star in checked] == [True, True]
+    assert report.count() == len(lake_jobs.STAR_REFERENCES)
+
+
 def test_daily_refresh_resumes_after_a_failed_step(spark, tmp_path, monkeypatch):
     source = data_dir("sf0.001")
     root = str(tmp_path / "lake")
