@@ -113,6 +113,36 @@ def test_series_with_null_genre_everywhere_is_dropped(spark):
     assert wide.build_series_wide(api, _local_series(spark, []), tv).count() == 0
 
 
+def test_titles_differing_in_local_genres_give_each_genre_once(spark):
+    """Without a genre from the API, every local variant of a title adds its own; null texts add none."""
+    genres = spark.createDataFrame([(14, "Fantasy"), (18, "Drama"), (19, "Drama")], "id bigint, name string")
+    films = _api_movies(spark, [(1, "tt1", "A", "A", "2010-01-02", 2010, None, 10, 30), (None, None, None, None, None, None, "Drama,Drama", 1, 2)])
+    local = [("tt1", "A", "A", "2010", text) for text in ("Fantasy,Drama", "Drama", "", None)]
+    rows = wide.build_movies_wide(films, _local_movies(spark, local), genres).collect()
+    assert Counter((r.id_movie, r.genero, r.id_genero) for r in rows) == Counter(
+        [(1, "Fantasy", 14), (1, "Drama", 18), (1, "Drama", 19), (1, "", None), (None, "Drama", 18), (None, "Drama", 19)]
+    )
+    series = _api_series(spark, [
+        (1, "tt1", "S", "S", "US,US", "en,fr, en", "en", None, None, None, None, None, None, 1, 1, 3.0, 8.0, 50, "x"),
+    ])
+    variants = [("tt1", "S", "S", "2010", "2012", "30", text, "8.0", "50") for text in ("Fantasy", "Fantasy,Other", None)]
+    rows = wide.build_series_wide(series, _local_series(spark, variants), genres).collect()
+    assert Counter((r.pais_original, r.idioma, r.genero) for r in rows) == Counter(
+        [("US", language, genre) for language in ("en", "fr") for genre in ("Fantasy", "Other")]
+    )
+
+
+def test_repeated_titles_are_removed_before_their_texts_are_split(spark):
+    """Afterwards each title has a row for every combination of its items, which costs far more to shuffle."""
+    genres = spark.createDataFrame([(18, "Drama")], "id bigint, name string")
+    for rows in (
+        wide.build_movies_wide(_api_movies(spark, []), _local_movies(spark, []), genres),
+        wide.build_series_wide(_api_series(spark, []), _local_series(spark, []), genres),
+    ):
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        assert "Distinct" not in plan and plan.rindex("Generate") < plan.index("Aggregate")
+
+
 def test_genre_names_follow_the_id_array_and_unknown_ids_vanish(spark):
     listing = spark.createDataFrame(
         [(7, "T", "T", "2020-01-01", 7.0, 10, 1.0, [2, 9, 1], False, 1, 1, "movie_list_1.json",
